@@ -115,8 +115,9 @@ def _band_value(x: Column, band: Band) -> Column:
 
 
 def _truncate_to_int(value: Column) -> Column:
+    """Truncate toward zero within the int range; null stays null (greatest/least skip nulls)."""
     clamped = F.least(F.greatest(value, F.lit(float(INT_MIN))), F.lit(float(INT_MAX)))
-    return clamped.cast("int")
+    return F.when(value.isNotNull(), clamped.cast("int"))
 
 
 def subindex(value: Column, scale=NO2_SCALE) -> Column:
@@ -126,13 +127,13 @@ def subindex(value: Column, scale=NO2_SCALE) -> Column:
     reading is scored exactly as stored.
     """
     x = value.cast("double")
-    chain = F.when(x.isNull(), F.lit(None).cast("double")).when(F.isnan(x), F.lit(0.0))
+    chain = F.when(F.isnan(x), F.lit(0.0))
     for band in scale:
         if band.upper is None:
             chain = chain.otherwise(_band_value(x, band))
             break
         chain = chain.when(x <= F.lit(float(band.upper)), _band_value(x, band))
-    return _truncate_to_int(chain)
+    return F.when(x.isNotNull(), _truncate_to_int(chain))
 
 
 def subindex_by_name(value: Column, pollutant: Column, scales=None) -> Column:
