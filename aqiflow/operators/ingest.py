@@ -54,7 +54,12 @@ def ingest_readings(messages: DataFrame, *, clock: str = "arrival", fill_zero: b
     null station and no measures.
     ``keep_position``: also return the broker position columns first.
     """
-    payload = decode_body(F.col("body"), SENSOR_PAYLOAD_SCHEMA)
+    # Parse once into a struct column; fields are read from it in the next projection.
+    parsed = messages.select(
+        *[F.col(c) for c in (POSITION_COLUMNS if keep_position else [])],
+        F.col("enqueued_time"),
+        decode_body(F.col("body"), SENSOR_PAYLOAD_SCHEMA).alias("payload"))
+    payload = F.col("payload")
     if clock == "arrival":
         date_time = to_local_time(F.col("enqueued_time"), zone)
     elif clock == "device":
@@ -62,7 +67,7 @@ def ingest_readings(messages: DataFrame, *, clock: str = "arrival", fill_zero: b
     else:
         raise ValueError(f"unknown clock {clock!r}")
 
-    decoded = messages.select(
+    decoded = parsed.select(
         *[F.col(c) for c in (POSITION_COLUMNS if keep_position else [])],
         payload["deviceId"].alias("sensor_id"),
         date_time.alias("date_time"),
@@ -82,10 +87,11 @@ def decode_turbine_messages(messages: DataFrame) -> DataFrame:
 
     Numeric fields keep JSON numbers only; text fields keep the value verbatim.
     """
-    payload = decode_body(F.col("body"), TURBINE_PAYLOAD_SCHEMA)
+    parsed = messages.select(decode_body(F.col("body"), TURBINE_PAYLOAD_SCHEMA).alias("payload"))
+    payload = F.col("payload")
     ts = parse_device_time(payload["timestamp"])
     numbers = ["temperature", "humidity", "windspeed", "rpm", "angle"]
-    decoded = messages.select(
+    decoded = parsed.select(
         ts.alias("timestamp"),
         payload["deviceId"].alias("deviceId"),
         *[json_number_or_null(payload[c]).alias(c) for c in numbers],

@@ -138,7 +138,7 @@ def ingest_readings_keep_nulls(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _append_readings(spark: SparkSession, rows: DataFrame, name: str) -> DataFrame:
     path = run_dir(spark, name) + "/readings"
-    append_batch(rows, path, "0")
+    append_batch(rows, path, "run")
     return read_batches(spark, path)
 
 

@@ -1 +1,197 @@
-"""Streaming jobs (filled below)."""
+"""Streaming jobs over landed broker messages.
+
+Each job reads a message table (a file or a folder of files) as a stream,
+runs it to the end of the available input (``availableNow``), and returns
+what its sink holds.  ``work`` is the job's folder for checkpoints and
+tables: running a job again with the same ``work`` resumes from its
+checkpoint, which is how a stop and restart is exercised.
+``max_files_per_trigger`` sets micro-batch sizes for folders of files.
+"""
+
+from __future__ import annotations
+
+import datetime as dt
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from aqiflow.functions.timecols import floor_hour
+from aqiflow.operators.hourly import station_hour_index
+from aqiflow.operators.ingest import POSITION_COLUMNS, READING_COLUMNS, decode_turbine_messages, ingest_readings
+from aqiflow.operators.report import REPORT_COLUMNS
+from aqiflow.plans.common import (
+    READINGS_HISTORY,
+    SENSOR_MESSAGES,
+    TURBINE_MESSAGES,
+    latest_time,
+    start,
+)
+from aqiflow.session import run_dir
+from aqiflow.sources.broker import stream_messages
+from aqiflow.sources.tables import read_batches, read_table, stage, table_path
+from aqiflow.streaming.activity import stream_station_activity as activity_stream
+from aqiflow.streaming.readings import drop_replays, missing_rows_writer, start_file_sink
+from aqiflow.streaming.reports import (
+    ClosedHourReporter,
+    live_report,
+    report_updates,
+    scheduled_report_writer,
+)
+from aqiflow.streaming.sinks import BATCH_COLUMN, changelog_writer, latest_by_key, run_to_end
+
+
+def _source(spark, data_dir, name, source, max_files):
+    start(spark)
+    path = source or table_path(data_dir, name)
+    schema = read_table(spark, data_dir, name).schema
+    return stream_messages(spark, path, schema, max_files_per_trigger=max_files)
+
+
+def _work(spark, name, work):
+    return work or run_dir(spark, name)
+
+
+def _foreach(df: DataFrame, fn, checkpoint: str, mode: str = "append"):
+    return (df.writeStream.outputMode(mode).foreachBatch(fn)
+            .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
+
+
+def stream_ingest_readings(spark: SparkSession, data_dir: str, *, source=None, work=None,
+                           max_files_per_trigger=None) -> DataFrame:
+    """Station messages ingested continuously into a readings table (exactly-once file sink)."""
+    w = _work(spark, "stream_ingest", work)
+    stream = ingest_readings(_source(spark, data_dir, SENSOR_MESSAGES, source, max_files_per_trigger))
+    run_to_end(start_file_sink(stream, f"{w}/readings", f"{w}/checkpoint"))
+    return spark.read.schema(stream.schema).parquet(f"{w}/readings").select(*READING_COLUMNS)
+
+
+def stream_dedup_messages(spark: SparkSession, data_dir: str, *, source=None, work=None,
+                          max_files_per_trigger=None) -> DataFrame:
+    """Broker replays dropped from the live message stream, with checkpointed state."""
+    w = _work(spark, "stream_dedup", work)
+    messages = _source(spark, data_dir, SENSOR_MESSAGES, source, max_files_per_trigger)
+    run_to_end(start_file_sink(drop_replays(messages), f"{w}/messages", f"{w}/checkpoint"))
+    return spark.read.schema(messages.schema).parquet(f"{w}/messages")
+
+
+def stream_station_activity(spark: SparkSession, data_dir: str, *, source=None, work=None,
+                            max_files_per_trigger=None) -> DataFrame:
+    """Stateful last-seen time per station and hour, kept as an update-mode table."""
+    w = _work(spark, "stream_activity", work)
+    readings = ingest_readings(_source(spark, data_dir, SENSOR_MESSAGES, source, max_files_per_trigger))
+    activity = activity_stream(readings)
+    run_to_end(_foreach(activity, changelog_writer(f"{w}/activity", f"{w}/checkpoint"),
+                        f"{w}/checkpoint", mode="update"))
+    return latest_by_key(spark, f"{w}/activity", ["sensor_id", "window_start"]).select(
+        "window_start", "window_end", "sensor_id", "max_date_time", "max_timestamp_trunc")
+
+
+def late_device_time_activity(spark: SparkSession, data_dir: str, *, source=None, work=None,
+                              max_files_per_trigger=None) -> DataFrame:
+    """Hourly activity by device clock; rows later than the watermark are dropped, hours appended as they close."""
+    w = _work(spark, "device_activity", work)
+    readings = ingest_readings(_source(spark, data_dir, SENSOR_MESSAGES, source, max_files_per_trigger),
+                               clock="device")
+    activity = activity_stream(readings)
+    run_to_end(start_file_sink(activity, f"{w}/activity", f"{w}/checkpoint"))
+    return spark.read.schema(activity.schema).parquet(f"{w}/activity")
+
+
+def stream_turbine_to_files(spark: SparkSession, data_dir: str, *, source=None, work=None,
+                            max_files_per_trigger=None) -> DataFrame:
+    """Turbine messages decoded continuously into date-partitioned files."""
+    w = _work(spark, "stream_turbine", work)
+    decoded = decode_turbine_messages(_source(spark, data_dir, TURBINE_MESSAGES, source,
+                                              max_files_per_trigger))
+    run_to_end(start_file_sink(decoded, f"{w}/turbine", f"{w}/checkpoint", partition_by=["date"]))
+    return spark.read.schema(decoded.schema).parquet(f"{w}/turbine").select(*decoded.columns)
+
+
+def idempotent_readings_append(spark: SparkSession, data_dir: str, *, source=None, work=None,
+                               max_files_per_trigger=None) -> DataFrame:
+    """Readings appended so that no broker message is ever stored twice, across replays, retries and reruns."""
+    w = _work(spark, "idempotent_append", work)
+    readings = ingest_readings(_source(spark, data_dir, SENSOR_MESSAGES, source, max_files_per_trigger),
+                               keep_position=True)
+    checkpoint = f"{w}/checkpoint"
+    run_to_end(_foreach(readings, missing_rows_writer(spark, f"{w}/readings", checkpoint), checkpoint))
+    return spark.read.parquet(f"{w}/readings").select(*POSITION_COLUMNS, *READING_COLUMNS)
+
+
+def stream_live_report(spark: SparkSession, data_dir: str, *, as_of: dt.datetime | None = None,
+                       source=None, work=None, max_files_per_trigger=None) -> DataFrame:
+    """Live report for the hour of ``as_of`` (default: latest stored reading), updated as messages arrive."""
+    w = _work(spark, "stream_live_report", work)
+    history = read_table(spark, data_dir, READINGS_HISTORY)
+    as_of = as_of or latest_time(history)
+    h0 = floor_hour(as_of)
+    index = stage(station_hour_index(history, as_of).filter(F.col("measure_window_end") == F.lit(h0)), w)
+    readings = ingest_readings(_source(spark, data_dir, SENSOR_MESSAGES, source, max_files_per_trigger))
+    report = live_report(readings, index, h0)
+    checkpoint = f"{w}/checkpoint"
+    run_to_end(_foreach(report, changelog_writer(f"{w}/report", checkpoint), checkpoint, mode="update"))
+    return latest_by_key(spark, f"{w}/report", ["sensor_id"]).select(*REPORT_COLUMNS)
+
+
+def stream_report_updates(spark: SparkSession, data_dir: str, *, source=None, work=None,
+                          max_files_per_trigger=None) -> DataFrame:
+    """Changed report rows per station and hour in update mode, as a keyed table."""
+    w = _work(spark, "stream_report_updates", work)
+    readings = ingest_readings(_source(spark, data_dir, SENSOR_MESSAGES, source, max_files_per_trigger))
+    checkpoint = f"{w}/checkpoint"
+    run_to_end(_foreach(report_updates(readings), changelog_writer(f"{w}/report", checkpoint),
+                        checkpoint, mode="update"))
+    return latest_by_key(spark, f"{w}/report", ["sensor_id", "measure_window_end"]).select(*REPORT_COLUMNS)
+
+
+def stream_scheduled_report(spark: SparkSession, data_dir: str, *, source=None, work=None,
+                            max_files_per_trigger=None) -> DataFrame:
+    """One report per micro-batch (every 50 minutes in production) against freshly read history."""
+    w = _work(spark, "stream_scheduled_report", work)
+    readings = ingest_readings(_source(spark, data_dir, SENSOR_MESSAGES, source, max_files_per_trigger))
+    checkpoint = f"{w}/checkpoint"
+    writer = scheduled_report_writer(spark, lambda: read_table(spark, data_dir, READINGS_HISTORY),
+                                     f"{w}/report", checkpoint)
+    run_to_end(_foreach(readings, writer, checkpoint))
+    return read_batches(spark, f"{w}/report", column=BATCH_COLUMN).select(*REPORT_COLUMNS, "as_of")
+
+
+def stream_ingest_and_report(spark: SparkSession, data_dir: str, *, source=None, work=None,
+                             max_files_per_trigger=None) -> DataFrame:
+    """One message stream into two sinks: the readings table and the scheduled report, which reads it back."""
+    w = _work(spark, "stream_ingest_and_report", work)
+    readings = ingest_readings(_source(spark, data_dir, SENSOR_MESSAGES, source, max_files_per_trigger))
+    ingest_query = start_file_sink(readings, f"{w}/readings", f"{w}/checkpoint-readings")
+    schema = readings.schema
+
+    def history():
+        stored = read_table(spark, data_dir, READINGS_HISTORY)
+        try:
+            new = spark.read.schema(schema).parquet(f"{w}/readings")
+        except Exception:
+            return stored
+        return stored.unionByName(new)
+
+    writer = scheduled_report_writer(spark, history, f"{w}/report", f"{w}/checkpoint-report")
+    report_query = _foreach(readings, writer, f"{w}/checkpoint-report")
+    run_to_end(ingest_query)
+    run_to_end(report_query)
+    return read_batches(spark, f"{w}/report", column=BATCH_COLUMN).select(*REPORT_COLUMNS, "as_of")
+
+
+def stream_hourly_report_complete_hours(spark: SparkSession, data_dir: str, *, source=None, work=None,
+                                        max_files_per_trigger=None, end_of_input: bool = True) -> DataFrame:
+    """One final report row per station and closed hour, from the replay-free message stream.
+
+    With ``end_of_input`` the hours still open when the input is drained
+    are reported too, once.
+    """
+    w = _work(spark, "stream_complete_hours", work)
+    messages = _source(spark, data_dir, SENSOR_MESSAGES, source, max_files_per_trigger)
+    readings = ingest_readings(drop_replays(messages))
+    checkpoint = f"{w}/checkpoint"
+    reporter = ClosedHourReporter(spark, w, checkpoint)
+    run_to_end(_foreach(readings, reporter, checkpoint))
+    if end_of_input:
+        reporter.close()
+    return reporter.report().select(*REPORT_COLUMNS)

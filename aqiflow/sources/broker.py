@@ -3,7 +3,7 @@
 In production the source is a message broker connector (Kafka, Event Hubs,
 ...) whose rows carry the message ``body`` and broker position.  Landed
 message files (Parquet with the same columns) give the same stream through
-Spark's file source, read in file order.
+Spark's file source, read oldest file first.
 """
 
 from __future__ import annotations
@@ -12,13 +12,28 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 
+def _is_dir(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory()
+
+
+def stream_source_path(spark: SparkSession, path: str) -> str:
+    """A path the file stream source accepts: a folder as is, a single file as an exact glob."""
+    path = path.rstrip("/")
+    if _is_dir(spark, path):
+        return path
+    return f"{path[:-1]}[{path[-1]}]"
+
+
 def stream_messages(spark: SparkSession, path: str, schema: StructType, *,
                     max_files_per_trigger: int | None = None) -> DataFrame:
-    """Landed broker messages under ``path`` as a stream, oldest files first."""
+    """Landed broker messages under ``path`` (a folder or one file) as a stream, oldest files first."""
     reader = spark.readStream.schema(schema).option("latestFirst", "false")
     if max_files_per_trigger is not None:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(path)
+    return reader.parquet(stream_source_path(spark, path))
 
 
 def stream_from_broker(spark: SparkSession, fmt: str, options: dict[str, str],

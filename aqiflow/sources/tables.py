@@ -50,8 +50,12 @@ def read_partitioned(spark: SparkSession, path: str, schema: StructType | None =
 
 
 def append_batch(df: DataFrame, path: str, batch_label: str, *, column: str = "_batch") -> None:
-    """Append ``df`` as the partition of one batch; writing the same batch again replaces it."""
-    write_partitioned(df.withColumn(column, F.lit(batch_label)), path, [column])
+    """Append ``df`` as the partition folder of one batch; writing the same batch again replaces it.
+
+    The folder is written directly, so ``df`` may itself read other
+    batches of the same table.  Labels must not look like numbers.
+    """
+    df.write.mode("overwrite").parquet(f"{path.rstrip('/')}/{column}={batch_label}")
 
 
 def read_batches(spark: SparkSession, path: str, *, column: str = "_batch") -> DataFrame:
