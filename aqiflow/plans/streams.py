@@ -30,7 +30,7 @@ from aqiflow.session import run_dir
 from aqiflow.sources.broker import stream_messages
 from aqiflow.sources.tables import read_batches, read_table, stage, table_path
 from aqiflow.streaming.activity import stream_station_activity as activity_stream
-from aqiflow.streaming.readings import drop_replays, missing_rows_writer, start_file_sink
+from aqiflow.streaming.readings import missing_rows_writer, start_file_sink
 from aqiflow.streaming.reports import (
     ClosedHourReporter,
     live_report,
@@ -67,11 +67,17 @@ def stream_ingest_readings(spark: SparkSession, data_dir: str, *, source=None, w
 
 def stream_dedup_messages(spark: SparkSession, data_dir: str, *, source=None, work=None,
                           max_files_per_trigger=None) -> DataFrame:
-    """Broker replays dropped from the live message stream, with checkpointed state."""
+    """Broker replays dropped from the live message stream.
+
+    The output table is the state of seen messages: each micro-batch keeps
+    only positions it does not hold yet, exact in any arrival order and
+    across stops, restarts and retried batches.
+    """
     w = _work(spark, "stream_dedup", work)
     messages = _source(spark, data_dir, SENSOR_MESSAGES, source, max_files_per_trigger)
-    run_to_end(start_file_sink(drop_replays(messages), f"{w}/messages", f"{w}/checkpoint"))
-    return spark.read.schema(messages.schema).parquet(f"{w}/messages")
+    checkpoint = f"{w}/checkpoint"
+    run_to_end(_foreach(messages, missing_rows_writer(spark, f"{w}/messages", checkpoint), checkpoint))
+    return spark.read.schema(messages.schema).parquet(f"{w}/messages").select(*messages.columns)
 
 
 def stream_station_activity(spark: SparkSession, data_dir: str, *, source=None, work=None,
@@ -108,14 +114,19 @@ def stream_turbine_to_files(spark: SparkSession, data_dir: str, *, source=None,
 
 
 def idempotent_readings_append(spark: SparkSession, data_dir: str, *, source=None, work=None,
-                               max_files_per_trigger=None) -> DataFrame:
-    """Readings appended so that no broker message is ever stored twice, across replays, retries and reruns."""
+                               table=None, max_files_per_trigger=None) -> DataFrame:
+    """Readings appended so that no broker message is ever stored twice, across replays, retries and reruns.
+
+    ``table`` is the target readings table (default: inside ``work``); a
+    rerun with a new ``work`` into the same table adds nothing.
+    """
     w = _work(spark, "idempotent_append", work)
+    target = table or f"{w}/readings"
     readings = ingest_readings(_source(spark, data_dir, SENSOR_MESSAGES, source, max_files_per_trigger),
                                keep_position=True)
     checkpoint = f"{w}/checkpoint"
-    run_to_end(_foreach(readings, missing_rows_writer(spark, f"{w}/readings", checkpoint), checkpoint))
-    return spark.read.parquet(f"{w}/readings").select(*POSITION_COLUMNS, *READING_COLUMNS)
+    run_to_end(_foreach(readings, missing_rows_writer(spark, target, checkpoint), checkpoint))
+    return spark.read.parquet(target).select(*POSITION_COLUMNS, *READING_COLUMNS)
 
 
 def stream_live_report(spark: SparkSession, data_dir: str, *, as_of: dt.datetime | None = None,
@@ -187,8 +198,8 @@ def stream_hourly_report_complete_hours(spark: SparkSession, data_dir: str, *, s
     are reported too, once.
     """
     w = _work(spark, "stream_complete_hours", work)
-    messages = _source(spark, data_dir, SENSOR_MESSAGES, source, max_files_per_trigger)
-    readings = ingest_readings(drop_replays(messages))
+    readings = ingest_readings(_source(spark, data_dir, SENSOR_MESSAGES, source, max_files_per_trigger),
+                               keep_position=True)
     checkpoint = f"{w}/checkpoint"
     reporter = ClosedHourReporter(spark, w, checkpoint)
     run_to_end(_foreach(readings, reporter, checkpoint))

@@ -10,14 +10,19 @@ from aqiflow.operators.ingest import POSITION_COLUMNS
 from aqiflow.sources.tables import append_batch, path_exists
 from aqiflow.streaming.sinks import batch_label
 
-# Broker replays repeat a message with its original arrival time; copies
-# arriving within this delay are matched in state, later ones are late and
-# dropped by the watermark.  Either way one copy is emitted.
+# Broker replays repeat a message with its original arrival time.  When a
+# source is known to deliver in arrival order, copies arriving within this
+# delay are matched in bounded state and later ones are dropped as late.
 REPLAY_DELAY = "10 minutes"
 
 
-def drop_replays(messages: DataFrame, delay: str = REPLAY_DELAY) -> DataFrame:
-    """Emit each broker position once; state is bounded by a watermark on arrival time."""
+def drop_replays_in_order(messages: DataFrame, delay: str = REPLAY_DELAY) -> DataFrame:
+    """Emit each broker position once, for sources delivering in arrival order.
+
+    State is bounded by a watermark on arrival time, so an original that
+    arrives more than ``delay`` behind the newest message is dropped too;
+    use :func:`missing_rows_writer` when arrival order is not guaranteed.
+    """
     return (messages.withWatermark("enqueued_time", delay)
             .dropDuplicatesWithinWatermark(POSITION_COLUMNS))
 
@@ -41,38 +46,47 @@ def _position_ranges(rows: DataFrame):
                                             F.max("sequence_number").alias("hi")).collect()
 
 
-def missing_rows_writer(spark: SparkSession, target: str, checkpoint: str):
-    """``foreachBatch`` function appending only readings whose broker position the table lacks.
+def unseen_positions(spark: SparkSession, rows: DataFrame, target: str, label: str) -> DataFrame:
+    """``rows`` (one per broker position) whose position no earlier batch of ``target`` holds.
 
-    Within a batch, copies collapse to one row.  Against the table, the
-    batch's positions are anti-joined with the stored ones; the scan of
-    stored positions is narrowed to the batch's sequence range in each
-    broker partition, which Parquet statistics prune.  Each batch lands in
-    its own partition folder, so a retried batch replaces its own rows and
-    a rerun over the same input adds nothing.
+    The scan of stored positions is narrowed to the batch's sequence range
+    in each broker partition, which Parquet statistics prune, and leaves
+    out the batch's own partition so a retried batch sees the same state.
+    """
+    if not path_exists(spark, target):
+        return rows
+    ranges = _position_ranges(rows)
+    if not ranges:
+        return rows
+    in_range = None
+    for r in ranges:
+        cond = ((F.col("partition_id") == F.lit(r["partition_id"]))
+                & F.col("sequence_number").between(r["lo"], r["hi"]))
+        in_range = cond if in_range is None else (in_range | cond)
+    stored = (spark.read.parquet(target)
+              .filter(F.col("_batch") != F.lit(label))
+              .filter(in_range)
+              .select(*POSITION_COLUMNS))
+    return rows.join(stored, on=POSITION_COLUMNS, how="left_anti")
+
+
+def missing_rows_writer(spark: SparkSession, target: str, checkpoint: str, transform=None):
+    """``foreachBatch`` function appending only rows whose broker position the table lacks.
+
+    Works for raw messages and for readings that carry their position.
+    Within a batch, copies collapse to one row; against the table, stored
+    positions are anti-joined (see :func:`unseen_positions`), so the
+    result is exact whatever order copies arrive in.  Each batch lands in
+    its own partition folder: a retried batch replaces its own rows and a
+    rerun over the same input adds nothing.  ``transform`` is applied to
+    the new rows before they are written.
     """
     def write(df: DataFrame, batch_id: int) -> None:
         label = batch_label(checkpoint, batch_id)
         rows = df.dropDuplicates(POSITION_COLUMNS).persist()
         try:
-            _write_missing(rows, label)
+            new = unseen_positions(spark, rows, target, label)
+            append_batch(transform(new) if transform is not None else new, target, label)
         finally:
             rows.unpersist()
-
-    def _write_missing(rows: DataFrame, label: str) -> None:
-        if path_exists(spark, target):
-            ranges = _position_ranges(rows)
-            if not ranges:
-                return
-            in_range = None
-            for r in ranges:
-                cond = ((F.col("partition_id") == F.lit(r["partition_id"]))
-                        & F.col("sequence_number").between(r["lo"], r["hi"]))
-                in_range = cond if in_range is None else (in_range | cond)
-            stored = (spark.read.parquet(target)
-                      .filter(F.col("_batch") != F.lit(label))
-                      .filter(in_range)
-                      .select(*POSITION_COLUMNS))
-            rows = rows.join(stored, on=POSITION_COLUMNS, how="left_anti")
-        append_batch(rows, target, label)
     return write

@@ -11,7 +11,9 @@ from aqiflow.functions.timecols import floor_hour, hour_bucket, parse_ts_text, t
 from aqiflow.operators.hourly import score_columns, window_labels
 from aqiflow.operators.report import finish_report, hourly_report, report_backfill
 from aqiflow.sources.tables import append_batch, path_exists, read_batches
+from aqiflow.operators.ingest import POSITION_COLUMNS
 from aqiflow.streaming.activity import stream_station_activity
+from aqiflow.streaming.readings import unseen_positions
 from aqiflow.streaming.sinks import BATCH_COLUMN, batch_label
 
 # Watermark on report window ends for update-mode reports.
@@ -75,8 +77,9 @@ def scheduled_report_writer(spark: SparkSession, history, report_path: str, chec
 class ClosedHourReporter:
     """``foreachBatch`` function that reports each station-hour once, after it closes.
 
-    Every micro-batch of (replay-free) readings is stored as its own
-    partition of a readings table.  A small progress table records the
+    Every micro-batch of readings (carrying their broker position) is
+    stored as its own partition of a readings table, without positions the
+    table already holds, so broker replays count once.  A small progress table records the
     latest reading time seen and the hour boundary already reported.  When
     the boundary moves, the hours it passed are reported from the stored
     readings (only their lookback is scanned) and appended to the report
@@ -104,7 +107,7 @@ class ClosedHourReporter:
         return parse_ts_text(row["m"]), parse_ts_text(row["c"])
 
     def _report(self, start: dt.datetime | None, end: dt.datetime, label: str) -> None:
-        stored = read_batches(self.spark, self.readings_path, column=BATCH_COLUMN)
+        stored = read_batches(self.spark, self.readings_path, column=BATCH_COLUMN).drop(*POSITION_COLUMNS)
         rows = report_backfill(stored, hour_range=(start or EARLIEST, end))
         append_batch(rows, self.report_path, label, column=BATCH_COLUMN)
 
@@ -118,7 +121,13 @@ class ClosedHourReporter:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         label = batch_label(self.checkpoint, batch_id)
-        append_batch(batch, self.readings_path, label, column=BATCH_COLUMN)
+        rows = batch.dropDuplicates(POSITION_COLUMNS).persist()
+        try:
+            new = unseen_positions(self.spark, rows, self.readings_path, label)
+            append_batch(new, self.readings_path, label, column=BATCH_COLUMN)
+        finally:
+            rows.unpersist()
+        batch = self.spark.read.parquet(f"{self.readings_path}/{BATCH_COLUMN}={label}")
         prev_max, prev_closed = self._progress_before(label)
         text = batch.agg(ts_text(F.max("date_time")).alias("t")).first()["t"]
         newest = parse_ts_text(text)
