@@ -40,16 +40,23 @@ def network_last_seen(readings: DataFrame) -> DataFrame:
 def latest_reading(readings: DataFrame) -> DataFrame:
     """Newest row of every station; ties on time go to the smallest fingerprint.
 
-    A min over a struct ordered (newest time first, fingerprint, rest of the
-    row) is a partially aggregated reduction, so a station holding a large
-    share of the rows never lands whole in one task.
+    Two phases, both partially aggregated: a hash aggregate finds each
+    station's latest time (two columns read); rows at that time are kept
+    by a join against that per-station table (broadcast after a size
+    check), and only those few candidates go through the ordered min over
+    (fingerprint, rest of the row).  No phase sorts or gathers all of a
+    station's rows.
     """
-    rest = [c for c in readings.columns if c not in ("sensor_id", "date_time", "entry_uid")]
-    newest_first = F.struct(
-        (-F.unix_micros(F.col("date_time"))).alias("neg_time"),
-        F.col("entry_uid"),
-        *[F.col(c) for c in rest],
-        F.col("date_time"))
-    picked = readings.groupBy("sensor_id").agg(F.min(newest_first).alias("row"))
-    return picked.select("sensor_id", *[F.col(f"row.{c}").alias(c) for c in readings.columns if c != "sensor_id"]) \
-        .select(*readings.columns)
+    from aqiflow.operators.joins import maybe_broadcast
+
+    latest = (readings.groupBy("sensor_id").agg(F.max("date_time").alias("_latest"))
+              .withColumnRenamed("sensor_id", "_sid"))
+    candidates = readings.join(
+        maybe_broadcast(latest),
+        F.col("sensor_id").eqNullSafe(F.col("_sid")) & (F.col("date_time") == F.col("_latest")),
+    ).select(*readings.columns)
+    rest = [c for c in readings.columns if c not in ("sensor_id", "entry_uid")]
+    first = F.struct(F.col("entry_uid"), *[F.col(c) for c in rest])
+    picked = candidates.groupBy("sensor_id").agg(F.min(first).alias("row"))
+    return picked.select("sensor_id", *[F.col(f"row.{c}").alias(c) for c in readings.columns
+                                        if c != "sensor_id"]).select(*readings.columns)

@@ -13,7 +13,7 @@ PAIR_COLUMNS = ["sensor_id", "max_timestamp", "max_timestamp_trunc", "entry_uid"
                 "data_co", "data_o3", "data_no2", "data_so2", "humidity", "temp"]
 
 
-def trailing_interval_join(readings: DataFrame, span_hours: int = 8) -> DataFrame:
+def trailing_interval_join(readings: DataFrame, span_hours: int = 8, *, materialize: bool = True) -> DataFrame:
     """Pair each station's last-seen hour H with its readings in ``[H - span, H]``.
 
     The range condition is bucketed by hour: each last-seen row is spread
@@ -35,6 +35,8 @@ def trailing_interval_join(readings: DataFrame, span_hours: int = 8) -> DataFram
              .filter(F.col("date_time").between(F.col("max_timestamp_trunc") - hours(span_hours),
                                                 F.col("max_timestamp_trunc")))
              .select(*PAIR_COLUMNS))
+    if materialize:
+        pairs = pairs.checkpoint()
     unmatched = (last.join(pairs.select("sensor_id").distinct(), on="sensor_id", how="left_anti")
                  .select("sensor_id", "max_timestamp", "max_timestamp_trunc",
                          *[F.lit(None).cast(readings.schema[c].dataType).alias(c)
