@@ -58,3 +58,30 @@ def classify_messages(messages: DataFrame) -> DataFrame:
     mismatch = F.coalesce(station_ok & (device != F.col("device_id")), F.lit(False))
     return (messages.withColumn("_payload", parsed)
             .select(*messages.columns, status.alias("status"), mismatch.alias("device_mismatch")))
+
+
+def message_quality(messages: DataFrame) -> DataFrame:
+    """Daily message quality per sending device (UTC date of arrival).
+
+    ``messages``: every row received, broker replays included; ``replayed``:
+    rows beyond the first copy of a broker position; then, over distinct
+    positions, the count of each payload status and of payloads naming
+    another station than the sender.  Both sides are per-device, per-day
+    aggregates (partially aggregated), joined on that key.
+    """
+    day = F.to_date("enqueued_time").alias("date")
+    received = messages.groupBy("device_id", day).agg(F.count(F.lit(1)).alias("messages"))
+    classified = classify_messages(dedup_messages(messages))
+
+    def status_count(name):
+        return F.count(F.when(F.col("status") == name, 1)).alias(name)
+
+    distinct = classified.groupBy("device_id", day).agg(
+        F.count(F.lit(1)).alias("distinct_messages"),
+        status_count("ok"), status_count("malformed"), status_count("no_station"),
+        status_count("no_pollutants"),
+        F.count(F.when(F.col("device_mismatch"), 1)).alias("device_mismatch"))
+    return (received.join(distinct, on=["device_id", "date"], how="left")
+            .select("device_id", "date", "messages",
+                    (F.col("messages") - F.col("distinct_messages")).alias("replayed"),
+                    "ok", "malformed", "no_station", "no_pollutants", "device_mismatch"))

@@ -158,6 +158,11 @@ def validate_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return stored.select("partition_id", "sequence_number", "device_id", "status", "device_mismatch")
 
 
+def message_quality_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per sending device and day: messages, replays, payload statuses and station mismatches."""
+    return messages.message_quality(read_messages(spark, data_dir))
+
+
 def decode_turbine_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turbine payloads flattened and written to date-partitioned files, read back."""
     decoded = ingest.decode_turbine_messages(read_messages(spark, data_dir, TURBINE_MESSAGES))

@@ -183,3 +183,26 @@ def test_score_station_hours(spark, data_root, scale):
                          "aqi_range": brute.category(g)})
     cols = ["sensor_id", "hour_start", "no2_aqi", "so2_aqi", "co_aqi", "o3_aqi", "general_aqi", "aqi_range"]
     assert_same_rows(spark_pandas(batch.score_station_hours(spark, data_dir)), frame(expected, cols))
+
+
+@pytest.mark.parametrize("scale", SCALES_UNDER_TEST)
+def test_message_quality_daily(spark, data_root, scale):
+    data_dir = f"{data_root}/{scale}"
+    groups, seen = {}, set()
+    for m in load(data_dir, "sensor_messages"):
+        g = groups.setdefault((m["device_id"], m["enqueued_time"].date()),
+                              {"messages": 0, "replayed": 0, "ok": 0, "malformed": 0, "no_station": 0,
+                               "no_pollutants": 0, "device_mismatch": 0})
+        g["messages"] += 1
+        key = (m["partition_id"], m["sequence_number"])
+        if key in seen:
+            g["replayed"] += 1
+            continue
+        seen.add(key)
+        status, mismatch = brute.classify(m)
+        g[status] += 1
+        g["device_mismatch"] += int(mismatch)
+    expected = [{"device_id": d, "date": day, **g} for (d, day), g in groups.items()]
+    cols = ["device_id", "date", "messages", "replayed", "ok", "malformed", "no_station",
+            "no_pollutants", "device_mismatch"]
+    assert_same_rows(spark_pandas(batch.message_quality_daily(spark, data_dir)), frame(expected, cols))
