@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from aqiflow.functions.fingerprint import REPORT_HASH_FIELDS, report_uid
 from aqiflow.functions.scales import category, overall_index
-from aqiflow.functions.timecols import hour_bucket, hour_index, hours, ts_literal
+from aqiflow.functions.timecols import hour_bucket, hour_index, ts_literal
 from aqiflow.operators.activity import station_activity
 from aqiflow.operators.hourly import (
     LOOKBACK_HOURS,

@@ -1,7 +1,7 @@
 """Broker message streams.
 
-In production the source is a message broker connector (Kafka or another broker,
-...) whose rows carry the message ``body`` and broker position.  Landed
+In production the source is a message broker connector (such as Kafka)
+whose rows carry the message ``body`` and broker position.  Landed
 message files (Parquet with the same columns) give the same stream through
 Spark's file source, read oldest file first.
 """

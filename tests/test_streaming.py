@@ -10,7 +10,7 @@ from aqiflow.operators.activity import station_activity
 from aqiflow.operators.ingest import decode_turbine_messages, ingest_readings
 from aqiflow.operators.messages import dedup_messages
 from aqiflow.operators.report import report_backfill
-from aqiflow.plans import batch, streams
+from aqiflow.plans import streams
 from tests.compare import assert_same_rows, spark_pandas
 
 N_FILES = 6
