@@ -56,8 +56,17 @@ def _needed(n: int, percent: int) -> int:
     return -(-n * percent // 100)
 
 
+def _to_share(n: int) -> int:
+    """Shingles that the first tokens of similar sets have in common, for the smaller set's size n.
+
+    Taking so many more first tokens than needed to share one lets documents
+    drop out that have only a chance phrase in common with others.
+    """
+    return 1 + n // 20
+
+
 def shingle_sets(docs: DataFrame, size: int, percent: int) -> DataFrame:
-    """doc_id, n_shingles, a key of the whole set, and the first tokens that a similar set must share one of."""
+    """doc_id, n_shingles, a key of the whole set, and the first tokens, of which similar sets share some."""
     marks = np.packbits(_widespread(docs, size))
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -69,7 +78,7 @@ def shingle_sets(docs: DataFrame, size: int, percent: int) -> DataFrame:
                 last = widespread[s >> np.uint64(64 - _MARK_BITS)]
                 sizes.append(len(s))
                 keys.append(hashlib.blake2b(s.tobytes(), digest_size=16).digest())
-                firsts.append(np.concatenate([s[~last], s[last]])[:len(s) - _needed(len(s), percent) + 1].view(np.int64)
+                firsts.append(np.concatenate([s[~last], s[last]])[:len(s) - _needed(len(s), percent) + _to_share(len(s))].view(np.int64)
                               if len(s) else s.view(np.int64))
             offsets = np.concatenate(([0], np.cumsum([len(f) for f in firsts]))).astype(np.int32)
             tokens = pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(firsts) if firsts else
@@ -87,9 +96,9 @@ def _open_groups(sets: DataFrame, groups: DataFrame, pairs: DataFrame, percent:
     ``sets``: doc, shingles.  ``groups``: doc, gid.  ``pairs``: doc, gid of documents from elsewhere.
     Only edges that connect what isn't yet connected within a group are returned.
     """
-    rows = (groups.select("doc", "gid", F.lit(0).alias("guest"))
-            .union(pairs.select("doc", "gid", F.lit(1).alias("guest")))
-            .join(sets, "doc").select("gid", "guest", "doc", "shingles")
+    rows = groups.select("doc", "gid", F.lit(0).alias("guest")).union(pairs.select("doc", "gid", F.lit(1).alias("guest")))
+    meeting = rows.groupBy("gid").count().filter("count > 1").select("gid")
+    rows = (rows.join(meeting, "gid", "left_semi").join(sets, "doc").select("gid", "guest", "doc", "shingles")
             .repartition("gid").sortWithinPartitions("gid", "guest", "doc"))
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -172,8 +181,13 @@ def similar_components(docs: DataFrame, *, size: int = 4, percent: int = 85) ->
                 .select(F.col("doc_id").alias("doc"), F.col("n_shingles").alias("n"), F.explode("tokens").alias("token"))
                 .withColumn("times", F.count(F.lit(1)).over(token)).filter("times > 1").drop("times"))
     postings = stored(postings, "shared-tokens")
+    # The smallest similar set has percent hundredths of the size; fewer shared tokens than with it rule out any link.
+    smallest = F.ceil(F.col("n") * percent / 100)
+    enough = postings.groupBy("doc", "n").count().filter(F.col("count") >= 1 + F.floor(smallest / 20)).select("doc")
+    postings = postings.join(stored(enough, "candidates"), "doc", "left_semi")
 
     # A document's group: others with the same lowest shared token, dealt into parts of about GROUP_SIZE.
+    postings = stored(postings, "candidate-tokens")
     lowest = postings.groupBy("doc").agg(F.min("token").alias("low"))
     parts = lowest.groupBy("low").agg(F.ceil(F.count(F.lit(1)) / GROUP_SIZE).alias("parts"))
     groups = stored(lowest.join(parts, "low").select(

@@ -22,7 +22,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from aqiflow.llm.common import ship_package
+from aqiflow.llm.common import ship_package, stored
 from aqiflow.llm.tokenization import WordEncoder
 
 FILE_SCHEMA = "doc_id long, part int, part_start long, n_tokens long, tokens array<int>"
@@ -85,7 +85,7 @@ def with_starts(tokens: DataFrame) -> DataFrame:
     """
     sizes = tokens.groupBy("part").agg(F.sum("n_tokens").alias("size"))
     before = F.sum("size").over(Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1))
-    firsts = sizes.select("part", F.coalesce(before, F.lit(0)).alias("first"))
+    firsts = stored(sizes.select("part", F.coalesce(before, F.lit(0)).alias("first")), "file-starts")
     return tokens.join(firsts, "part").withColumn("start", F.col("first") + F.col("part_start")).drop("first")
 
 
