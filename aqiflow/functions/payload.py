@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, StringType, StructField, StructType
+from pyspark.sql.types import DoubleType, IntegerType, StringType, StructField, StructType
 
 # Station payload.  The device clock stays text here and is read by
 # ``timecols.parse_device_time``, so an odd clock never affects other fields.
@@ -41,7 +41,7 @@ TURBINE_PAYLOAD_SCHEMA = StructType([
 
 # Only real JSON numbers count as numbers: "NaN" and "Infinity" in quotes
 # are text and decode to null.
-JSON_OPTIONS = {"allowNonNumericNumbers": "false"}
+JSON_OPTIONS = {"allowNonNumericNumbers": "false", "allowSingleQuotes": "false"}
 
 
 def body_text(body: Column) -> Column:
@@ -49,10 +49,21 @@ def body_text(body: Column) -> Column:
     return body.cast("string")
 
 
+def enclosed(text: Column) -> Column:
+    """A JSON text as the value of ``b`` in an object that closes with ``end``.
+
+    The parser stops after the first value; ``end`` is only reached if
+    nothing else follows the text's own value.
+    """
+    return F.concat(F.lit('{"b":'), text, F.lit(',"end":1}'))
+
+
 def decode_body(body: Column, schema: StructType) -> Column:
-    """Parse a binary body into ``schema``; invalid UTF-8 gives a null struct."""
+    """Parse a binary body into ``schema``; anything but one JSON object in UTF-8 gives a null struct."""
     text = body_text(body)
-    return F.when(F.is_valid_utf8(text), F.from_json(text, schema, JSON_OPTIONS))
+    whole = StructType([StructField("b", schema), StructField("end", IntegerType())])
+    parsed = F.from_json(enclosed(text), whole, JSON_OPTIONS)
+    return F.when(F.is_valid_utf8(text) & (parsed["end"] == 1), parsed["b"])
 
 
 def json_number_or_null(value: Column) -> Column:

@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aqiflow.functions.timecols import hour_bucket
+from aqiflow.session import run_dir
+from aqiflow.sources.tables import stage
 
 ACTIVITY_COLUMNS = ["window_start", "window_end", "sensor_id", "max_date_time", "max_timestamp_trunc"]
 
@@ -42,17 +44,16 @@ def latest_reading(readings: DataFrame) -> DataFrame:
 
     Two phases, both partially aggregated: a hash aggregate finds each
     station's latest time (two columns read); rows at that time are kept
-    by a join against that per-station table (broadcast after a size
-    check), and only those few candidates go through the ordered min over
+    by a join against that per-station table, stored first so that Spark
+    knows its size, and only those few candidates go through the ordered min over
     (fingerprint, rest of the row).  No phase sorts or gathers all of a
     station's rows.
     """
-    from aqiflow.operators.joins import maybe_broadcast
-
     latest = (readings.groupBy("sensor_id").agg(F.max("date_time").alias("_latest"))
               .withColumnRenamed("sensor_id", "_sid"))
+    latest = stage(latest, run_dir(readings.sparkSession, "latest"))
     candidates = readings.join(
-        maybe_broadcast(latest),
+        latest,
         F.col("sensor_id").eqNullSafe(F.col("_sid")) & (F.col("date_time") == F.col("_latest")),
     ).select(*readings.columns)
     rest = [c for c in readings.columns if c not in ("sensor_id", "entry_uid")]

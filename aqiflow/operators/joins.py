@@ -1,35 +1,18 @@
-"""Join helpers: a size-checked broadcast and a bucketed range join."""
+"""A join that spreads few distinct keys over many tasks."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest row count of a side that may be copied to every executor.
-BROADCAST_MAX_ROWS = 200_000
 
-
-def maybe_broadcast(small: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """``small`` marked for broadcast only when it has at most ``max_rows`` rows.
-
-    The count runs one cheap job over ``small`` (which is usually already an
-    aggregate).  Larger sides are left to the shuffle join Catalyst picks.
-    """
-    n = small.limit(max_rows + 1).count()
-    return F.broadcast(small) if n <= max_rows else small
-
-
-def join_small(big: DataFrame, small: DataFrame, on: str, *, how: str = "inner",
-               max_rows: int = BROADCAST_MAX_ROWS, salt_buckets: int = 64) -> DataFrame:
+def salted_join(big: DataFrame, small: DataFrame, on: str, *, how: str = "inner", salt_buckets: int = 64) -> DataFrame:
     """Join a large side to a small one on a key with few distinct values.
 
-    Broadcasts ``small`` when its size allows.  Otherwise both sides get a
-    salt: ``big`` a hash of its own row, ``small`` every salt value, so each
-    key is spread over ``salt_buckets`` tasks instead of one.
+    ``big`` gets a salt from a hash of its own row and ``small`` every salt
+    value, so each key is spread over ``salt_buckets`` tasks instead of one
+    wherever Spark shuffles the join.
     """
-    n = small.limit(max_rows + 1).count()
-    if n <= max_rows:
-        return big.join(F.broadcast(small), on=on, how=how)
     salted_big = big.withColumn("_salt", F.pmod(F.xxhash64(*big.columns), F.lit(salt_buckets)))
-    salted_small = small.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salt_buckets - 1))))
+    salted_small = small.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salt_buckets - 1)).cast("array<bigint>")))
     return salted_big.join(salted_small, on=[on, "_salt"], how=how).drop("_salt")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from aqiflow.functions.payload import body_text
+from aqiflow.functions.payload import body_text, enclosed
 from aqiflow.operators.ingest import POSITION_COLUMNS
 
 MESSAGE_COLUMNS = ["partition_id", "sequence_number", "enqueued_time", "device_id", "content_type", "body"]
@@ -40,7 +40,9 @@ def classify_messages(messages: DataFrame) -> DataFrame:
     other than the authenticated sender.
     """
     text = body_text(F.col("body"))
-    parsed = F.when(F.is_valid_utf8(text), F.try_parse_json(text))
+    whole = F.try_parse_json(enclosed(text))
+    parsed = F.when(F.is_valid_utf8(text) & (F.try_variant_get(whole, "$.end", "int") == 1),
+                    F.variant_get(whole, "$.b", "variant"))
     v = F.col("_payload")
     is_object = v.isNotNull() & _json_type(v).startswith("OBJECT")
     device = F.try_variant_get(v, "$.deviceId", "string")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from aqiflow.functions.scales import DEFAULT_SCALES, category, subindex, subindex_by_name
 from aqiflow.operators.hourly import hourly_rollup
 from aqiflow.functions.timecols import hour_index
-from aqiflow.operators.joins import join_small
+from aqiflow.operators.joins import salted_join
 
 # Stored measure column of each pollutant.
 POLLUTANT_COLUMNS = {"NO2": "data_no2", "SO2": "data_so2", "CO": "data_co", "O3": "data_o3"}
@@ -77,9 +77,8 @@ def score_with_scales(readings: DataFrame, scales: DataFrame, span_hours: int =
     Per pollutant, a scale averaged over ``1h`` scores the hour's maximum and
     one averaged over ``8h`` the trailing peak.  Each station-hour becomes
     one row per pollutant, equi-joined on pollutant with the compiled scale
-    table (one row per scale and pollutant); that side is broadcast after a
-    size check, or salted when too large, so the four pollutant keys never
-    funnel the data into four tasks.  The band is found with array
+    table (one row per scale and pollutant), which is salted so that the four
+    pollutant keys never funnel the data into four tasks.  The band is found with array
     functions and rows are regrouped per scale and station-hour.
     """
     compiled = compile_scale_table(scales)
@@ -91,7 +90,7 @@ def score_with_scales(readings: DataFrame, scales: DataFrame, span_hours: int =
                                    F.col(f"peak_{p.lower()}").cast("double").alias("x_8h"))
                           for p in ("CO", "O3", "NO2", "SO2")])).alias("m"))
             .select("sensor_id", "measure_window_end", "m.*"))
-    joined = join_small(long, compiled, "pollutant")
+    joined = salted_join(long, compiled, "pollutant")
     x = F.when(F.col("averaging") == "8h", F.col("x_8h")).otherwise(F.col("x_1h"))
     indexed = joined.select("scale_id", "sensor_id", "measure_window_end", "pollutant",
                             _band_index(x, F.col("bands")).alias("idx"))

@@ -15,7 +15,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aqiflow.functions.timecols import floor_hour
+from aqiflow.functions.timecols import floor_hour, ts_literal
 from aqiflow.operators.hourly import station_hour_index
 from aqiflow.operators.ingest import POSITION_COLUMNS, READING_COLUMNS, decode_turbine_messages, ingest_readings
 from aqiflow.operators.report import REPORT_COLUMNS
@@ -136,7 +136,7 @@ def stream_live_report(spark: SparkSession, data_dir: str, *, as_of: dt.datetime
     history = read_table(spark, data_dir, READINGS_HISTORY)
     as_of = as_of or latest_time(history)
     h0 = floor_hour(as_of)
-    index = stage(station_hour_index(history, as_of).filter(F.col("measure_window_end") == F.lit(h0)), w)
+    index = stage(station_hour_index(history, as_of).filter(F.col("measure_window_end") == ts_literal(h0)), w)
     readings = ingest_readings(_source(spark, data_dir, SENSOR_MESSAGES, source, max_files_per_trigger))
     report = live_report(readings, index, h0)
     checkpoint = f"{w}/checkpoint"

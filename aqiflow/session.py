@@ -13,8 +13,10 @@ SESSION_TIME_ZONE = "UTC"
 
 
 def use_utc(spark: SparkSession) -> None:
-    """Pin the session time zone the stored wall times assume."""
+    """Pin the session settings that stored times and message bodies assume."""
     spark.conf.set("spark.sql.session.timeZone", SESSION_TIME_ZONE)
+    # An object that repeats a key is still JSON; its last value counts.
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
 
 
 def work_root(spark: SparkSession) -> str:

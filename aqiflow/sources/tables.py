@@ -34,8 +34,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 
 
 def write_partitioned(df: DataFrame, path: str, partition_cols: list[str]) -> None:
-    """Write ``df`` replacing only the partitions it holds; other partitions stay."""
-    (df.write.mode("overwrite")
+    """Write ``df`` replacing only the partitions it holds; other partitions stay.
+
+    Rows are first gathered by partition, large ones in several tasks, so a
+    partition gets few files however many tasks made its rows.
+    """
+    (df.hint("rebalance", *partition_cols).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic")
      .partitionBy(*partition_cols)
      .parquet(path))

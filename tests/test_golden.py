@@ -119,3 +119,19 @@ def test_worked_report(spark):
     assert b.entry_uid == hashlib.sha256(b"2024-01-15 12:00:00_b_0.0_0.0_0.0_0.0_60.0_20.0").hexdigest()
     assert (c.measure_window_end, c.co_aqi, c.temp_avg, c.general_aqi) == (None, None, None, 0)
     assert c.entry_uid == hashlib.sha256(b"c").hexdigest()
+
+
+def test_only_whole_json_objects_decode(spark):
+    from aqiflow.functions.payload import SENSOR_PAYLOAD_SCHEMA, decode_body
+    from aqiflow.operators.messages import classify_messages
+    from aqiflow.session import use_utc
+
+    use_utc(spark)
+    good = '{"deviceId":"s1","CO":1.5}'
+    bodies = [good, "{'deviceId':'s1','CO':1.5}", good + " trailing", good + good, '{"deviceId":"s1","CO":1,"CO":1.5}', "[1]", ""]
+    rows = spark.createDataFrame([(i, bytearray(b.encode()), "s1") for i, b in enumerate(bodies)],
+                                 "i int, body binary, device_id string")
+    decoded = rows.select("i", decode_body(F.col("body"), SENSOR_PAYLOAD_SCHEMA).alias("p")).orderBy("i").collect()
+    assert [r.p is not None and r.p.CO == 1.5 for r in decoded] == [True, False, False, False, True, False, False]
+    status = [r.status for r in classify_messages(rows).orderBy("i").collect()]
+    assert status == ["ok", "malformed", "malformed", "malformed", "ok", "malformed", "malformed"]
