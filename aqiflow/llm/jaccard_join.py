@@ -210,10 +210,10 @@ def similar_components(docs: DataFrame, *, size: int = 4, percent: int = 85) ->
     largest = (matrix.groupBy("token", "component").count()
                .groupBy("token").agg(F.max_by("component", F.struct("count", "component")).alias("largest")))
     guests = matrix.join(largest, "token").filter("component <> largest")
-    hosts = (matrix.groupBy("token", "gid", "component").agg(F.min("n").alias("least"), F.max("n").alias("most"))
-             .withColumnRenamed("gid", "host").withColumnRenamed("component", "host_component"))
+    hosts = matrix.groupBy("token", F.col("gid").alias("host")).agg(
+        F.min("n").alias("least"), F.max("n").alias("most"), F.min("component").alias("low"), F.max("component").alias("high"))
     more = (guests.join(hosts, "token")
-            .filter((F.col("component") != F.col("host_component")) & (F.col("gid") != F.col("host"))
+            .filter(((F.col("low") != F.col("component")) | (F.col("high") != F.col("component"))) & (F.col("gid") != F.col("host"))
                     & (100 * F.col("most") >= percent * F.col("n")) & (percent * F.col("least") <= 100 * F.col("n")))
             .select("doc", F.col("host").alias("gid")).distinct().join(pairs, ["doc", "gid"], "left_anti"))
     more = stored(more, "more-pairs")
