@@ -203,8 +203,14 @@ def similar_components(docs: DataFrame, *, size: int = 4, percent: int = 85) ->
     # Tokens whose documents are all connected have nothing more to tell.
     matrix = (matrix.join(found.withColumnRenamed("node", "doc"), "doc", "left")
               .withColumn("component", F.coalesce("component", "doc"))
-              .withColumns({"low": F.min("component").over(token), "high": F.max("component").over(token)})
+              .withColumns({"low": F.min("component").over(token), "high": F.max("component").over(token),
+                            "spread": F.count(F.lit(1)).over(token)})
               .filter("low <> high").drop("low", "high"))
+    # Similar documents still share as many of these tokens as before. Without so many less one of each document's
+    # most widespread tokens, in an order common to all, both keep the rarest that they share.
+    rarest = Window.partitionBy("doc").orderBy("spread", "token")
+    matrix = (matrix.select("*", F.row_number().over(rarest).alias("at"), F.count(F.lit(1)).over(Window.partitionBy("doc")).alias("of"))
+              .filter(F.col("at") <= F.col("of") - F.floor(smallest / 20)).drop("spread", "at", "of"))
     matrix = stored(matrix, "open-tokens")
     # Of two documents in different components at least one is outside a token's largest.
     largest = (matrix.groupBy("token", "component").count()
