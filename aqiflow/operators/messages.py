@@ -73,7 +73,9 @@ def message_quality(messages: DataFrame) -> DataFrame:
     """
     day = F.to_date("enqueued_time").alias("date")
     received = messages.groupBy("device_id", day).agg(F.count(F.lit(1)).alias("messages"))
-    classified = classify_messages(dedup_messages(messages))
+    # Bodies are classified where they are read; only the findings are shuffled.
+    classified = dedup_messages(classify_messages(messages).select(
+        *POSITION_COLUMNS, "device_id", "enqueued_time", "status", "device_mismatch"))
 
     def status_count(name):
         return F.count(F.when(F.col("status") == name, 1)).alias(name)

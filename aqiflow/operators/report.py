@@ -80,26 +80,48 @@ def hourly_report(readings: DataFrame, as_of: dt.datetime, *, batch: DataFrame |
 
 
 def report_backfill(readings: DataFrame, *, peak: str = "lookback", scales=None,
-                    hour_range: tuple[dt.datetime, dt.datetime] | None = None) -> DataFrame:
+                    hour_range: tuple[dt.datetime | None, dt.datetime] | None = None) -> DataFrame:
     """Report rows for every station-hour with readings, as each hour's last trigger would give them.
 
     Readings after an hour never affect it.  ``peak="trailing"`` scores CO
     and O3 on true trailing 8-hour peaks.  ``hour_range`` = ``[start, end)``
-    limits the output to those hours and the scan to what they need.
+    limits the output to those hours and the scan to what they need; a start
+    of ``None`` takes all earlier hours.
     """
     stations = readings.filter(F.col("sensor_id").isNotNull())
     if hour_range is not None:
         start, end = hour_range
-        stations = stations.filter(
-            (F.col("date_time") > ts_literal(start - dt.timedelta(hours=LOOKBACK_HOURS)))
-            & (F.col("date_time") < ts_literal(end)))
+        stations = stations.filter(F.col("date_time") < ts_literal(end))
+        if start is not None:
+            stations = stations.filter(F.col("date_time") > ts_literal(start - dt.timedelta(hours=LOOKBACK_HOURS)))
     table = station_hour_table(stations, peak=peak, scales=scales)
-    if hour_range is not None:
-        table = table.filter((F.col("measure_window_end") >= ts_literal(start))
-                             & (F.col("measure_window_end") < ts_literal(end)))
+    if hour_range is not None and start is not None:
+        table = table.filter(F.col("measure_window_end") >= ts_literal(start))
     return finish_report(table)
 
 
+def daily_bulletin(readings: DataFrame, unhealthy_above: int = 100) -> DataFrame:
+    """Per station and day: reported hours, worst and mean index, the worst hour and its pollutant.
+
+    The worst hour is the earliest with the day's largest index; its main
+    pollutant has the largest sub-index, the first of CO, NO2, O3, SO2 if tied.
+    """
+    names = ("CO", "NO2", "O3", "SO2")
+    worst = F.greatest(*[F.col(f"{n.lower()}_aqi") for n in names])
+    main = F.coalesce(*[F.when(F.col(f"{n.lower()}_aqi") == worst, F.lit(n)) for n in names])
+    end = F.col("measure_window_end")
+    hours = report_backfill(readings).select("sensor_id", end, F.to_date(end).alias("date"), "general_aqi",
+                                             main.alias("main_pollutant"))
+    days = hours.groupBy("sensor_id", "date").agg(
+        F.count(F.lit(1)).alias("hours"), F.max("general_aqi").alias("max_aqi"),
+        F.max_by(F.struct(end.alias("hour"), "main_pollutant"),
+                 F.struct("general_aqi", -F.unix_micros(end))).alias("worst"),
+        F.avg("general_aqi").alias("mean_aqi"),
+        F.count(F.when(F.col("general_aqi") > unhealthy_above, 1)).alias("unhealthy_hours"))
+    return days.select("sensor_id", "date", "hours", "max_aqi", F.col("worst.hour").alias("worst_hour"),
+                       F.col("worst.main_pollutant").alias("main_pollutant"), "mean_aqi", "unhealthy_hours")
+
+
 def trigger_times(first: dt.datetime, until: dt.datetime,
                   every_minutes: int = TRIGGER_MINUTES) -> int:
     """Number of triggers ``first + k * every`` that fall before ``until``."""
@@ -111,7 +133,7 @@ def trigger_times(first: dt.datetime, until: dt.datetime,
 
 def report_replay(readings: DataFrame, first: dt.datetime, until: dt.datetime, *,
                   every_minutes: int = TRIGGER_MINUTES, lookback_hours: int = LOOKBACK_HOURS,
-                  scales=None) -> DataFrame:
+                  scales=None, batch: DataFrame | None = None) -> DataFrame:
     """What a scheduled report writes at every trigger ``first + k * every < until``, in one pass.
 
     Each reading belongs to exactly one trigger's micro-batch (the first
@@ -119,7 +141,8 @@ def report_replay(readings: DataFrame, first: dt.datetime, until: dt.datetime, *
     to one slice per station, hour and trigger; running windows over the
     slices then give each trigger's partial-hour maxima and means, and
     range windows give its lookback peaks.  Output: the rows of every
-    trigger's report plus its ``as_of``.
+    trigger's report plus its ``as_of``.  With ``batch``, stations are active
+    where the batch has readings, and ``readings`` serves as history only.
     """
     n_triggers = trigger_times(first, until, every_minutes)
     step_us = every_minutes * 60 * 1_000_000
@@ -128,8 +151,13 @@ def report_replay(readings: DataFrame, first: dt.datetime, until: dt.datetime, *
     as_of = F.timestamp_micros(first_us + F.col("trigger") * F.lit(step_us))
 
     h0, cutoff = lookback_bounds(first, lookback_hours)
-    scan = readings.filter((F.col("date_time") > ts_literal(cutoff))
-                           & (F.col("date_time") <= ts_literal(until)))
+    measures = ["data_no2", "data_so2", "data_co", "data_o3", "temp", "humidity"]
+    scan = readings.select("sensor_id", "date_time", *measures, F.lit(True).alias("stored"),
+                           F.lit(batch is None).alias("active"))
+    if batch is not None:  # rows without measures, which no maximum or mean counts
+        scan = scan.union(batch.select("sensor_id", "date_time", *[F.lit(None).cast("float") for _ in measures],
+                                       F.lit(False), F.lit(True)))
+    scan = scan.filter((F.col("date_time") > ts_literal(cutoff)) & (F.col("date_time") <= ts_literal(until)))
     hour = hour_bucket(F.col("date_time"))
     on_hour = F.col("date_time") == hour
     slices = (scan.select("*", hour.alias("hour_start"), trigger.alias("trigger"))
@@ -140,7 +168,8 @@ def report_replay(readings: DataFrame, first: dt.datetime, until: dt.datetime, *
                    F.max(F.when(~on_hour, F.col("data_o3"))).alias("s_o3_off_hour"),
                    F.sum(F.col("temp").cast("double")).alias("s_temp"),
                    F.sum(F.col("humidity").cast("double")).alias("s_humidity"),
-                   F.count("temp").alias("n_temp"), F.count("humidity").alias("n_humidity"))
+                   F.count("temp").alias("n_temp"), F.count("humidity").alias("n_humidity"),
+                   F.max("stored").alias("stored"), F.max("active").alias("active"))
               .withColumn("hour_idx", hour_index(F.col("hour_start"))))
 
     so_far = (Window.partitionBy("sensor_id", "hour_start").orderBy("trigger")
@@ -154,28 +183,28 @@ def report_replay(readings: DataFrame, first: dt.datetime, until: dt.datetime, *
                           F.max(f"s_{name}_off_hour").over(oldest))
 
     running = slices.select(
-        "sensor_id", "hour_start", "trigger",
+        "sensor_id", "hour_start", "trigger", "active", F.max("stored").over(so_far).alias("stored"),
         F.max("s_no2").over(so_far).alias("max_no2"),
         F.max("s_so2").over(so_far).alias("max_so2"),
         F.max("s_co").over(so_far).alias("max_co"),
         F.max("s_o3").over(so_far).alias("max_o3"),
-        (F.sum("s_temp").over(so_far) / F.sum("n_temp").over(so_far)).alias("temp_avg"),
-        (F.sum("s_humidity").over(so_far) / F.sum("n_humidity").over(so_far)).alias("humidity_avg"),
+        F.try_divide(F.sum("s_temp").over(so_far), F.sum("n_temp").over(so_far)).alias("temp_avg"),
+        F.try_divide(F.sum("s_humidity").over(so_far), F.sum("n_humidity").over(so_far)).alias("humidity_avg"),
         peak("co").alias("max_co_8hrs"),
         peak("o3").alias("max_o3_8hrs"))
 
     # A slice is a trigger's report row when its readings fall in the trigger's own hour.
     reported = (running
-                .filter((F.col("trigger") >= 0) & (F.col("trigger") < F.lit(n_triggers)))
+                .filter(F.col("active") & (F.col("trigger") >= 0) & (F.col("trigger") < F.lit(n_triggers)))
                 .withColumn("as_of", as_of)
                 .filter(F.col("hour_start") == hour_bucket(F.col("as_of"))))
-    scored = _index_select(reported, scales, extra=["as_of"])
-    return _null_station_rows(scored, reported)
+    scored = _index_select(reported, scales, extra=["as_of", "stored"])
+    return _blank_without_history(scored)
 
 
-def _null_station_rows(scored: DataFrame, reported: DataFrame) -> DataFrame:
-    """A null station is reported but never matches history: null labels, indices and means."""
-    keep = F.col("sensor_id").isNotNull()
+def _blank_without_history(scored: DataFrame) -> DataFrame:
+    """A null station, or one without history in the hour, is reported with null labels, indices and means."""
+    keep = F.col("sensor_id").isNotNull() & F.col("stored")
     blank = [F.when(keep, F.col(c)).alias(c) for c in
              ["measure_window_end", "measure_window_start_1hr", "measure_window_start_8hr",
               "co_aqi", "so2_aqi", "no2_aqi", "o3_aqi", "temp_avg", "humidity_avg"]]

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from aqiflow.functions.scales import CORRECTED_SCALES
 from aqiflow.functions.units import ppm_to_ppb, to_mass_concentration
-from aqiflow.operators import activity, audit, hourly, ingest, messages, report, scoring
+from aqiflow.operators import activity, audit, history, hourly, ingest, messages, report, scoring
 from aqiflow.operators.activity_join import trailing_interval_join as pair_trailing_readings
 from aqiflow.plans.common import (
     AQI_SCALES,
@@ -22,7 +22,7 @@ from aqiflow.plans.common import (
     write_report_table,
 )
 from aqiflow.session import run_dir
-from aqiflow.sources.tables import append_batch, read_batches, read_table, write_partitioned
+from aqiflow.sources.tables import append_batch, path_exists, read_batches, read_table, write_partitioned
 
 # Scheduled-report replay: first trigger and end of the stored history (local time).
 REPLAY_FIRST_TRIGGER = dt.datetime(2024, 3, 1, 0, 50)
@@ -119,6 +119,48 @@ def readings_by_date_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.schema(with_field(r.schema, "date")).parquet(path)
 
 
+def clean_readings_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored readings without double appends and unparseable messages, one spelling per station.
+
+    Removed rows go to a table of their own, each with the times it was removed.
+    """
+    path = run_dir(spark, "clean_readings")
+    repaired = history.repair_readings(read_readings(spark, data_dir))
+    repaired.write.partitionBy("kept").parquet(path + "/checked")
+    checked = spark.read.schema(repaired.schema).parquet(path + "/checked")
+    unparseable = F.col("sensor_id").isNull()
+    for name in ingest.MEASURE_KEYS:
+        unparseable &= F.col(name) == 0
+    removed = checked.withColumn("removed", F.col("stored") - F.col("kept").cast("long")).filter("removed > 0")
+    (removed.select("stored_id", *ingest.READING_COLUMNS, "removed", unparseable.alias("unparseable"))
+     .write.parquet(path + "/removed"))
+    return checked.filter("kept").select(*ingest.READING_COLUMNS)
+
+
+def station_outages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every period in which a station was silent for longer than a report interval."""
+    r = read_readings(spark, data_dir)
+    return history.station_outages(r, latest_time(r))
+
+
+def refill_lost_readings(spark: SparkSession, data_dir: str, *, refills: str | None = None,
+                         run: str = "first") -> DataFrame:
+    """The readings table with the station-hours that it lost refilled from the message log.
+
+    ``refills`` holds what earlier runs added and belongs to the table.  A
+    retry of a failed run names the same ``run`` and replaces what that run
+    had written; any other run adds only what is still missing.
+    """
+    stored = read_readings(spark, data_dir)
+    path = refills or run_dir(spark, "refill") + "/refills"
+    held = stored
+    if path_exists(spark, path):
+        held = stored.unionByName(spark.read.parquet(path).filter(F.col("run") != f"run-{run}").drop("run"))
+    append_batch(history.lost_readings(read_messages(spark, data_dir), held), path, f"run-{run}", column="run")
+    return (stored.withColumn("refilled", F.lit(False))
+            .unionByName(read_batches(spark, path, column="run").withColumn("refilled", F.lit(True))))
+
+
 # --- broker messages -----------------------------------------------------------
 
 def ingest_readings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -148,14 +190,14 @@ def dedup_redelivered_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def validate_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Status of every broker message; unusable ones are quarantined with their raw body."""
-    classified = messages.classify_messages(messages.dedup_messages(read_messages(spark, data_dir)))
-    path = run_dir(spark, "validate_messages")
-    write_partitioned(classified, path + "/classified", ["status"])
-    stored = spark.read.schema(classified.schema).parquet(path + "/classified")
-    quarantine = stored.filter(F.col("status") != "ok")
-    quarantine.write.mode("overwrite").partitionBy("status").parquet(path + "/quarantine")
-    return stored.select("partition_id", "sequence_number", "device_id", "status", "device_mismatch")
+    """Status of every broker message, stored by status; only unusable ones keep their raw body."""
+    unusable = F.col("status") != "ok"
+    classified = messages.classify_messages(read_messages(spark, data_dir))
+    classified = messages.dedup_messages(classified.withColumn("body", F.when(unusable, F.col("body"))))
+    path = run_dir(spark, "validate_messages") + "/classified"
+    write_partitioned(classified, path, ["status"])
+    return spark.read.schema(classified.schema).parquet(path).select(
+        "partition_id", "sequence_number", "device_id", "status", "device_mismatch")
 
 
 def message_quality_daily(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -163,6 +205,11 @@ def message_quality_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     return messages.message_quality(read_messages(spark, data_dir))
 
 
+def delivery_delays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How late each device's messages reach the broker, for choosing watermarks and finding bad clocks."""
+    return history.delivery_delays(read_messages(spark, data_dir))
+
+
 def decode_turbine_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turbine payloads flattened and written to date-partitioned files, read back."""
     decoded = ingest.decode_turbine_messages(read_messages(spark, data_dir, TURBINE_MESSAGES))
@@ -179,6 +226,12 @@ def station_hour_index(spark: SparkSession, data_dir: str, as_of: dt.datetime |
     return hourly.station_hour_index(r, as_of or latest_time(r))
 
 
+def station_hours_newest_first(spark: SparkSession, data_dir: str, as_of: dt.datetime | None = None) -> DataFrame:
+    """The station-hour index, newest hour first, then by station."""
+    return station_hour_index(spark, data_dir, as_of).orderBy(
+        F.col("measure_window_end").desc(), F.col("sensor_id").asc_nulls_first())
+
+
 def station_hour_index_trailing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per station-hour over the whole history with true trailing 8-hour peaks."""
     return hourly.station_hour_table(read_readings(spark, data_dir), peak="trailing")
@@ -206,6 +259,12 @@ def report_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     return write_report_table(spark, rows, "report_backfill")
 
 
+def daily_air_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily bulletin per station: worst and mean index, what caused the worst hour, unhealthy hours."""
+    r = read_readings(spark, data_dir)
+    return report.daily_bulletin(r.withColumn("sensor_id", history.station_name(F.col("sensor_id"))))
+
+
 def report_backfill_corrected_co(spark: SparkSession, data_dir: str) -> DataFrame:
     """Backfill with the corrected CO scale."""
     return report.report_backfill(read_readings(spark, data_dir), scales=CORRECTED_SCALES)

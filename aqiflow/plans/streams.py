@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aqiflow.functions.timecols import floor_hour, ts_literal
-from aqiflow.operators.hourly import station_hour_index
+from aqiflow.operators.hourly import lookback_peaks, station_hour_index
 from aqiflow.operators.ingest import POSITION_COLUMNS, READING_COLUMNS, decode_turbine_messages, ingest_readings
 from aqiflow.operators.report import REPORT_COLUMNS
 from aqiflow.plans.common import (
@@ -28,7 +28,7 @@ from aqiflow.plans.common import (
 )
 from aqiflow.session import run_dir
 from aqiflow.sources.broker import stream_messages
-from aqiflow.sources.tables import read_batches, read_table, stage, table_path
+from aqiflow.sources.tables import read_table, stage, table_path
 from aqiflow.streaming.activity import stream_station_activity as activity_stream
 from aqiflow.streaming.readings import missing_rows_writer, start_file_sink
 from aqiflow.streaming.reports import (
@@ -37,7 +37,7 @@ from aqiflow.streaming.reports import (
     report_updates,
     scheduled_report_writer,
 )
-from aqiflow.streaming.sinks import BATCH_COLUMN, changelog_writer, latest_by_key, run_to_end
+from aqiflow.streaming.sinks import changelog_writer, latest_by_key, run_to_end
 
 
 def _source(spark, data_dir, name, source, max_files):
@@ -51,9 +51,11 @@ def _work(spark, name, work):
     return work or run_dir(spark, name)
 
 
-def _foreach(df: DataFrame, fn, checkpoint: str, mode: str = "append"):
+def _foreach(df: DataFrame, fn, checkpoint: str, mode: str = "append", every: str | None = None):
+    """Start ``fn`` on micro-batches of what there is, or of what each interval ``every`` brings."""
+    when = {"availableNow": True} if every is None else {"processingTime": every}
     return (df.writeStream.outputMode(mode).foreachBatch(fn)
-            .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
+            .option("checkpointLocation", checkpoint).trigger(**when).start())
 
 
 def stream_ingest_readings(spark: SparkSession, data_dir: str, *, source=None, work=None,
@@ -76,7 +78,7 @@ def stream_dedup_messages(spark: SparkSession, data_dir: str, *, source=None, wo
     w = _work(spark, "stream_dedup", work)
     messages = _source(spark, data_dir, SENSOR_MESSAGES, source, max_files_per_trigger)
     checkpoint = f"{w}/checkpoint"
-    run_to_end(_foreach(messages, missing_rows_writer(spark, f"{w}/messages", checkpoint), checkpoint))
+    run_to_end(_foreach(messages, missing_rows_writer(spark, f"{w}/messages", "enqueued_time"), checkpoint))
     return spark.read.schema(messages.schema).parquet(f"{w}/messages").select(*messages.columns)
 
 
@@ -117,16 +119,17 @@ def idempotent_readings_append(spark: SparkSession, data_dir: str, *, source=Non
                                table=None, max_files_per_trigger=None) -> DataFrame:
     """Readings appended so that no broker message is ever stored twice, across replays, retries and reruns.
 
-    ``table`` is the target readings table (default: inside ``work``); a
-    rerun with a new ``work`` into the same table adds nothing.
+    ``table`` is the target readings table (default: inside ``work``), which
+    may already hold plain readings; a rerun with a new ``work`` into the same
+    table adds nothing.
     """
     w = _work(spark, "idempotent_append", work)
     target = table or f"{w}/readings"
     readings = ingest_readings(_source(spark, data_dir, SENSOR_MESSAGES, source, max_files_per_trigger),
                                keep_position=True)
     checkpoint = f"{w}/checkpoint"
-    run_to_end(_foreach(readings, missing_rows_writer(spark, target, checkpoint), checkpoint))
-    return spark.read.parquet(target).select(*POSITION_COLUMNS, *READING_COLUMNS)
+    run_to_end(_foreach(readings, missing_rows_writer(spark, target, "date_time"), checkpoint))
+    return spark.read.schema(readings.schema).parquet(target)
 
 
 def stream_live_report(spark: SparkSession, data_dir: str, *, as_of: dt.datetime | None = None,
@@ -149,53 +152,47 @@ def stream_report_updates(spark: SparkSession, data_dir: str, *, source=None, wo
     """Changed report rows per station and hour in update mode, as a keyed table."""
     w = _work(spark, "stream_report_updates", work)
     readings = ingest_readings(_source(spark, data_dir, SENSOR_MESSAGES, source, max_files_per_trigger))
+    peaks = stage(lookback_peaks(read_table(spark, data_dir, READINGS_HISTORY)), w)
     checkpoint = f"{w}/checkpoint"
-    run_to_end(_foreach(report_updates(readings), changelog_writer(f"{w}/report", checkpoint),
+    run_to_end(_foreach(report_updates(readings, peaks), changelog_writer(f"{w}/report", checkpoint),
                         checkpoint, mode="update"))
     return latest_by_key(spark, f"{w}/report", ["sensor_id", "measure_window_end"]).select(*REPORT_COLUMNS)
 
 
-def stream_scheduled_report(spark: SparkSession, data_dir: str, *, source=None, work=None,
-                            max_files_per_trigger=None) -> DataFrame:
-    """One report per micro-batch (every 50 minutes in production) against freshly read history."""
-    w = _work(spark, "stream_scheduled_report", work)
-    readings = ingest_readings(_source(spark, data_dir, SENSOR_MESSAGES, source, max_files_per_trigger))
+def _run_schedule(spark, data_dir, name, source, work, max_files, every, *, store: bool) -> DataFrame:
+    w = _work(spark, name, work)
+    readings = ingest_readings(_source(spark, data_dir, SENSOR_MESSAGES, source, max_files))
     checkpoint = f"{w}/checkpoint"
-    writer = scheduled_report_writer(spark, lambda: read_table(spark, data_dir, READINGS_HISTORY),
-                                     f"{w}/report", checkpoint)
-    run_to_end(_foreach(readings, writer, checkpoint))
-    return read_batches(spark, f"{w}/report", column=BATCH_COLUMN).select(*REPORT_COLUMNS, "as_of")
+    writer = scheduled_report_writer(spark, lambda: read_table(spark, data_dir, READINGS_HISTORY), f"{w}/report",
+                                     checkpoint, readings_path=f"{w}/readings" if store else None)
+    run_to_end(_foreach(readings, writer, checkpoint, every=every))
+    return latest_by_key(spark, f"{w}/report", ["sensor_id", "as_of"]).select(*REPORT_COLUMNS, "as_of")
+
+
+def stream_scheduled_report(spark: SparkSession, data_dir: str, *, source=None, work=None,
+                            max_files_per_trigger=None, every: str | None = None) -> DataFrame:
+    """The 50-minute report of the stations that send, scored against freshly read history.
+
+    ``every="50 minutes"`` keeps the job running on that schedule; by default
+    it works off what has arrived, with a report for every interval covered.
+    """
+    return _run_schedule(spark, data_dir, "stream_scheduled_report", source, work, max_files_per_trigger, every,
+                         store=False)
 
 
 def stream_ingest_and_report(spark: SparkSession, data_dir: str, *, source=None, work=None,
-                             max_files_per_trigger=None) -> DataFrame:
-    """One message stream into two sinks: the readings table and the scheduled report, which reads it back."""
-    w = _work(spark, "stream_ingest_and_report", work)
-    readings = ingest_readings(_source(spark, data_dir, SENSOR_MESSAGES, source, max_files_per_trigger))
-    ingest_query = start_file_sink(readings, f"{w}/readings", f"{w}/checkpoint-readings")
-    schema = readings.schema
-
-    def history():
-        stored = read_table(spark, data_dir, READINGS_HISTORY)
-        try:
-            new = spark.read.schema(schema).parquet(f"{w}/readings")
-        except Exception:
-            return stored
-        return stored.unionByName(new)
-
-    writer = scheduled_report_writer(spark, history, f"{w}/report", f"{w}/checkpoint-report")
-    report_query = _foreach(readings, writer, f"{w}/checkpoint-report")
-    run_to_end(ingest_query)
-    run_to_end(report_query)
-    return read_batches(spark, f"{w}/report", column=BATCH_COLUMN).select(*REPORT_COLUMNS, "as_of")
-
-
-def stream_hourly_report_complete_hours(spark: SparkSession, data_dir: str, *, source=None, work=None,
-                                        max_files_per_trigger=None, end_of_input: bool = True) -> DataFrame:
+                             max_files_per_trigger=None, every: str | None = None) -> DataFrame:
+    """One message stream into two sinks: readings are stored first, then the scheduled report reads them back."""
+    return _run_schedule(spark, data_dir, "stream_ingest_and_report", source, work, max_files_per_trigger, every,
+                         store=True)
+
+
+def closed_hour_reports(spark: SparkSession, data_dir: str, *, source=None, work=None,
+                        max_files_per_trigger=None, end_of_input: bool = False) -> DataFrame:
     """One final report row per station and closed hour, from the replay-free message stream.
 
-    With ``end_of_input`` the hours still open when the input is drained
-    are reported too, once.
+    A stop leaves open hours open.  ``end_of_input`` says that no more
+    messages will ever come, and reports them too.
     """
     w = _work(spark, "stream_complete_hours", work)
     readings = ingest_readings(_source(spark, data_dir, SENSOR_MESSAGES, source, max_files_per_trigger),
@@ -206,3 +203,8 @@ def stream_hourly_report_complete_hours(spark: SparkSession, data_dir: str, *, s
     if end_of_input:
         reporter.close()
     return reporter.report().select(*REPORT_COLUMNS)
+
+
+def stream_hourly_report_complete_hours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The closed-hour reports of a message table that is complete."""
+    return closed_hour_reports(spark, data_dir, end_of_input=True)

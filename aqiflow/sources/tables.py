@@ -10,7 +10,6 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -22,10 +21,6 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
-def table_schema(spark: SparkSession, data_dir: str, name: str) -> StructType:
-    return read_table(spark, data_dir, name).schema
-
-
 def path_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
@@ -45,13 +40,6 @@ def write_partitioned(df: DataFrame, path: str, partition_cols: list[str]) -> No
      .parquet(path))
 
 
-def read_partitioned(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
-    reader = spark.read
-    if schema is not None:
-        reader = reader.schema(schema)
-    return reader.parquet(path)
-
-
 def append_batch(df: DataFrame, path: str, batch_label: str, *, column: str = "_batch") -> None:
     """Append ``df`` as the partition folder of one batch; writing the same batch again replaces it.
 

@@ -2,29 +2,17 @@
 
 from __future__ import annotations
 
+import datetime as dt
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from aqiflow.functions.timecols import parse_ts_text, ts_literal, ts_text
 from aqiflow.operators.ingest import POSITION_COLUMNS
-from aqiflow.sources.tables import append_batch, path_exists
-from aqiflow.streaming.sinks import batch_label
-
-# Broker replays repeat a message with its original arrival time.  When a
-# source is known to deliver in arrival order, copies arriving within this
-# delay are matched in bounded state and later ones are dropped as late.
-REPLAY_DELAY = "10 minutes"
-
-
-def drop_replays_in_order(messages: DataFrame, delay: str = REPLAY_DELAY) -> DataFrame:
-    """Emit each broker position once, for sources delivering in arrival order.
-
-    State is bounded by a watermark on arrival time, so an original that
-    arrives more than ``delay`` behind the newest message is dropped too;
-    use :func:`missing_rows_writer` when arrival order is not guaranteed.
-    """
-    return (messages.withWatermark("enqueued_time", delay)
-            .dropDuplicatesWithinWatermark(POSITION_COLUMNS))
+from aqiflow.sources.tables import path_exists
 
 
 def start_file_sink(df: DataFrame, path: str, checkpoint: str, *, partition_by=(),
@@ -40,53 +28,36 @@ def start_file_sink(df: DataFrame, path: str, checkpoint: str, *, partition_by=(
     return writer.start()
 
 
-def _position_ranges(rows: DataFrame):
-    """Per broker partition, the sequence range of a batch (one row per broker partition)."""
-    return rows.groupBy("partition_id").agg(F.min("sequence_number").alias("lo"),
-                                            F.max("sequence_number").alias("hi")).collect()
-
+def unseen_positions(rows: DataFrame, stored: DataFrame, time: str) -> DataFrame:
+    """``rows`` (one per broker position) whose position ``stored`` lacks.
 
-def unseen_positions(spark: SparkSession, rows: DataFrame, target: str, label: str) -> DataFrame:
-    """``rows`` (one per broker position) whose position no earlier batch of ``target`` holds.
-
-    The scan of stored positions is narrowed to the batch's sequence range
-    in each broker partition, which Parquet statistics prune, and leaves
-    out the batch's own partition so a retried batch sees the same state.
+    A replay repeats a message with its original time, so only the days that
+    the rows fall on are looked up; Parquet statistics prune the others.
     """
-    if not path_exists(spark, target):
-        return rows
-    ranges = _position_ranges(rows)
-    if not ranges:
+    days = [parse_ts_text(r["day"]) for r in
+            rows.select(ts_text(F.date_trunc("day", time)).alias("day")).distinct().collect()]
+    if not days:
         return rows
-    in_range = None
-    for r in ranges:
-        cond = ((F.col("partition_id") == F.lit(r["partition_id"]))
-                & F.col("sequence_number").between(r["lo"], r["hi"]))
-        in_range = cond if in_range is None else (in_range | cond)
-    stored = (spark.read.parquet(target)
-              .filter(F.col("_batch") != F.lit(label))
-              .filter(in_range)
-              .select(*POSITION_COLUMNS))
-    return rows.join(stored, on=POSITION_COLUMNS, how="left_anti")
+    on_days = reduce(or_, [(F.col(time) >= ts_literal(d)) & (F.col(time) < ts_literal(d + dt.timedelta(days=1)))
+                           for d in days])
+    return rows.join(stored.filter(on_days).select(*POSITION_COLUMNS), on=POSITION_COLUMNS, how="left_anti")
 
 
-def missing_rows_writer(spark: SparkSession, target: str, checkpoint: str, transform=None):
+def missing_rows_writer(spark: SparkSession, target: str, time: str):
     """``foreachBatch`` function appending only rows whose broker position the table lacks.
 
-    Works for raw messages and for readings that carry their position.
-    Within a batch, copies collapse to one row; against the table, stored
-    positions are anti-joined (see :func:`unseen_positions`), so the
-    result is exact whatever order copies arrive in.  Each batch lands in
-    its own partition folder: a retried batch replaces its own rows and a
-    rerun over the same input adds nothing.  ``transform`` is applied to
-    the new rows before they are written.
+    Works for raw messages and for readings that carry their position, in any
+    arrival order.  ``target`` may already hold rows, also some without a
+    position; they stay as they are.  What a failed batch managed to append
+    counts as stored when it is retried, so nothing is lost or repeated.
     """
     def write(df: DataFrame, batch_id: int) -> None:
-        label = batch_label(checkpoint, batch_id)
         rows = df.dropDuplicates(POSITION_COLUMNS).persist()
         try:
-            new = unseen_positions(spark, rows, target, label)
-            append_batch(transform(new) if transform is not None else new, target, label)
+            new = rows
+            if path_exists(spark, target):
+                new = unseen_positions(rows, spark.read.schema(df.schema).parquet(target), time)
+            new.write.mode("append").parquet(target)
         finally:
             rows.unpersist()
     return write

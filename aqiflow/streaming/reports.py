@@ -7,9 +7,9 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aqiflow.functions.timecols import floor_hour, hour_bucket, parse_ts_text, ts_literal, ts_text
+from aqiflow.functions.timecols import TS_TEXT_FORMAT, floor_hour, hour_bucket, parse_ts_text, ts_literal, ts_text
 from aqiflow.operators.hourly import score_columns, window_labels
-from aqiflow.operators.report import finish_report, hourly_report, report_backfill
+from aqiflow.operators.report import TRIGGER_MINUTES, finish_report, report_backfill, report_replay
 from aqiflow.sources.tables import append_batch, path_exists, read_batches
 from aqiflow.operators.ingest import POSITION_COLUMNS
 from aqiflow.streaming.activity import stream_station_activity
@@ -22,9 +22,6 @@ REPORT_WATERMARK = "59 minutes"
 # Lateness after which an hour counts as closed.
 CLOSE_DELAY = dt.timedelta(minutes=1)
 
-# Earliest time a report range starts from.
-EARLIEST = dt.datetime(1900, 1, 1)
-
 
 def live_report(readings: DataFrame, index_rows: DataFrame, h0: dt.datetime) -> DataFrame:
     """Report rows for the stations streaming in hour ``h0``, joined to a static station-hour index.
@@ -40,52 +37,75 @@ def live_report(readings: DataFrame, index_rows: DataFrame, h0: dt.datetime) ->
     return finish_report(active.join(index_rows, on="sensor_id", how="left"))
 
 
-def report_updates(readings: DataFrame, delay: str = REPORT_WATERMARK) -> DataFrame:
+def report_updates(readings: DataFrame, peaks: DataFrame, delay: str = REPORT_WATERMARK) -> DataFrame:
     """Per station and hour, the report row as of the readings seen so far (update mode).
 
-    CO and O3 are scored on the hour's own maxima, since a stream holds no
-    earlier hours.
+    ``peaks``: CO and O3 peaks of stored history per station-hour
+    (:func:`aqiflow.operators.hourly.lookback_peaks`); the stream's own
+    readings can only raise them.
     """
     hours = (readings.filter(F.col("sensor_id").isNotNull())
              .withWatermark("date_time", delay)
              .groupBy(F.window("date_time", "1 hour").alias("w"), "sensor_id")
              .agg(F.max("data_no2").alias("max_no2"), F.max("data_so2").alias("max_so2"),
-                  F.max("data_co").alias("max_co_8hrs"), F.max("data_o3").alias("max_o3_8hrs"),
-                  F.avg("temp").alias("temp_avg"), F.avg("humidity").alias("humidity_avg")))
-    scored = hours.select("sensor_id", *window_labels(F.col("w.start")), "temp_avg", "humidity_avg",
-                          *score_columns())
+                  F.max("data_co").alias("max_co"), F.max("data_o3").alias("max_o3"),
+                  F.avg("temp").alias("temp_avg"), F.avg("humidity").alias("humidity_avg"))
+             .withColumn("hour_start", F.col("w.start")).drop("w"))
+    scored = (hours.join(peaks, on=["sensor_id", "hour_start"], how="left")
+              .withColumns({"max_co_8hrs": F.greatest("max_co", "stored_co"),
+                            "max_o3_8hrs": F.greatest("max_o3", "stored_o3")})
+              .select("sensor_id", *window_labels(F.col("hour_start")), "temp_avg", "humidity_avg", *score_columns()))
     return finish_report(scored)
 
 
-def scheduled_report_writer(spark: SparkSession, history, report_path: str, checkpoint: str):
-    """``foreachBatch`` function: one hourly report per micro-batch, against freshly read history.
+def next_trigger(time: dt.datetime, every: dt.timedelta) -> dt.datetime:
+    """The first scheduled report at or after ``time``; reports are spaced evenly from 1970 on."""
+    start = dt.datetime(1970, 1, 1)
+    return start - (start - time) // every * every
+
+
+def scheduled_report_writer(spark: SparkSession, history, report_path: str, checkpoint: str, *,
+                            readings_path: str | None = None, every_minutes: int = TRIGGER_MINUTES):
+    """``foreachBatch`` function: the scheduled reports of the time a micro-batch covers.
 
-    ``history`` is a function returning the stored readings DataFrame; it is
-    called for every batch.  The report time is the batch's latest reading,
-    so a replayed batch repeats its report exactly.
+    A micro-batch of one interval gives one report, a backlog one for each
+    interval.  Stations of the batch are scored against stored history:
+    ``history()`` is read anew for every batch.  With ``readings_path``, the
+    batch is first appended to that table, and the history includes it.
     """
     def write(batch: DataFrame, batch_id: int) -> None:
-        text = batch.agg(ts_text(F.max("date_time")).alias("t")).first()["t"]
-        if text is None:
+        label = batch_label(checkpoint, batch_id)
+        stored = history()
+        if readings_path is not None:
+            append_batch(batch, readings_path, label, column=BATCH_COLUMN)
+            added = spark.read.parquet(readings_path)
+            batch = added.filter(F.col(BATCH_COLUMN) == label).drop(BATCH_COLUMN)
+            # A retried batch must not see what later ones added.
+            stored = stored.unionByName(added.filter(F.col(BATCH_COLUMN) <= label).drop(BATCH_COLUMN))
+        span = batch.agg(ts_text(F.min("date_time")).alias("first"), ts_text(F.max("date_time")).alias("last")).first()
+        if span["first"] is None:
             return
-        as_of = parse_ts_text(text)
-        rows = hourly_report(history(), as_of, batch=batch).withColumn("as_of", ts_literal(as_of))
-        append_batch(rows, report_path, batch_label(checkpoint, batch_id), column=BATCH_COLUMN)
+        every = dt.timedelta(minutes=every_minutes)
+        first, last = (next_trigger(parse_ts_text(t), every) for t in span)
+        rows = report_replay(stored, first, last + dt.timedelta(microseconds=1), every_minutes=every_minutes, batch=batch)
+        append_batch(rows, report_path, label, column=BATCH_COLUMN)
     return write
 
 
 class ClosedHourReporter:
     """``foreachBatch`` function that reports each station-hour once, after it closes.
 
-    Every micro-batch of readings (carrying their broker position) is
-    stored as its own partition of a readings table, without positions the
-    table already holds, so broker replays count once.  A small progress table records the
-    latest reading time seen and the hour boundary already reported.  When
-    the boundary moves, the hours it passed are reported from the stored
-    readings (only their lookback is scanned) and appended to the report
-    table.  All three writes are keyed by the batch, so a retried batch
-    rewrites the same rows.  :meth:`close` reports the remaining hours when
-    the input has ended for good.
+    Every micro-batch of readings (carrying their broker position) is stored
+    as its own partition of a readings table, without positions the table
+    already holds, so broker replays count once.  An hour closes when every
+    broker partition seen so far has delivered a reading ``close_delay`` past
+    its end.  Closed hours are reported from the stored readings (only their
+    lookback is scanned) and appended to the report table.  A reading that
+    comes after its hour was reported goes to the ``late`` table as well; it
+    still counts in the lookback of later hours.  All writes are keyed by the
+    batch, so a retried batch rewrites the same rows.  :meth:`close` reports
+    the remaining hours when the input has ended for good; new readings are
+    refused from then on.
     """
 
     def __init__(self, spark: SparkSession, root: str, checkpoint: str,
@@ -93,63 +113,70 @@ class ClosedHourReporter:
         self.spark = spark
         self.readings_path = f"{root}/readings"
         self.report_path = f"{root}/report"
+        self.late_path = f"{root}/late"
         self.progress_path = f"{root}/progress"
         self.checkpoint = checkpoint
         self.close_delay = close_delay
+        self.final_label = batch_label(checkpoint, 0).split("-")[0] + "-final"
 
-    def _progress_before(self, label: str):
+    def _progress_before(self, label: str) -> tuple[dict[int, dt.datetime], dt.datetime | None]:
+        """The latest reading time of each broker partition, and the end of the reported hours."""
         if not path_exists(self.spark, self.progress_path):
-            return None, None
-        row = (self.spark.read.parquet(self.progress_path)
-               .filter(F.col(BATCH_COLUMN) < F.lit(label))
-               .agg(ts_text(F.max("max_time")).alias("m"), ts_text(F.max("closed_until")).alias("c"))
-               .first())
-        return parse_ts_text(row["m"]), parse_ts_text(row["c"])
+            return {}, None
+        rows = (self.spark.read.parquet(self.progress_path).filter(F.col(BATCH_COLUMN) < F.lit(label))
+                .groupBy("partition_id").agg(ts_text(F.max("max_time")).alias("m"), ts_text(F.max("closed_until")).alias("c"))
+                .collect())
+        closed = [parse_ts_text(r["c"]) for r in rows if r["c"] is not None]
+        return {r["partition_id"]: parse_ts_text(r["m"]) for r in rows}, max(closed, default=None)
 
     def _report(self, start: dt.datetime | None, end: dt.datetime, label: str) -> None:
         stored = read_batches(self.spark, self.readings_path, column=BATCH_COLUMN).drop(*POSITION_COLUMNS)
-        rows = report_backfill(stored, hour_range=(start or EARLIEST, end))
-        append_batch(rows, self.report_path, label, column=BATCH_COLUMN)
+        append_batch(report_backfill(stored, hour_range=(start, end)), self.report_path, label, column=BATCH_COLUMN)
 
-    def _record(self, label: str, max_time: dt.datetime | None, closed: dt.datetime | None) -> None:
-        row = self.spark.createDataFrame(
-            [(None if max_time is None else max_time.strftime("%Y-%m-%d %H:%M:%S.%f"),
-              None if closed is None else closed.strftime("%Y-%m-%d %H:%M:%S.%f"))],
-            "max_time string, closed_until string").select(
-            F.col("max_time").cast("timestamp"), F.col("closed_until").cast("timestamp"))
-        append_batch(row, self.progress_path, label, column=BATCH_COLUMN)
+    def _record(self, label: str, reached: dict[int, dt.datetime], closed: dt.datetime | None) -> None:
+        rows = self.spark.createDataFrame(
+            [(p, t.strftime(TS_TEXT_FORMAT), closed and closed.strftime(TS_TEXT_FORMAT)) for p, t in reached.items()],
+            "partition_id int, max_time string, closed_until string")
+        rows = rows.withColumns({c: F.col(c).cast("timestamp") for c in ("max_time", "closed_until")})
+        append_batch(rows.coalesce(1), self.progress_path, label, column=BATCH_COLUMN)
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         label = batch_label(self.checkpoint, batch_id)
         rows = batch.dropDuplicates(POSITION_COLUMNS).persist()
         try:
-            new = unseen_positions(self.spark, rows, self.readings_path, label)
+            new = rows
+            if path_exists(self.spark, self.readings_path):
+                stored = self.spark.read.parquet(self.readings_path).filter(F.col(BATCH_COLUMN) != label)
+                new = unseen_positions(rows, stored, "date_time")
+            if path_exists(self.spark, f"{self.progress_path}/{BATCH_COLUMN}={self.final_label}") and not new.isEmpty():
+                raise ValueError("new readings after the input was closed; all hours have been reported")
             append_batch(new, self.readings_path, label, column=BATCH_COLUMN)
         finally:
             rows.unpersist()
-        batch = self.spark.read.parquet(f"{self.readings_path}/{BATCH_COLUMN}={label}")
-        prev_max, prev_closed = self._progress_before(label)
-        text = batch.agg(ts_text(F.max("date_time")).alias("t")).first()["t"]
-        newest = parse_ts_text(text)
-        max_time = max([t for t in (prev_max, newest) if t is not None], default=None)
-        closed = prev_closed
-        if max_time is not None:
-            boundary = floor_hour(max_time - self.close_delay)
-            if prev_closed is None or boundary > prev_closed:
-                self._report(prev_closed, boundary, label)
+        new = self.spark.read.schema(batch.schema).parquet(f"{self.readings_path}/{BATCH_COLUMN}={label}")
+        reached, closed = self._progress_before(label)
+        if closed is not None:
+            late = new.filter(F.col("date_time") < ts_literal(closed))
+            if not late.isEmpty():
+                append_batch(late, self.late_path, label, column=BATCH_COLUMN)
+        for r in new.groupBy("partition_id").agg(ts_text(F.max("date_time")).alias("t")).collect():
+            reached[r["partition_id"]] = max(parse_ts_text(r["t"]), reached.get(r["partition_id"], dt.datetime.min))
+        if reached:
+            boundary = floor_hour(min(reached.values()) - self.close_delay)
+            if closed is None or boundary > closed:
+                self._report(closed, boundary, label)
                 closed = boundary
-        self._record(label, max_time, closed)
+        self._record(label, reached, closed)
 
     def close(self) -> None:
         """The input has ended: report every hour not reported yet, once."""
-        label = batch_label(self.checkpoint, 0).split("-")[0] + "-final"
-        prev_max, prev_closed = self._progress_before(label)
-        if prev_max is None:
+        reached, closed = self._progress_before(self.final_label)
+        if not reached:
             return
-        end = floor_hour(prev_max) + dt.timedelta(hours=1)
-        if prev_closed is None or end > prev_closed:
-            self._report(prev_closed, end, label)
-        self._record(label, prev_max, max(end, prev_closed or end))
+        end = floor_hour(max(reached.values())) + dt.timedelta(hours=1)
+        if closed is None or end > closed:
+            self._report(closed, end, self.final_label)
+        self._record(self.final_label, reached, max(end, closed or end))
 
     def report(self) -> DataFrame:
         return read_batches(self.spark, self.report_path, column=BATCH_COLUMN)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from aqiflow.sources.tables import append_batch, path_exists
+from aqiflow.sources.tables import append_batch
 
 BATCH_COLUMN = "_batch"
 
@@ -48,7 +48,3 @@ def run_to_end(query: StreamingQuery) -> None:
     error = query.exception()
     if error is not None:
         raise error
-
-
-def exists(spark: SparkSession, path: str) -> bool:
-    return path_exists(spark, path)

@@ -5,11 +5,13 @@ import tempfile
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from aqiflow.operators.activity import station_activity
 from aqiflow.operators.ingest import decode_turbine_messages, ingest_readings
 from aqiflow.operators.messages import dedup_messages
-from aqiflow.operators.report import report_backfill
+from aqiflow.operators.report import hourly_report, report_backfill, trigger_batch
 from aqiflow.plans import streams
 from tests.compare import assert_same_rows, spark_pandas
 
@@ -111,10 +113,65 @@ def test_idempotent_append_stores_each_message_once(spark, data_dir):
     assert_same_rows(again, expected)
 
 
+def test_append_leaves_stored_rows_alone(spark, data_root):
+    data_dir = f"{data_root}/sf0.001"
+    table = tempfile.mkdtemp(prefix="table-") + "/readings"
+    stored = spark.read.parquet(f"{data_dir}/readings_history.parquet")
+    stored.write.parquet(table)
+    got = streams.idempotent_readings_append(spark, data_dir, table=table)
+    assert_same_rows(spark_pandas(got.filter("partition_id is null").select(*stored.columns)), spark_pandas(stored))
+    assert got.filter("partition_id is not null").count() == dedup_messages(messages_of(spark, data_dir)).count()
+
+
 def test_closed_hour_report_equals_backfill(spark, ordered_dir):
-    got = run_with_restart(streams.stream_hourly_report_complete_hours, spark, ordered_dir, "sensor_messages")
+    """Stopped midway with open hours, then resumed to the end; afterwards new input is refused."""
+    _, paths = land_files(ordered_dir, "sensor_messages")
+    source, work = staged_source(paths, N_FILES // 2), tempfile.mkdtemp(prefix="work-")
+    job = {"source": source, "work": work, "max_files_per_trigger": 1}
+    before = streams.closed_hour_reports(spark, ordered_dir, **job).count()
+    add_files(source, paths, N_FILES - 1)
+    streams.closed_hour_reports(spark, ordered_dir, **job, end_of_input=False)
+    add_files(source, paths, N_FILES)
+    got = spark_pandas(streams.closed_hour_reports(spark, ordered_dir, **job, end_of_input=True))
     expected = report_backfill(ingest_readings(dedup_messages(messages_of(spark, ordered_dir))))
-    assert_same_rows(spark_pandas(got), spark_pandas(expected))
+    assert 0 < before < len(got)
+    assert_same_rows(got, spark_pandas(expected))
+    extra = messages_of(spark, ordered_dir).limit(1).withColumn("sequence_number", F.lit(-1).cast("long"))
+    extra.write.mode("append").parquet(source)
+    with pytest.raises(StreamingQueryException, match="after the input was closed"):
+        streams.closed_hour_reports(spark, ordered_dir, **job)
+
+
+@pytest.mark.parametrize("store", [False, True])
+def test_scheduled_reports_equal_single_reports(spark, data_root, store):
+    data_dir = f"{data_root}/sf0.001"
+    history = spark.read.parquet(f"{data_dir}/readings_history.parquet")
+    arrived = ingest_readings(messages_of(spark, data_dir))
+    job = streams.stream_ingest_and_report if store else streams.stream_scheduled_report
+    got = spark_pandas(job(spark, data_dir))
+    times = sorted(set(got["as_of"]))
+    assert len(times) > 100
+    for as_of in times[5::80]:
+        as_of = as_of.to_pydatetime()
+        expected = hourly_report(history.unionByName(arrived) if store else history, as_of,
+                                 batch=trigger_batch(arrived, as_of))
+        assert_same_rows(got[got["as_of"] == as_of].drop(columns="as_of"), spark_pandas(expected), rel=1e-9)
+
+
+def test_report_updates_use_stored_peaks(spark, data_root):
+    from tests import brute
+    from tests.test_brute_force import REPORT_COLUMNS, frame, load
+
+    data_dir = f"{data_root}/sf0.001"
+    stored = brute._by_station(load(data_dir, "readings_history"))
+    hours = {}
+    for r in brute.ingest(load(data_dir, "sensor_messages")):
+        if r["sensor_id"] is not None:
+            hours.setdefault((r["sensor_id"], brute._trunc(r["date_time"])), []).append(r)
+    expected = [brute.report_row(sid, h, rows, rows + [r for r in stored.get(sid, [])
+                                                       if h - 10 * brute.HOUR < r["date_time"] < h + brute.HOUR])
+                for (sid, h), rows in hours.items()]
+    assert_same_rows(spark_pandas(streams.stream_report_updates(spark, data_dir)), frame(expected, REPORT_COLUMNS))
 
 
 def test_live_report_matches_hourly_report_rules(spark, ordered_dir):
