@@ -206,3 +206,18 @@ def test_message_quality_daily(spark, data_root, scale):
     cols = ["device_id", "date", "messages", "replayed", "ok", "malformed", "no_station",
             "no_pollutants", "device_mismatch"]
     assert_same_rows(spark_pandas(batch.message_quality_daily(spark, data_dir)), frame(expected, cols))
+
+
+@pytest.mark.parametrize("scale", SCALES_UNDER_TEST)
+def test_readings_by_date_files(spark, data_root, scale):
+    data_dir = f"{data_root}/{scale}"
+    expected = [{**r, "date": r["date_time"].date()} for r in load(data_dir, "readings_history")]
+    assert_same_rows(spark_pandas(batch.readings_by_date_files(spark, data_dir)), frame(expected, [*READING_COLUMNS, "date"]))
+
+
+@pytest.mark.parametrize("scale", SCALES_UNDER_TEST)
+def test_trailing_station_hour_index(spark, data_root, scale):
+    data_dir = f"{data_root}/{scale}"
+    columns = ["sensor_id", "measure_window_end", "no2_aqi", "so2_aqi", "co_aqi", "o3_aqi"]
+    got = batch.station_hour_index_trailing(spark, data_dir).filter("sensor_id is not null").select(*columns)
+    assert_same_rows(spark_pandas(got), frame(brute.backfill(load(data_dir, "readings_history"), peak="trailing"), columns))
