@@ -195,3 +195,18 @@ def test_live_report_matches_hourly_report_rules(spark, ordered_dir):
             expected.append(brute.report_row(sid, h0, hour_rows, rows))
     got = run_with_restart(streams.stream_live_report, spark, ordered_dir, "sensor_messages")
     assert_same_rows(spark_pandas(got), frame(expected, REPORT_COLUMNS))
+
+
+def test_late_device_times_are_dropped(spark, data_root):
+    """Made-up messages, one per batch; the fourth is behind the watermark, and the last hour stays open."""
+    data_dir, source = f"{data_root}/sf0.001", tempfile.mkdtemp(prefix="source-")
+    row = pq.read_table(f"{data_dir}/sensor_messages.parquet").slice(0, 1)
+    body = row.schema.get_field_index("body")
+    for i, time in enumerate(["10:10", "11:30", "11:31", "10:20", "12:05"]):
+        text = f'{{"deviceId":"a","TIMESTAMP":"2024-03-02T{time}:00Z"}}'
+        path = os.path.join(source, f"part-{i}.parquet")
+        pq.write_table(row.set_column(body, row.schema.field("body"), [[text.encode()]]), path)
+        os.utime(path, (1_700_000_000 + i * 10,) * 2)
+    got = streams.late_device_time_activity(spark, data_dir, source=source, max_files_per_trigger=1)
+    seen = sorted(r["t"] for r in got.select(F.date_format("max_date_time", "HH:mm").alias("t")).collect())
+    assert seen == ["04:10", "05:31"]  # local time, six hours behind
