@@ -212,13 +212,19 @@ def similar_components(docs: DataFrame, *, size: int = 4, percent: int = 85) ->
     matrix = (matrix.select("*", F.row_number().over(rarest).alias("at"), F.count(F.lit(1)).over(Window.partitionBy("doc")).alias("of"))
               .filter(F.col("at") <= F.col("of") - F.floor(smallest / 20)).drop("spread", "at", "of"))
     matrix = stored(matrix, "open-tokens")
+    hosts = matrix.groupBy("token", F.col("gid").alias("host")).agg(
+        F.min("n").alias("least"), F.max("n").alias("most"), F.min("component").alias("low"), F.max("component").alias("high"))
+    # Tokens held by the same groups lead to the same places, so each set of groups is looked up once, by its hash.
+    # Sets whose hashes are equal by chance would only add pairs to compare.
+    kinds = hosts.groupBy("token").agg(F.bit_xor(F.xxhash64("host")).alias("kind"))
     # Of two documents in different components at least one is outside a token's largest.
     largest = (matrix.groupBy("token", "component").count()
                .groupBy("token").agg(F.max_by("component", F.struct("count", "component")).alias("largest")))
-    guests = matrix.join(largest, "token").filter("component <> largest")
-    hosts = matrix.groupBy("token", F.col("gid").alias("host")).agg(
-        F.min("n").alias("least"), F.max("n").alias("most"), F.min("component").alias("low"), F.max("component").alias("high"))
-    more = (guests.join(hosts, "token")
+    guests = (matrix.join(largest, "token").filter("component <> largest").join(kinds, "token")
+              .select("kind", "doc", "n", "gid", "component").distinct())
+    hosts = (hosts.join(kinds, "token").groupBy("kind", "host")
+             .agg(F.min("least").alias("least"), F.max("most").alias("most"), F.min("low").alias("low"), F.max("high").alias("high")))
+    more = (guests.join(hosts, "kind")
             .filter(((F.col("low") != F.col("component")) | (F.col("high") != F.col("component"))) & (F.col("gid") != F.col("host"))
                     & (100 * F.col("most") >= percent * F.col("n")) & (percent * F.col("least") <= 100 * F.col("n")))
             .select("doc", F.col("host").alias("gid")).distinct().join(pairs, ["doc", "gid"], "left_anti"))
