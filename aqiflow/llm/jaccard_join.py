@@ -179,21 +179,21 @@ def similar_components(docs: DataFrame, *, size: int = 4, percent: int = 85) ->
     token = Window.partitionBy("token")
     postings = (full.join(members.filter("doc_id = doc").select("doc_id"), "doc_id", "left_semi")
                 .select(F.col("doc_id").alias("doc"), F.col("n_shingles").alias("n"), F.explode("tokens").alias("token"))
-                .withColumn("times", F.count(F.lit(1)).over(token)).filter("times > 1").drop("times"))
+                .withColumn("times", F.count(F.lit(1)).over(token)).filter("times > 1"))
     postings = stored(postings, "shared-tokens")
     # The smallest similar set has percent hundredths of the size; fewer shared tokens than with it rule out any link.
     smallest = F.ceil(F.col("n") * percent / 100)
     enough = postings.groupBy("doc", "n").count().filter(F.col("count") >= 1 + F.floor(smallest / 20)).select("doc")
     postings = postings.join(stored(enough, "candidates"), "doc", "left_semi")
 
-    # A document's group: others with the same lowest shared token, dealt into parts of about GROUP_SIZE.
+    # A document's group: others with the same most widespread token, dealt into parts of about GROUP_SIZE.
     postings = stored(postings, "candidate-tokens")
-    lowest = postings.groupBy("doc").agg(F.min("token").alias("low"))
-    parts = lowest.groupBy("low").agg(F.ceil(F.count(F.lit(1)) / GROUP_SIZE).alias("parts"))
-    groups = stored(lowest.join(parts, "low").select(
-        "doc", F.xxhash64("low", F.pmod(F.xxhash64("doc"), "parts")).alias("gid")), "groups")
+    widest = postings.groupBy("doc").agg(F.max_by("token", F.struct("times", "token")).alias("widest"))
+    parts = widest.groupBy("widest").agg(F.ceil(F.count(F.lit(1)) / GROUP_SIZE).alias("parts"))
+    groups = stored(widest.join(parts, "widest").select(
+        "doc", F.xxhash64("widest", F.pmod(F.xxhash64("doc"), "parts")).alias("gid")), "groups")
     sets = _sets_of(docs, groups.select("doc"), size)
-    matrix = stored(postings.join(groups, "doc"), "token-groups")
+    matrix = stored(postings.drop("times").join(groups, "doc"), "token-groups")
 
     first = matrix.select("doc", "gid", F.min("gid").over(token).alias("other")).filter("gid <> other")
     pairs = stored(first.select("doc", F.col("other").alias("gid")).distinct(), "first-pairs")
