@@ -30,6 +30,7 @@ from aqiflow.session import run_dir
 from aqiflow.sources.broker import stream_messages
 from aqiflow.sources.tables import read_table, stage, table_path
 from aqiflow.streaming.activity import stream_station_activity as activity_stream
+from aqiflow.streaming.alarms import ALARM_COLUMNS, alarm_writer
 from aqiflow.streaming.readings import missing_rows_writer, start_file_sink
 from aqiflow.streaming.reports import (
     ClosedHourReporter,
@@ -187,6 +188,15 @@ def stream_ingest_and_report(spark: SparkSession, data_dir: str, *, source=None,
                          store=True)
 
 
+def stream_pollution_alarms(spark: SparkSession, data_dir: str, *, source=None, work=None,
+                            max_files_per_trigger=None) -> DataFrame:
+    """One row per pollution alarm of a device, written when it opens and again when it closes."""
+    w = _work(spark, "stream_alarms", work)
+    messages = _source(spark, data_dir, SENSOR_MESSAGES, source, max_files_per_trigger)
+    run_to_end(_foreach(messages, alarm_writer(spark, w, f"{w}/checkpoint"), f"{w}/checkpoint"))
+    return latest_by_key(spark, f"{w}/alarms", POSITION_COLUMNS).select(*ALARM_COLUMNS)
+
+
 def closed_hour_reports(spark: SparkSession, data_dir: str, *, source=None, work=None,
                         max_files_per_trigger=None, end_of_input: bool = False) -> DataFrame:
     """One final report row per station and closed hour, from the replay-free message stream.
