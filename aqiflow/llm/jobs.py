@@ -12,7 +12,7 @@ from aqiflow.llm.decontamination import contamination_report
 from aqiflow.llm.html_text import extract_text
 from aqiflow.llm.jaccard_join import similar_components
 from aqiflow.llm.licenses import license_report
-from aqiflow.llm.line_dedup import remove_repeated_chunks
+from aqiflow.llm.line_dedup import remove_repeated_passages
 from aqiflow.llm.mixing import count_tokens, mix, text_domain
 from aqiflow.llm.quality import quality_verdicts
 from aqiflow.llm.secrets import secret_report
@@ -39,8 +39,8 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def documents_without_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document without passages of several lines that stand earlier in the corpus."""
-    return remove_repeated_chunks(table(spark, data_dir, "documents"))
+    """Every document without passages that stand earlier in the corpus."""
+    return remove_repeated_passages(table(spark, data_dir, "documents"))
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:

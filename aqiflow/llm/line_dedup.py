@@ -1,9 +1,10 @@
-"""Removes passages of several lines that occur more than once in a corpus.
+"""Removes passages that occur more than once in a corpus, wherever in a line they start or end.
 
-Texts are cut into chunks of lines where a rolling hash over the hashes of the
-last lines meets a condition, so inserted or missing lines move no boundary but
-the nearest.  Of chunks with equal hashes, every one but the first in the corpus
-is compared with it byte by byte and removed if equal.
+Texts are cut into chunks of a few words where neighbouring letters meet a
+condition, so inserted or missing words move no cut but the nearest.  Where the
+text from a cut on also stands earlier in the corpus, both texts are compared in
+both directions, chunk by chunk and then word by word, to the edges of what they
+share.
 """
 
 from __future__ import annotations
@@ -13,54 +14,141 @@ from pyspark.sql import functions as F
 
 from aqiflow.llm.common import stored
 
+# After every line and sentence without spaces, and between about one in four pairs of words.
+# Letters outside ASCII always meet the condition: more cuts cost time, not passages.
+_CUT = r"(?<=[\n。！？])|(?<=[adhklruADHKLRU02468!.;|\x80-\x{10FFFF}] )(?=[acegikmoqsuwyACEGIKMOQSUWY13579\x80-\x{10FFFF}])"
 
-def chunks(text: Column, mean_lines: int = 3) -> Column:
-    """A text's chunks in order, each with ``lines`` (their text) and ``n`` (their number)."""
-    lines = F.split(text, "\n")
-    hashes = F.transform(lines, lambda line: F.xxhash64(line))
-    before = F.concat(F.array(F.lit(0).cast("long")), hashes)
-    # A boundary follows a line where the hash over it and the line before says so.
-    ends = F.zip_with(F.slice(before, 1, F.size(lines)), hashes,
-                      lambda a, b: F.pmod(F.xxhash64(a, b), F.lit(mean_lines)) == 0)
-    # Every line is marked by a leading tab, so an empty line between two breaks can only be a boundary.
-    marked = F.zip_with(lines, ends, lambda line, end: F.concat(F.lit("\t"), line, F.when(end, "\n").otherwise("")))
-    parts = F.split(F.array_join(marked, "\n"), "\n\n")
-    return F.transform(parts, lambda part: F.struct(
-        F.regexp_replace(F.rtrim(part, F.lit("\n")), r"(?m)^\t", "").alias("lines"),
-        (F.size(F.split(part, "\n\t"))).alias("n")))
-
-
-def remove_repeated_chunks(docs: DataFrame, *, min_lines: int = 2, min_chars: int = 40) -> DataFrame:
-    """All columns of ``docs``, the text without repeated chunks, and ``removed_chunks``.
-
-    Chunks under ``min_lines`` lines or ``min_chars`` characters always stay.  The
-    first chunk by doc_id and position is the one kept.  Null texts stay null; a
-    text of nothing but repeats becomes empty.  doc_id must be unique.
+
+def chunks(text: Column) -> Column:
+    """A text's chunks in order; together they are the text."""
+    return F.split(text, _CUT)
+
+
+def _keys(cut: Column, chars: int) -> Column:
+    """Every chunk's index and a hash of up to ``chars`` characters from its start on."""
+    return F.transform(cut, lambda _, i: F.struct(i.alias("at"), F.xxhash64(
+        F.substring(F.array_join(F.slice(cut, i + 1, 6), ""), 1, chars)).alias("key")))
+
+
+def _shared(a: Column, i: Column, b: Column, j: Column, step: int) -> Column:
+    """How many elements are equal from ``a[i]`` and ``b[j]`` on, or before them if ``step`` is -1."""
+    def add(n: Column, more: Column) -> Column:
+        if step > 0:
+            inside = (i + n + more <= F.size(a)) & (j + n + more <= F.size(b))
+            x, y = i + n + 1, j + n + 1
+        else:
+            inside = (n + more <= i) & (n + more <= j)
+            x, y = i - n - more + 1, j - n - more + 1
+        return F.when(inside, F.when(F.slice(a, x, more) == F.slice(b, y, more), n + more).otherwise(n)).otherwise(n)
+
+    # Halving steps find the exact length, as every part of an equal stretch is equal.
+    return F.aggregate(F.array(*[F.lit(1 << k) for k in range(29, -1, -1)]), F.lit(0), add)
+
+
+def _let(value: Column, use) -> Column:
+    """``use(value)`` with the value computed once."""
+    return F.transform(F.array(value), use)[0]
+
+
+def _shared_start(x: Column, y: Column) -> Column:
+    """Length of the words that two chunks both start with."""
+    def words(chunk: Column) -> Column:
+        return F.split(F.coalesce(chunk, F.lit("")), r"(?<=[ \n])|(?=[ \n])")
+
+    return _let(F.struct(words(x).alias("x"), words(y).alias("y")), lambda w: F.length(F.array_join(
+        F.slice(w["x"], 1, _shared(w["x"], F.lit(0), w["y"], F.lit(0), 1)), "")))
+
+
+def _shared_end(x: Column, y: Column) -> Column:
+    """Length of the words, each with the space after it, that two chunks both end with."""
+    def words(chunk: Column) -> Column:
+        return F.reverse(F.split(F.coalesce(chunk, F.lit("")), r"(?<=[ \n])"))
+
+    return _let(F.struct(words(x).alias("x"), words(y).alias("y")), lambda w: F.length(F.array_join(
+        F.slice(w["x"], 1, _shared(w["x"], F.lit(0), w["y"], F.lit(0), 1)), "")))
+
+
+def _passages(a: Column, b: Column, places: Column) -> Column:
+    """Stretches of ``a``, in characters, that ``b`` shares around the given chunks."""
+    def add(found: Column, p: Column) -> Column:
+        last = F.get(found, F.size(found) - 1)
+        shift = p["at"] - p["first_at"]
+        # A passage that reaches beyond the last stretch also has chunks just before its end, so only those are compared anew.
+        known = F.coalesce(p["at"] + F.when(last["shift"] == shift, 0).otherwise(8) < last["upto"], F.lit(False))
+        run = F.struct((p["at"] - _shared(a, p["at"], b, p["first_at"], -1)).alias("from"),
+                       (p["at"] + _shared(a, p["at"], b, p["first_at"], 1)).alias("upto"))
+
+        def stretch(r: Column) -> Column:
+            def length(n: Column) -> Column:
+                return F.length(F.array_join(F.slice(a, 1, n), ""))
+
+            before = F.when((r["from"] > 0) & (r["from"] > shift),
+                            _shared_end(F.get(a, r["from"] - 1), F.get(b, r["from"] - 1 - shift))).otherwise(0)
+            return F.struct((length(r["from"]) - before).alias("start"),
+                            (length(r["upto"]) + _shared_start(F.get(a, r["upto"]), F.get(b, r["upto"] - shift))).alias("end"),
+                            r["upto"].alias("upto"), shift.alias("shift"))
+
+        return F.when(known, found).otherwise(F.concat(found, F.array(_let(run, stretch))))
+
+    return F.aggregate(places, F.array().cast("array<struct<start:int,end:int,upto:int,shift:int>>"), add)
+
+
+def _merged(stretches: Column) -> Column:
+    """Overlapping and touching stretches as one, in order."""
+    def add(done: Column, s: Column) -> Column:
+        last = F.get(done, F.size(done) - 1)
+        joined = F.struct(last["start"].alias("start"), F.greatest(last["end"], s["end"]).alias("end"))
+        return (F.when(F.coalesce(s["start"] <= last["end"], F.lit(False)),
+                       F.concat(F.slice(done, 1, F.size(done) - 1), F.array(joined)))
+                .otherwise(F.concat(done, F.array(s))))
+
+    return F.aggregate(F.array_sort(stretches), F.array().cast("array<struct<start:int,end:int>>"), add)
+
+
+def _without(text: Column, gone: Column) -> Column:
+    """The text without separate stretches, given in order."""
+    def between(stretch: Column, i: Column) -> Column:
+        before = F.coalesce(F.get(gone, i - 1)["end"], F.lit(0))
+        return F.substr(text, before + 1, stretch["start"] - before)
+
+    end = F.length(text)
+    return F.array_join(F.transform(F.concat(gone, F.array(F.struct(end.alias("start"), end.alias("end")))), between), "")
+
+
+def remove_repeated_passages(docs: DataFrame, *, min_words: int = 50, min_lines: int = 2, min_chars: int = 40) -> DataFrame:
+    """All columns of ``docs``, the text without repeated passages, and ``removed_chunks``, their number.
+
+    A passage has at least ``min_words`` words, or ``min_lines`` lines and
+    ``min_chars`` characters.  The first by doc_id and position is the one kept.
+    Null texts stay null; a text of nothing but repeats becomes empty.  doc_id must
+    be unique.
     """
     texts = docs.select("doc_id", "text")
-    parts = texts.select("doc_id", F.posexplode(chunks(F.col("text"))).alias("at", "chunk"))
-    long_enough = (F.col("chunk.n") >= min_lines) & (F.length("chunk.lines") >= min_chars)
-    keys = stored(parts.filter(long_enough).select("doc_id", "at", F.xxhash64("chunk.lines").alias("key")), "chunk-keys")
-    # Places are compared as (doc_id, at); one row per repeated key is left.
-    first = keys.groupBy("key", "doc_id").agg(F.min("at").alias("at"), F.count(F.lit(1)).alias("n"))
-    repeated = (first.groupBy("key").agg(F.min_by(F.struct("doc_id", "at"), "doc_id").alias("first"), F.sum("n").alias("n"))
-                .filter("n > 1").select("key", "first"))
-    originals = (repeated.select("key", F.col("first.doc_id").alias("doc_id"), F.col("first.at").alias("at"))
-                 .groupBy("doc_id").agg(F.collect_list(F.struct("at", "key")).alias("wanted"))
-                 .join(texts, "doc_id")
-                 .select("wanted", chunks(F.col("text")).alias("chunks"))
-                 .select(F.explode(F.transform("wanted", lambda w: F.struct(
-                     w["key"].alias("key"), F.get(F.col("chunks"), w["at"])["lines"].alias("lines")))).alias("o"))
-                 .select("o.key", "o.lines"))
-    suspects = (keys.join(repeated, "key").filter(F.struct("doc_id", "at") != F.col("first"))
-                .join(originals, "key")
-                .groupBy("doc_id").agg(F.map_from_entries(F.collect_list(F.struct("at", "lines"))).alias("suspects")))
-    own = F.filter(F.transform("chunks", lambda c, i: F.struct(
-        c["lines"].alias("lines"), F.coalesce(F.col("suspects")[i] == c["lines"], F.lit(False)).alias("repeat"))),
-        lambda c: ~c["repeat"])
-    cleaned = (docs.join(suspects, "doc_id", "left").withColumn("chunks", F.when(F.col("suspects").isNotNull(), chunks(F.col("text"))))
-               .withColumn("kept", own))
+    keys = stored(texts.select("doc_id", chunks(F.col("text")).alias("cut"))
+                  .select("doc_id", F.inline(_keys(F.col("cut"), min_chars))), "passage-keys")
+    repeated = keys.groupBy("key").agg(F.count(F.lit(1)).alias("n"), F.min("doc_id").alias("first_id")).filter("n > 1").drop("n")
+    hits = stored(keys.join(repeated, "key"), "repeated-keys")
+    first = hits.filter("doc_id = first_id").groupBy("key").agg(F.min("at").alias("first_at"))
+    pairs = stored(hits.join(first, "key").filter("doc_id <> first_id or at <> first_at").groupBy("doc_id", "first_id")
+                   .agg(F.array_sort(F.collect_list(F.struct("at", "first_at"))).alias("places")), "passage-pairs")
+    # Texts are cut again after the joins, which then move plain texts.
+    compared = (pairs.join(texts.withColumnsRenamed({"doc_id": "first_id", "text": "first_text"}), "first_id")
+                .join(texts, "doc_id")
+                .select("doc_id", "text", "places", chunks(F.col("text")).alias("cut"), chunks(F.col("first_text")).alias("first_cut"))
+                .select("doc_id", "text", _passages(F.col("cut"), F.col("first_cut"), F.col("places")).alias("found")))
+
+    def long_enough(s: Column) -> Column:
+        n_words = F.size(F.split(F.trim(F.substr("text", s["start"] + 1, s["end"] - s["start"])), r"[ \n]+"))
+        # A line may end right after the passage, also by the end of the text.
+        lines = F.substr(F.concat("text", F.lit("\n")), s["start"] + 1, s["end"] - s["start"] + 1)
+        n_lines = F.length(lines) - F.length(F.replace(lines, F.lit("\n"), F.lit("")))
+        return (n_words >= min_words) | ((n_lines >= min_lines) & (s["end"] - s["start"] >= min_chars))
+
+    gone = (compared.select("doc_id", F.transform(F.filter("found", long_enough), lambda s: F.struct(
+                s["start"].alias("start"), s["end"].alias("end"))).alias("found"))
+            .groupBy("doc_id").agg(_merged(F.flatten(F.collect_list("found"))).alias("gone")).filter(F.size("gone") > 0))
+    cleaned = docs.join(stored(gone, "repeated-passages"), "doc_id", "left")
     return cleaned.select(*[
-        F.when(F.col("suspects").isNull(), F.col("text")).otherwise(F.array_join("kept.lines", "\n")).alias("text")
+        F.when(F.col("gone").isNull(), F.col("text")).otherwise(_without(F.col("text"), F.col("gone"))).alias("text")
         if c == "text" else F.col(c) for c in docs.columns],
-        F.coalesce(F.size("chunks") - F.size("kept"), F.lit(0)).alias("removed_chunks"))
+        F.coalesce(F.size("gone"), F.lit(0)).alias("removed_chunks"))

@@ -41,29 +41,30 @@ def test_proximity_matches(texts):
     assert {r.doc_id for r in decontamination.proximity_matches(index, phrases, 4).collect()} == {1, 3}
 
 
-def test_repeated_chunks_go(texts, documents):
-    odd = texts([(i, t) for i, t in enumerate([None, "", "a\n", "\n\n", "\ta\n\n\tb\nc\n", "x\n\n\n\ny"])])
-    passage = "\n".join(f"line {i} of a passage that two documents share" for i in range(40))
-    made = texts([(1, passage), (2, f"own start\n{passage}\nown end"), (3, "one line only, but more than forty characters")])
-    for docs in (odd, made, documents["odd"].select("doc_id", "text")):
-        from pyspark.sql import functions as F
-        rows = docs.select("doc_id", "text", line_dedup.chunks(F.col("text")).alias("chunks")).orderBy("doc_id").collect()
-        got = {r.doc_id: r for r in line_dedup.remove_repeated_chunks(docs).collect()}
-        seen = set()
-        for r in rows:
-            chunks = [c.lines for c in r.chunks or []]
-            assert r.text is None or "\n".join(chunks) == r.text
-            kept = []
-            for c in chunks:
-                if "\n" in c and len(c) >= 40:
-                    if c in seen:
-                        continue
-                    seen.add(c)
-                kept.append(c)
-            assert got[r.doc_id].text == (None if r.text is None else "\n".join(kept))
-            assert got[r.doc_id].removed_chunks == len(chunks) - len(kept)
-        if docs is made:
-            assert len(got[2].text) < len(passage) / 2 and got[2].text.startswith("own start")
+def test_repeated_passages_go(texts):
+    passage = " ".join(f"word{i}" for i in range(55))
+    lines = "\n".join(f"line {i} of a passage that two documents share" for i in range(40))
+    docs = {1: (f"alpha beta {passage} gamma", None), 2: (f"own start {passage} own end", "own start own end"),
+            3: (f"One line.\n{passage}\nLast line.", "One line.\n\nLast line."), 4: (passage, ""), 5: (None, None),
+            6: (lines, None), 7: (f"own start\n{lines}\nown end", "own start\n\nown end"), 8: ("", None), 9: ("\ta\n\n b\n", None),
+            10: ("one line only, but more than forty characters", None), 11: ("one line only, but more than forty characters", None),
+            12: ("two short lines that\nrepeat in full elsewhere\nA", None), 13: ("B\ntwo short lines that\nrepeat in full elsewhere\nC", "B\nC")}
+    got = {r.doc_id: r for r in line_dedup.remove_repeated_passages(texts([(i, t) for i, (t, _) in docs.items()])).collect()}
+    for doc_id, (text, left) in docs.items():
+        assert (got[doc_id].text, got[doc_id].removed_chunks) == ((text, 0) if left is None else (left, 1))
+
+
+def test_no_long_passage_stands_in_two_documents(documents):
+    for docs in documents.values():
+        before = {r.doc_id: r.text for r in docs.select("doc_id", "text").collect()}
+        after = {r.doc_id: r.text for r in line_dedup.remove_repeated_passages(docs).collect()}
+        assert before.keys() == after.keys()
+        assert {w for t in before.values() for w in (t or "").split()} == {w for t in after.values() for w in (t or "").split()}
+        home = {}
+        for doc_id, text in sorted(after.items()):
+            w = (text or "").split()
+            for i in range(len(w) - 49):
+                assert home.setdefault(tuple(w[i:i + 50]), doc_id) == doc_id
 
 
 def similar_by_brute_force(rows, size, percent):
