@@ -29,7 +29,7 @@ RULES = {
     "code_host": (1, re.compile(r"gh[opsru]_[A-Za-z0-9]{36}"), 40),
     "chat": (1, re.compile(r"xox[abeprs]-[A-Za-z0-9-]{10,}"), 15),
     "web_token": (1, re.compile(r"eyJ[\w-]{8,}\.eyJ[\w-]{8,}\.[\w-]{8,}", re.A), 30),
-    "url_login": (1, re.compile(r"://[^\s/:@]{1,64}:[^\s/:@]{3,64}@"), 8),
+    "url_login": (2, re.compile(r"://[^\s/:@]+:[^\s/:@]{3,}@"), 8),
 }
 BASE_KINDS = ("assign", "access", "hex")
 LEDGER_SCHEMA = "blob binary, rules array<string>, findings array<struct<start:int,rank:int,kind:string,end:int>>"
