@@ -26,7 +26,8 @@ PHRASES = {
 
 # Label, keyword and name of each license, as a pattern over words.
 LICENSES = [
-    ("0bsd", "0bsd", r"0bsd|zero clause bsd(?: license)?"),
+    ("0bsd", "0bsd", r"0bsd"),
+    ("0bsd", "zero clause", r"(?:zero clause bsd|bsd zero clause)(?: license)?"),
     ("afl", "academic free", r"academic free license(?: v(?:ersion)?)?(?: 3 0)?"),
     ("agpl", "affero", r"(?:gnu )?affero general public license(?: v(?:ersion)? ?3)?"),
     ("agpl", "agpl", r"(?:gnu )?agpl(?: ?v?3)?(?: 0)?"),
@@ -88,6 +89,31 @@ LICENSES = [
     ("zlib", "zlib", r"zlib(?: libpng)? license"),
 ]
 
+# Short names that mean a license only after "license:" or an SPDX tag; the others are found by LICENSES alone.
+SHORT_NAMES = {
+    "afl": "afl", "apsl": "apsl", "artistic": "artistic", "blueoak": "blueoak", "bsl": "bsl", "busl": "busl", "cpal": "cpal",
+    "cpl": "cpl", "ecl": "ecl", "elastic": "elastic", "epl": "epl", "eupl": "eupl", "gfdl": "fdl", "isc": "isc", "lppl": "lppl",
+    "mit": "mit", "mpl": "mpl", "ms pl": "ms-pl", "ms rl": "ms-rl", "ncsa": "ncsa", "odbl": "odbl", "ofl": "ofl", "osl": "osl",
+    "php": "php", "postgresql": "postgresql", "psf": "psf", "python 2 0": "psf", "sspl": "sspl", "upl": "upl", "zlib": "zlib",
+}
+
+# Label and words of license texts that need not name their license; the words before "|" are the keyword.
+TEXTS = [
+    ("mit", "permission is hereby granted free of charge to any person obtaining a copy of this software|"),
+    ("bsl", "permission is hereby granted free of charge to any person or organization obtaining a copy|"),
+    ("ofl", "permission is hereby granted free of charge to any person obtaining a copy of the font software|"),
+    ("upl", "permission is hereby granted to any person obtaining a copy of this software|"),
+    ("bsd", "redistribution and use in source and binary forms|"),
+    ("isc", "permission to use copy modify and| (?:or )?distribute this software for any purpose with or without fee "
+            "is hereby granted provided"),
+    ("0bsd", "permission to use copy modify and| (?:or )?distribute this software for any purpose with or without fee "
+             "is hereby granted the software"),
+    ("postgresql", "for any purpose without fee and without a written agreement is hereby granted|"),
+    ("zlib", "without any express or implied warranty in no event will the authors be held liable|"),
+    ("unlicense", "this is free and unencumbered software released into the public domain|"),
+    ("beerware", "as long as you retain this notice you can do whatever you want with this stuff|"),
+]
+
 # Ways to state a license, the surest first: priority, confidence and pattern around the name.
 STATEMENTS = [
     (1, 1.0, r"spdx license identifier (?:{name})"),
@@ -101,8 +127,17 @@ _FOUND = "array<struct<start:int,end:int,priority:int,confidence:double,label:st
 
 def rules() -> list[tuple[str, str, int, float, str]]:
     """Label, keyword, priority, confidence and pattern of every rule."""
-    return [(label, keyword, priority, confidence, f"(?<= )(?:{around.format(name=name)})(?= )")
-            for priority, confidence, around in STATEMENTS for label, keyword, name in LICENSES]
+    named = [(label, keyword, priority, confidence, around.format(name=name))
+             for priority, confidence, around in STATEMENTS for label, keyword, name in LICENSES]
+    any_name = r"[a-z]+(?: [0-9])*(?: clause)?"
+    short = [rule for name, label in SHORT_NAMES.items() for rule in (
+        (label, f"license identifier {name}", 1, 1.0, f"spdx license identifier {name}"),
+        # The second and later names of an SPDX expression.
+        (label, "license identifier", 1, 1.0, f"{any_name} (?:or|and) {name}"),
+        (label, f"license {name}", 3, 0.9, f"license {name}"),
+        (label, f"licence {name}", 3, 0.9, f"licence {name}"))]
+    texts = [(label, words.split("|")[0], 2, 0.95, words.replace("|", "", 1)) for label, words in TEXTS]
+    return [(*rule, f"(?<= )(?:{pattern})(?= )") for *rule, pattern in [*named, *short, *texts]]
 
 
 def _rule_array(table: list[tuple[str, str, int, float, str]]) -> Column:
