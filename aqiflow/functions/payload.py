@@ -58,12 +58,24 @@ def enclosed(text: Column) -> Column:
     return F.concat(F.lit('{"b":'), text, F.lit(',"end":1}'))
 
 
+def is_one_object(text: Column) -> Column:
+    """Whether an :func:`enclosed` text that parses up to ``end`` is a single object.
+
+    Text such as ``{"a":1},"x":2`` is no JSON, yet turns into valid keys of the
+    enclosing object.  Its own object is then followed by a comma, so only
+    texts with one after a brace need a look at the enclosing object's keys.
+    """
+    keys = F.json_object_keys(enclosed(text))
+    alone = F.when(text.rlike(r"\}\s*,"), keys == F.array(F.lit("b"), F.lit("end"))).otherwise(True)
+    return F.is_valid_utf8(text) & text.rlike(r"^\s*\{") & F.coalesce(alone, F.lit(False))
+
+
 def decode_body(body: Column, schema: StructType) -> Column:
     """Parse a binary body into ``schema``; anything but one JSON object in UTF-8 gives a null struct."""
     text = body_text(body)
     whole = StructType([StructField("b", schema), StructField("end", IntegerType())])
     parsed = F.from_json(enclosed(text), whole, JSON_OPTIONS)
-    return F.when(F.is_valid_utf8(text) & (parsed["end"] == 1), parsed["b"])
+    return F.when(is_one_object(text) & (parsed["end"] == 1), parsed["b"])
 
 
 def json_number_or_null(value: Column) -> Column:

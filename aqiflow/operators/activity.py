@@ -9,7 +9,8 @@ from aqiflow.functions.timecols import hour_bucket
 from aqiflow.session import run_dir
 from aqiflow.sources.tables import stage
 
-ACTIVITY_COLUMNS = ["window_start", "window_end", "sensor_id", "max_date_time", "max_timestamp_trunc"]
+ACTIVITY_SCHEMA = ("window_start timestamp, window_end timestamp, sensor_id string, max_date_time timestamp, "
+                   "max_timestamp_trunc timestamp")
 
 
 def station_activity(readings: DataFrame, window: str = "1 hour") -> DataFrame:

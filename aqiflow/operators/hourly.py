@@ -126,23 +126,6 @@ def _with_peaks(hourly: DataFrame, mode: str, span_hours: int) -> DataFrame:
     return rows.select("*", co.alias("max_co_8hrs"), o3.alias("max_o3_8hrs"))
 
 
-def lookback_peaks(readings: DataFrame, lookback_hours: int = LOOKBACK_HOURS) -> DataFrame:
-    """CO and O3 peaks that readings lend to each station-hour of the lookback after them.
-
-    Hours without readings of their own have a row too, so later arrivals can
-    be scored on them.
-    """
-    ahead = F.col("ahead")
-    spread = (hourly_rollup(readings.filter(F.col("sensor_id").isNotNull()), with_off_hour_peaks=True)
-              .withColumn("ahead", F.explode(F.sequence(F.lit(0), F.lit(lookback_hours)))))
-
-    def peak(name: str) -> Column:
-        return F.max(F.when(ahead < lookback_hours, F.col(name)).otherwise(F.col(f"{name}_off_hour")))
-
-    return (spread.groupBy("sensor_id", (F.col("hour_start") + F.make_dt_interval(hours=ahead)).alias("hour_start"))
-            .agg(peak("max_co").alias("stored_co"), peak("max_o3").alias("stored_o3")))
-
-
 def station_hour_table(readings: DataFrame, *, peak: str = "lookback", peak_hours: int | None = None,
                        scales=None) -> DataFrame:
     """Index rows for every station-hour of ``readings`` in one pass.

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from aqiflow.functions.payload import body_text, enclosed
+from aqiflow.functions.payload import body_text, enclosed, is_one_object
 from aqiflow.operators.ingest import POSITION_COLUMNS
 
 MESSAGE_COLUMNS = ["partition_id", "sequence_number", "enqueued_time", "device_id", "content_type", "body"]
@@ -41,7 +41,7 @@ def classify_messages(messages: DataFrame) -> DataFrame:
     """
     text = body_text(F.col("body"))
     whole = F.try_parse_json(enclosed(text))
-    parsed = F.when(F.is_valid_utf8(text) & (F.try_variant_get(whole, "$.end", "int") == 1),
+    parsed = F.when(is_one_object(text) & (F.try_variant_get(whole, "$.end", "int") == 1),
                     F.variant_get(whole, "$.b", "variant"))
     v = F.col("_payload")
     is_object = v.isNotNull() & _json_type(v).startswith("OBJECT")

@@ -14,16 +14,21 @@ from aqiflow.operators.activity import station_activity
 from aqiflow.operators.hourly import (
     LOOKBACK_HOURS,
     _index_select,
+    _with_peaks,
     lookback_bounds,
     lookback_readings,
     station_hour_index,
     station_hour_table,
 )
+from aqiflow.operators.slices import hour_means, trigger_slices
 
 # Report table, in column order.
 REPORT_COLUMNS = ["measure_window_start_1hr", "measure_window_start_8hr", "measure_window_end",
                   "co_aqi", "so2_aqi", "no2_aqi", "o3_aqi", "general_aqi", "temp_avg",
                   "humidity_avg", "entry_uid", "sensor_id"]
+REPORT_SCHEMA = ("measure_window_start_1hr timestamp, measure_window_start_8hr timestamp, measure_window_end timestamp, "
+                 "co_aqi float, so2_aqi float, no2_aqi float, o3_aqi float, general_aqi int, temp_avg double, "
+                 "humidity_avg double, entry_uid string, sensor_id string")
 
 # Minutes between scheduled report triggers.
 TRIGGER_MINUTES = 50
@@ -79,14 +84,12 @@ def hourly_report(readings: DataFrame, as_of: dt.datetime, *, batch: DataFrame |
     return finish_report(joined, with_category=with_category)
 
 
-def report_backfill(readings: DataFrame, *, peak: str = "lookback", scales=None,
-                    hour_range: tuple[dt.datetime | None, dt.datetime] | None = None) -> DataFrame:
-    """Report rows for every station-hour with readings, as each hour's last trigger would give them.
+def station_hours(readings: DataFrame, *, peak: str = "lookback", scales=None,
+                  hour_range: tuple[dt.datetime | None, dt.datetime] | None = None) -> DataFrame:
+    """Index rows of every station-hour with readings; later readings never affect an hour.
 
-    Readings after an hour never affect it.  ``peak="trailing"`` scores CO
-    and O3 on true trailing 8-hour peaks.  ``hour_range`` = ``[start, end)``
-    limits the output to those hours and the scan to what they need; a start
-    of ``None`` takes all earlier hours.
+    ``hour_range`` = ``[start, end)`` limits the output to those hours and the
+    scan to what they need; a start of ``None`` takes all earlier hours.
     """
     stations = readings.filter(F.col("sensor_id").isNotNull())
     if hour_range is not None:
@@ -97,7 +100,44 @@ def report_backfill(readings: DataFrame, *, peak: str = "lookback", scales=None,
     table = station_hour_table(stations, peak=peak, scales=scales)
     if hour_range is not None and start is not None:
         table = table.filter(F.col("measure_window_end") >= ts_literal(start))
-    return finish_report(table)
+    return table
+
+
+def report_backfill(readings: DataFrame, *, peak: str = "lookback", scales=None,
+                    hour_range: tuple[dt.datetime | None, dt.datetime] | None = None) -> DataFrame:
+    """Report rows for every station-hour with readings, as each hour's last trigger would give them.
+
+    ``peak="trailing"`` scores CO and O3 on true trailing 8-hour peaks;
+    ``hour_range`` is that of :func:`station_hours`.
+    """
+    return finish_report(station_hours(readings, peak=peak, scales=scales, hour_range=hour_range))
+
+
+def revised_rows(readings: DataFrame, added: DataFrame, published: DataFrame) -> DataFrame:
+    """Report rows that ``published`` lacks or holds otherwise since ``added`` joined the ``readings``.
+
+    A reading counts in its own hour and in the lookback of the ten after it,
+    so readings twice as far around the added ones decide.  Adds ``change``
+    (``added`` or ``revised``) and the former index, ``old_general_aqi``.
+    """
+    keys = ["sensor_id", "measure_window_end"]
+
+    def hours_around(first: int, last: int) -> DataFrame:
+        near = F.explode(F.sequence(F.lit(first), F.lit(last)))
+        return (added.select("sensor_id", hour_bucket(F.col("date_time")).alias("hour")).distinct()
+                .select("sensor_id", "hour", near.alias("n"))
+                .select("sensor_id", (F.col("hour") + F.make_dt_interval(hours=F.col("n"))).alias("measure_window_end"))
+                .distinct())
+
+    needed = (readings.withColumn("measure_window_end", hour_bucket(F.col("date_time")))
+              .join(hours_around(-LOOKBACK_HOURS, LOOKBACK_HOURS), keys, "left_semi"))
+    fresh = report_backfill(needed).join(hours_around(0, LOOKBACK_HOURS), keys, "left_semi").select(*REPORT_COLUMNS)
+    values = [c for c in REPORT_COLUMNS if c not in keys]
+    old = published.select(*keys, F.struct(*values).alias("old"))
+    return (fresh.join(old, keys, "left")
+            .filter(F.col("old").isNull() | ~F.struct(*values).eqNullSafe(F.col("old")))
+            .select(*REPORT_COLUMNS, F.when(F.col("old").isNull(), "added").otherwise("revised").alias("change"),
+                    F.col("old.general_aqi").alias("old_general_aqi")))
 
 
 def daily_bulletin(readings: DataFrame, unhealthy_above: int = 100) -> DataFrame:
@@ -133,45 +173,34 @@ def trigger_times(first: dt.datetime, until: dt.datetime,
 
 def report_replay(readings: DataFrame, first: dt.datetime, until: dt.datetime, *,
                   every_minutes: int = TRIGGER_MINUTES, lookback_hours: int = LOOKBACK_HOURS,
-                  scales=None, batch: DataFrame | None = None) -> DataFrame:
+                  scales=None) -> DataFrame:
     """What a scheduled report writes at every trigger ``first + k * every < until``, in one pass.
 
     Each reading belongs to exactly one trigger's micro-batch (the first
-    trigger at or after it), since batches tile time.  Readings are reduced
-    to one slice per station, hour and trigger; running windows over the
-    slices then give each trigger's partial-hour maxima and means, and
-    range windows give its lookback peaks.  Output: the rows of every
-    trigger's report plus its ``as_of``.  With ``batch``, stations are active
-    where the batch has readings, and ``readings`` serves as history only.
+    trigger at or after it), since batches tile time.  Output: the rows of
+    every trigger's report plus its ``as_of``.
+    """
+    _, cutoff = lookback_bounds(first, lookback_hours)
+    scan = readings.filter((F.col("date_time") > ts_literal(cutoff)) & (F.col("date_time") <= ts_literal(until)))
+    slices = trigger_slices(scan, first, every_minutes).withColumns({"stored": F.lit(True), "active": F.lit(True)})
+    triggers = range(trigger_times(first, until, every_minutes))
+    return reports_of_slices(slices, first, triggers, every_minutes=every_minutes, lookback_hours=lookback_hours,
+                             scales=scales)
+
+
+def reports_of_slices(slices: DataFrame, first: dt.datetime, triggers: range, *,
+                      every_minutes: int = TRIGGER_MINUTES, lookback_hours: int = LOOKBACK_HOURS,
+                      scales=None) -> DataFrame:
+    """The reports of ``triggers`` from readings reduced by :func:`aqiflow.operators.slices.trigger_slices`.
+
+    ``active`` marks slices whose station sent something for that report,
+    ``stored`` those with readings in the history.  Running windows over the
+    slices give each trigger's partial-hour maxima and means, and range
+    windows its lookback peaks.
     """
-    n_triggers = trigger_times(first, until, every_minutes)
     step_us = every_minutes * 60 * 1_000_000
-    first_us = F.unix_micros(ts_literal(first))
-    trigger = F.ceil((F.unix_micros(F.col("date_time")) - first_us) / F.lit(float(step_us))).cast("long")
-    as_of = F.timestamp_micros(first_us + F.col("trigger") * F.lit(step_us))
-
-    h0, cutoff = lookback_bounds(first, lookback_hours)
-    measures = ["data_no2", "data_so2", "data_co", "data_o3", "temp", "humidity"]
-    scan = readings.select("sensor_id", "date_time", *measures, F.lit(True).alias("stored"),
-                           F.lit(batch is None).alias("active"))
-    if batch is not None:  # rows without measures, which no maximum or mean counts
-        scan = scan.union(batch.select("sensor_id", "date_time", *[F.lit(None).cast("float") for _ in measures],
-                                       F.lit(False), F.lit(True)))
-    scan = scan.filter((F.col("date_time") > ts_literal(cutoff)) & (F.col("date_time") <= ts_literal(until)))
-    hour = hour_bucket(F.col("date_time"))
-    on_hour = F.col("date_time") == hour
-    slices = (scan.select("*", hour.alias("hour_start"), trigger.alias("trigger"))
-              .groupBy("sensor_id", "hour_start", "trigger")
-              .agg(F.max("data_no2").alias("s_no2"), F.max("data_so2").alias("s_so2"),
-                   F.max("data_co").alias("s_co"), F.max("data_o3").alias("s_o3"),
-                   F.max(F.when(~on_hour, F.col("data_co"))).alias("s_co_off_hour"),
-                   F.max(F.when(~on_hour, F.col("data_o3"))).alias("s_o3_off_hour"),
-                   F.sum(F.col("temp").cast("double")).alias("s_temp"),
-                   F.sum(F.col("humidity").cast("double")).alias("s_humidity"),
-                   F.count("temp").alias("n_temp"), F.count("humidity").alias("n_humidity"),
-                   F.max("stored").alias("stored"), F.max("active").alias("active"))
-              .withColumn("hour_idx", hour_index(F.col("hour_start"))))
-
+    as_of = F.timestamp_micros(F.unix_micros(ts_literal(first)) + F.col("trigger") * F.lit(step_us))
+    slices = slices.withColumn("hour_idx", hour_index(F.col("hour_start")))
     so_far = (Window.partitionBy("sensor_id", "hour_start").orderBy("trigger")
               .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     by_hour = Window.partitionBy("sensor_id").orderBy("hour_idx")
@@ -179,29 +208,31 @@ def report_replay(readings: DataFrame, first: dt.datetime, until: dt.datetime, *
     oldest = by_hour.rangeBetween(-lookback_hours, -lookback_hours)
 
     def peak(name):
-        return F.greatest(F.max(f"s_{name}").over(so_far), F.max(f"s_{name}").over(before),
-                          F.max(f"s_{name}_off_hour").over(oldest))
+        return F.greatest(F.max(name).over(so_far), F.max(name).over(before), F.max(f"{name}_off_hour").over(oldest))
+
+    def mean(name):
+        return F.try_divide(F.sum(f"sum_{name}").over(so_far), F.sum(f"n_{name}").over(so_far))
 
     running = slices.select(
         "sensor_id", "hour_start", "trigger", "active", F.max("stored").over(so_far).alias("stored"),
-        F.max("s_no2").over(so_far).alias("max_no2"),
-        F.max("s_so2").over(so_far).alias("max_so2"),
-        F.max("s_co").over(so_far).alias("max_co"),
-        F.max("s_o3").over(so_far).alias("max_o3"),
-        F.try_divide(F.sum("s_temp").over(so_far), F.sum("n_temp").over(so_far)).alias("temp_avg"),
-        F.try_divide(F.sum("s_humidity").over(so_far), F.sum("n_humidity").over(so_far)).alias("humidity_avg"),
-        peak("co").alias("max_co_8hrs"),
-        peak("o3").alias("max_o3_8hrs"))
+        *[F.max(c).over(so_far).alias(c) for c in ("max_no2", "max_so2", "max_co", "max_o3")],
+        mean("temp").alias("temp_avg"), mean("humidity").alias("humidity_avg"),
+        peak("max_co").alias("max_co_8hrs"), peak("max_o3").alias("max_o3_8hrs"))
 
     # A slice is a trigger's report row when its readings fall in the trigger's own hour.
     reported = (running
-                .filter(F.col("active") & (F.col("trigger") >= 0) & (F.col("trigger") < F.lit(n_triggers)))
+                .filter(F.col("active") & (F.col("trigger") >= triggers.start) & (F.col("trigger") < triggers.stop))
                 .withColumn("as_of", as_of)
                 .filter(F.col("hour_start") == hour_bucket(F.col("as_of"))))
     scored = _index_select(reported, scales, extra=["as_of", "stored"])
     return _blank_without_history(scored)
 
 
+def report_hours(hours: DataFrame, scales=None) -> DataFrame:
+    """Report rows as :func:`report_backfill` gives them, from one merged slice per station and hour."""
+    return finish_report(_index_select(_with_peaks(hours.select("*", *hour_means()), "lookback", LOOKBACK_HOURS), scales))
+
+
 def _blank_without_history(scored: DataFrame) -> DataFrame:
     """A null station, or one without history in the hour, is reported with null labels, indices and means."""
     keep = F.col("sensor_id").isNotNull() & F.col("stored")

@@ -15,6 +15,7 @@ from aqiflow.plans.common import (
     AQI_SCALES,
     TURBINE_MESSAGES,
     latest_time,
+    report_table,
     with_field,
     messages as read_messages,
     readings as read_readings,
@@ -22,7 +23,7 @@ from aqiflow.plans.common import (
     write_report_table,
 )
 from aqiflow.session import run_dir
-from aqiflow.sources.tables import append_batch, path_exists, read_batches, read_table, write_partitioned
+from aqiflow.sources.tables import append_batch, path_exists, read_batches, read_table, stage, write_partitioned
 
 # Scheduled-report replay: first trigger and end of the stored history (local time).
 REPLAY_FIRST_TRIGGER = dt.datetime(2024, 3, 1, 0, 50)
@@ -238,12 +239,15 @@ def station_hour_index_trailing(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def hourly_report(spark: SparkSession, data_dir: str, as_of: dt.datetime | None = None,
-                  with_category: bool = False) -> DataFrame:
-    """One trigger's report at ``as_of`` (default: latest reading), appended to the report table."""
+                  with_category: bool = False, *, table: str | None = None) -> DataFrame:
+    """One trigger's report at ``as_of`` (default: latest reading), appended to the trigger reports at ``table``.
+
+    Reporting the same time again replaces its rows.  Returns the whole table, by default a new one.
+    """
     r = read_readings(spark, data_dir)
     as_of = as_of or latest_time(r)
     rows = report.hourly_report(r, as_of, with_category=with_category)
-    path = run_dir(spark, "hourly_report") + "/report"
+    path = table or run_dir(spark, "hourly_report") + "/report"
     append_batch(rows, path, as_of.strftime("%Y%m%dT%H%M%S%f"), column="as_of_label")
     return read_batches(spark, path, column="as_of_label")
 
@@ -253,10 +257,28 @@ def hourly_report_with_category(spark: SparkSession, data_dir: str) -> DataFrame
     return hourly_report(spark, data_dir, with_category=True)
 
 
-def report_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every station-hour of the history reported in one pass."""
+def report_backfill(spark: SparkSession, data_dir: str, *, table: str | None = None) -> DataFrame:
+    """Every station-hour of the history reported in one pass, into the report table at ``table``."""
     rows = report.report_backfill(read_readings(spark, data_dir))
-    return write_report_table(spark, rows, "report_backfill")
+    return write_report_table(spark, rows, "report_backfill", table)
+
+
+def revise_published_reports(spark: SparkSession, data_dir: str, *, table: str | None = None,
+                             refills: str | None = None) -> DataFrame:
+    """Refill lost readings, bring the published report table up to date, and return the rows that this changed.
+
+    A report table that doesn't exist yet is first published from the stored
+    readings.  Only station-hours within a refilled reading's reach are reported
+    again.  Readers see all changes at once; after a failure, run it again.
+    """
+    root = run_dir(spark, "revise_reports")
+    published = report_table(spark, table or f"{root}/report")
+    if not published.exists():
+        published.merge(report.report_backfill(read_readings(spark, data_dir)))
+    held = refill_lost_readings(spark, data_dir, refills=refills or f"{root}/refills", run=root.rsplit("-", 1)[1])
+    revised = stage(report.revised_rows(held.drop("refilled"), held.filter("refilled"), published.read()), root)
+    published.merge(revised)
+    return revised
 
 
 def daily_air_quality(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -280,19 +302,14 @@ def report_replay_per_trigger(spark: SparkSession, data_dir: str) -> DataFrame:
     return report.report_replay(read_readings(spark, data_dir), REPLAY_FIRST_TRIGGER, REPLAY_UNTIL)
 
 
-def report_backfill_upsert(spark: SparkSession, data_dir: str,
-                           ranges=UPSERT_RANGES) -> DataFrame:
+def report_backfill_upsert(spark: SparkSession, data_dir: str, ranges=UPSERT_RANGES, *,
+                           table: str | None = None) -> DataFrame:
     """Backfilled hour ranges merged one after another into a report table keyed by station and hour."""
-    from aqiflow.sources.tables import merge_by_key
-
     r = read_readings(spark, data_dir)
-    root = run_dir(spark, "report_upsert")
-    path = root + "/report"
-    for start, end in ranges:
-        rows = (report.report_backfill(r, hour_range=(start, end))
-                .withColumn("report_date", F.to_date("measure_window_end")))
-        merge_by_key(spark, rows, path, ["sensor_id", "measure_window_end"], "report_date", root)
-    return spark.read.parquet(path).select(*report.REPORT_COLUMNS)
+    table = table or run_dir(spark, "report_upsert") + "/report"
+    for hour_range in ranges:
+        merged = write_report_table(spark, report.report_backfill(r, hour_range=hour_range), "report_upsert", table)
+    return merged
 
 
 def messages_report_backfill(spark: SparkSession, data_dir: str) -> DataFrame:

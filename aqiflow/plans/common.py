@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructField, StructType
 
 from aqiflow.functions.timecols import parse_ts_text, ts_text
+from aqiflow.operators.report import REPORT_SCHEMA
 from aqiflow.session import run_dir, use_utc
+from aqiflow.sources.published import PublishedTable
 from aqiflow.sources.tables import read_table, write_partitioned
 
 SENSOR_MESSAGES = "sensor_messages"
@@ -46,12 +48,16 @@ def with_field(schema: StructType, name: str, data_type=DateType()) -> StructTyp
     return StructType([*schema.fields, StructField(name, data_type)])
 
 
-def write_report_table(spark: SparkSession, report: DataFrame, name: str) -> DataFrame:
-    """Write report rows partitioned by the date of their hour; return them read back."""
-    path = run_dir(spark, name) + "/report"
-    write_partitioned(report.withColumn("report_date", F.to_date("measure_window_end")),
-                      path, ["report_date"])
-    return spark.read.schema(with_field(report.schema, "report_date")).parquet(path).drop("report_date")
+def report_table(spark: SparkSession, path: str) -> PublishedTable:
+    """The report table at ``path``: one row per station and hour, whoever reported it."""
+    return PublishedTable(spark, path, REPORT_SCHEMA, ["sensor_id", "measure_window_end"], "measure_window_end")
+
+
+def write_report_table(spark: SparkSession, report: DataFrame, name: str, table: str | None = None) -> DataFrame:
+    """Merge report rows into the report table at ``table`` (default: a new one); return the whole table."""
+    target = report_table(spark, table or run_dir(spark, name) + "/report")
+    target.merge(report)
+    return target.read()
 
 
 def write_readings_table(spark: SparkSession, readings_df: DataFrame, name: str) -> DataFrame:

@@ -5,7 +5,9 @@ runs it to the end of the available input (``availableNow``), and returns
 what its sink holds.  ``work`` is the job's folder for checkpoints and
 tables: running a job again with the same ``work`` resumes from its
 checkpoint, which is how a stop and restart is exercised.
-``max_files_per_trigger`` sets micro-batch sizes for folders of files.
+``max_files_per_trigger`` sets micro-batch sizes for folders of files.  Jobs
+that go by the order of arrival sort what has landed first; ``per_batch`` is
+the number of messages that they take at a time.
 """
 
 from __future__ import annotations
@@ -16,9 +18,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aqiflow.functions.timecols import floor_hour, ts_literal
-from aqiflow.operators.hourly import lookback_peaks, station_hour_index
+from aqiflow.operators.activity import ACTIVITY_SCHEMA
+from aqiflow.operators.hourly import station_hour_index
 from aqiflow.operators.ingest import POSITION_COLUMNS, READING_COLUMNS, decode_turbine_messages, ingest_readings
-from aqiflow.operators.report import REPORT_COLUMNS
+from aqiflow.operators.report import REPORT_COLUMNS, REPORT_SCHEMA
+from aqiflow.operators.slices import SLICE_SCHEMA
 from aqiflow.plans.common import (
     READINGS_HISTORY,
     SENSOR_MESSAGES,
@@ -27,18 +31,24 @@ from aqiflow.plans.common import (
     start,
 )
 from aqiflow.session import run_dir
+from aqiflow.sources.backlog import MESSAGES_PER_SLICE, TimeSlices, run_in_order
 from aqiflow.sources.broker import stream_messages
 from aqiflow.sources.tables import read_table, stage, table_path
 from aqiflow.streaming.activity import stream_station_activity as activity_stream
-from aqiflow.streaming.alarms import ALARM_COLUMNS, alarm_writer
+from aqiflow.streaming.alarms import ALARM_SCHEMA, alarm_writer
+from aqiflow.streaming.keyed_table import KeyedTable
 from aqiflow.streaming.readings import missing_rows_writer, start_file_sink
 from aqiflow.streaming.reports import (
     ClosedHourReporter,
+    RollingReport,
+    add_slices,
+    hour_totals,
     live_report,
-    report_updates,
+    report_update_writer,
     scheduled_report_writer,
+    slice_table,
 )
-from aqiflow.streaming.sinks import changelog_writer, latest_by_key, run_to_end
+from aqiflow.streaming.sinks import run_to_end, start_batches
 
 
 def _source(spark, data_dir, name, source, max_files):
@@ -48,15 +58,15 @@ def _source(spark, data_dir, name, source, max_files):
     return stream_messages(spark, path, schema, max_files_per_trigger=max_files)
 
 
-def _work(spark, name, work):
-    return work or run_dir(spark, name)
+def _run_in_order(spark, data_dir, w, source, per_batch, start_query) -> None:
+    """Run a job on the station messages in order of arrival, whatever the order in which they have landed."""
+    landed = _source(spark, data_dir, SENSOR_MESSAGES, source, None)
+    slices = TimeSlices(spark, f"{w}/backlog", landed.schema, per_slice=per_batch)
+    run_in_order(slices, landed, f"{w}/landing", start_query, run_to_end)
 
 
-def _foreach(df: DataFrame, fn, checkpoint: str, mode: str = "append", every: str | None = None):
-    """Start ``fn`` on micro-batches of what there is, or of what each interval ``every`` brings."""
-    when = {"availableNow": True} if every is None else {"processingTime": every}
-    return (df.writeStream.outputMode(mode).foreachBatch(fn)
-            .option("checkpointLocation", checkpoint).trigger(**when).start())
+def _work(spark, name, work):
+    return work or run_dir(spark, name)
 
 
 def stream_ingest_readings(spark: SparkSession, data_dir: str, *, source=None, work=None,
@@ -79,20 +89,18 @@ def stream_dedup_messages(spark: SparkSession, data_dir: str, *, source=None, wo
     w = _work(spark, "stream_dedup", work)
     messages = _source(spark, data_dir, SENSOR_MESSAGES, source, max_files_per_trigger)
     checkpoint = f"{w}/checkpoint"
-    run_to_end(_foreach(messages, missing_rows_writer(spark, f"{w}/messages", "enqueued_time"), checkpoint))
+    run_to_end(start_batches(messages, missing_rows_writer(spark, f"{w}/messages", "enqueued_time"), checkpoint))
     return spark.read.schema(messages.schema).parquet(f"{w}/messages").select(*messages.columns)
 
 
 def stream_station_activity(spark: SparkSession, data_dir: str, *, source=None, work=None,
-                            max_files_per_trigger=None) -> DataFrame:
+                            per_batch: int = MESSAGES_PER_SLICE) -> DataFrame:
     """Stateful last-seen time per station and hour, kept as an update-mode table."""
     w = _work(spark, "stream_activity", work)
-    readings = ingest_readings(_source(spark, data_dir, SENSOR_MESSAGES, source, max_files_per_trigger))
-    activity = activity_stream(readings)
-    run_to_end(_foreach(activity, changelog_writer(f"{w}/activity", f"{w}/checkpoint"),
-                        f"{w}/checkpoint", mode="update"))
-    return latest_by_key(spark, f"{w}/activity", ["sensor_id", "window_start"]).select(
-        "window_start", "window_end", "sensor_id", "max_date_time", "max_timestamp_trunc")
+    table = KeyedTable(spark, f"{w}/activity", ACTIVITY_SCHEMA, ["sensor_id", "window_start"])
+    _run_in_order(spark, data_dir, w, source, per_batch, lambda messages: start_batches(
+        activity_stream(ingest_readings(messages)), table.write, f"{w}/checkpoint", mode="update"))
+    return table.read()
 
 
 def late_device_time_activity(spark: SparkSession, data_dir: str, *, source=None, work=None,
@@ -129,7 +137,7 @@ def idempotent_readings_append(spark: SparkSession, data_dir: str, *, source=Non
     readings = ingest_readings(_source(spark, data_dir, SENSOR_MESSAGES, source, max_files_per_trigger),
                                keep_position=True)
     checkpoint = f"{w}/checkpoint"
-    run_to_end(_foreach(readings, missing_rows_writer(spark, target, "date_time"), checkpoint))
+    run_to_end(start_batches(readings, missing_rows_writer(spark, target, "date_time"), checkpoint))
     return spark.read.schema(readings.schema).parquet(target)
 
 
@@ -143,31 +151,55 @@ def stream_live_report(spark: SparkSession, data_dir: str, *, as_of: dt.datetime
     index = stage(station_hour_index(history, as_of).filter(F.col("measure_window_end") == ts_literal(h0)), w)
     readings = ingest_readings(_source(spark, data_dir, SENSOR_MESSAGES, source, max_files_per_trigger))
     report = live_report(readings, index, h0)
-    checkpoint = f"{w}/checkpoint"
-    run_to_end(_foreach(report, changelog_writer(f"{w}/report", checkpoint), checkpoint, mode="update"))
-    return latest_by_key(spark, f"{w}/report", ["sensor_id"]).select(*REPORT_COLUMNS)
+    table = KeyedTable(spark, f"{w}/report", report.schema, ["sensor_id"])
+    run_to_end(start_batches(report, table.write, f"{w}/checkpoint", mode="update"))
+    return table.read()
+
+
+def stream_live_report_rolling(spark: SparkSession, data_dir: str, *, source=None, work=None,
+                               per_batch: int = MESSAGES_PER_SLICE) -> DataFrame:
+    """Live view that moves on with the hour and then reads the stored history anew; past hours keep their last state."""
+    w = _work(spark, "stream_rolling_report", work)
+    table = KeyedTable(spark, f"{w}/report", f"hour_start timestamp, {REPORT_SCHEMA}", ["hour_start", "sensor_id"])
+    writer = RollingReport(spark, lambda: read_table(spark, data_dir, READINGS_HISTORY), table, w)
+    _run_in_order(spark, data_dir, w, source, per_batch, lambda messages: start_batches(
+        activity_stream(ingest_readings(messages)), writer, f"{w}/checkpoint", mode="update"))
+    return table.read()
+
+
+def _stored_slices(spark, data_dir, w):
+    """The stored history as hourly aggregates, and a function that adds what was stored since the last call."""
+    table = slice_table(spark, f"{w}/stored-hours")
+
+    def refresh() -> None:
+        new = _source(spark, data_dir, READINGS_HISTORY, None, None)
+        run_to_end(start_batches(new, add_slices(table), f"{w}/stored-checkpoint"))
+    return table, refresh
 
 
 def stream_report_updates(spark: SparkSession, data_dir: str, *, source=None, work=None,
-                          max_files_per_trigger=None) -> DataFrame:
-    """Changed report rows per station and hour in update mode, as a keyed table."""
+                          per_batch: int = MESSAGES_PER_SLICE) -> DataFrame:
+    """Report rows over stored and streamed readings, rewritten whenever arriving messages change them."""
     w = _work(spark, "stream_report_updates", work)
-    readings = ingest_readings(_source(spark, data_dir, SENSOR_MESSAGES, source, max_files_per_trigger))
-    peaks = stage(lookback_peaks(read_table(spark, data_dir, READINGS_HISTORY)), w)
-    checkpoint = f"{w}/checkpoint"
-    run_to_end(_foreach(report_updates(readings, peaks), changelog_writer(f"{w}/report", checkpoint),
-                        checkpoint, mode="update"))
-    return latest_by_key(spark, f"{w}/report", ["sensor_id", "measure_window_end"]).select(*REPORT_COLUMNS)
+    stored, refresh = _stored_slices(spark, data_dir, w)
+    refresh()
+    arrived = KeyedTable(spark, f"{w}/arrived", SLICE_SCHEMA, ["sensor_id", "hour_start"], cluster_by="hour_start")
+    report = KeyedTable(spark, f"{w}/report", REPORT_SCHEMA, ["sensor_id", "measure_window_end"])
+    writer = report_update_writer(stored, arrived, report)
+    _run_in_order(spark, data_dir, w, source, per_batch, lambda messages: start_batches(
+        hour_totals(ingest_readings(messages)), writer, f"{w}/checkpoint", mode="update"))
+    return report.read()
 
 
 def _run_schedule(spark, data_dir, name, source, work, max_files, every, *, store: bool) -> DataFrame:
     w = _work(spark, name, work)
     readings = ingest_readings(_source(spark, data_dir, SENSOR_MESSAGES, source, max_files))
-    checkpoint = f"{w}/checkpoint"
-    writer = scheduled_report_writer(spark, lambda: read_table(spark, data_dir, READINGS_HISTORY), f"{w}/report",
-                                     checkpoint, readings_path=f"{w}/readings" if store else None)
-    run_to_end(_foreach(readings, writer, checkpoint, every=every))
-    return latest_by_key(spark, f"{w}/report", ["sensor_id", "as_of"]).select(*REPORT_COLUMNS, "as_of")
+    stored, refresh = _stored_slices(spark, data_dir, w)
+    report = KeyedTable(spark, f"{w}/report", f"{REPORT_SCHEMA}, as_of timestamp", ["sensor_id", "as_of"])
+    writer = scheduled_report_writer(stored, refresh, report, slice_table(spark, f"{w}/arrived-hours"),
+                                     checkpoint=f"{w}/checkpoint", readings_path=f"{w}/readings" if store else None)
+    run_to_end(start_batches(readings, writer, f"{w}/checkpoint", every=every))
+    return report.read()
 
 
 def stream_scheduled_report(spark: SparkSession, data_dir: str, *, source=None, work=None,
@@ -183,33 +215,34 @@ def stream_scheduled_report(spark: SparkSession, data_dir: str, *, source=None,
 
 def stream_ingest_and_report(spark: SparkSession, data_dir: str, *, source=None, work=None,
                              max_files_per_trigger=None, every: str | None = None) -> DataFrame:
-    """One message stream into two sinks: readings are stored first, then the scheduled report reads them back."""
+    """One message stream into two sinks: readings are stored first, then the scheduled report counts them in."""
     return _run_schedule(spark, data_dir, "stream_ingest_and_report", source, work, max_files_per_trigger, every,
                          store=True)
 
 
 def stream_pollution_alarms(spark: SparkSession, data_dir: str, *, source=None, work=None,
-                            max_files_per_trigger=None) -> DataFrame:
+                            per_batch: int = MESSAGES_PER_SLICE) -> DataFrame:
     """One row per pollution alarm of a device, written when it opens and again when it closes."""
     w = _work(spark, "stream_alarms", work)
-    messages = _source(spark, data_dir, SENSOR_MESSAGES, source, max_files_per_trigger)
-    run_to_end(_foreach(messages, alarm_writer(spark, w, f"{w}/checkpoint"), f"{w}/checkpoint"))
-    return latest_by_key(spark, f"{w}/alarms", POSITION_COLUMNS).select(*ALARM_COLUMNS)
+    alarms = KeyedTable(spark, f"{w}/alarms", ALARM_SCHEMA, POSITION_COLUMNS)
+    writer = alarm_writer(spark, alarms, w, f"{w}/checkpoint")
+    _run_in_order(spark, data_dir, w, source, per_batch,
+                  lambda messages: start_batches(messages, writer, f"{w}/checkpoint"))
+    return alarms.read()
 
 
 def closed_hour_reports(spark: SparkSession, data_dir: str, *, source=None, work=None,
-                        max_files_per_trigger=None, end_of_input: bool = False) -> DataFrame:
+                        per_batch: int = MESSAGES_PER_SLICE, end_of_input: bool = False) -> DataFrame:
     """One final report row per station and closed hour, from the replay-free message stream.
 
     A stop leaves open hours open.  ``end_of_input`` says that no more
     messages will ever come, and reports them too.
     """
     w = _work(spark, "stream_complete_hours", work)
-    readings = ingest_readings(_source(spark, data_dir, SENSOR_MESSAGES, source, max_files_per_trigger),
-                               keep_position=True)
     checkpoint = f"{w}/checkpoint"
     reporter = ClosedHourReporter(spark, w, checkpoint)
-    run_to_end(_foreach(readings, reporter, checkpoint))
+    _run_in_order(spark, data_dir, w, source, per_batch, lambda messages: start_batches(
+        ingest_readings(messages, keep_position=True), reporter, checkpoint))
     if end_of_input:
         reporter.close()
     return reporter.report().select(*REPORT_COLUMNS)

@@ -11,18 +11,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-
-def _is_dir(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory()
+from aqiflow.sources.tables import hadoop_path
 
 
 def stream_source_path(spark: SparkSession, path: str) -> str:
     """A path the file stream source accepts: a folder as is, a single file as an exact glob."""
     path = path.rstrip("/")
-    if _is_dir(spark, path):
+    fs, hpath = hadoop_path(spark, path)
+    if fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory():
         return path
     return f"{path[:-1]}[{path[-1]}]"
 
@@ -36,8 +32,13 @@ def stream_messages(spark: SparkSession, path: str, schema: StructType, *,
     return reader.parquet(stream_source_path(spark, path))
 
 
+# Message columns in terms of what the Kafka connector delivers; the message key names the sending device.
+KAFKA_COLUMNS = {"partition_id": "partition", "sequence_number": "offset", "enqueued_time": "timestamp",
+                 "device_id": "cast(key as string)", "content_type": "cast(null as string)", "body": "value"}
+
+
 def stream_from_broker(spark: SparkSession, fmt: str, options: dict[str, str],
-                       body_column: str = "value") -> DataFrame:
-    """Messages from a broker connector, with the payload column named ``body``."""
+                       columns: dict[str, str] = KAFKA_COLUMNS) -> DataFrame:
+    """Messages from a broker connector; ``columns`` gives each message column as an SQL expression over its rows."""
     raw = spark.readStream.format(fmt).options(**options).load()
-    return raw.withColumnRenamed(body_column, "body") if body_column != "body" else raw
+    return raw.selectExpr(*[f"{expression} as {name}" for name, expression in columns.items()])

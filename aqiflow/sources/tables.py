@@ -1,4 +1,4 @@
-"""Parquet tables: named inputs, partitioned outputs, retry-safe appends and keyed merges.
+"""Parquet tables: named inputs, partitioned outputs and retry-safe appends.
 
 Every write either replaces whole partitions (dynamic partition overwrite)
 or lands in a partition named after its batch, so a retried task, job or
@@ -21,13 +21,28 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def hadoop_path(spark: SparkSession, path: str):
+    """The file system that holds ``path``, and the path as that system takes it."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    fs, hpath = hadoop_path(spark, path)
     return fs.exists(hpath)
 
 
+def is_complete(spark: SparkSession, path: str) -> bool:
+    """Whether the job that wrote the folder ``path`` got to its end: Spark then leaves a marker there."""
+    return path_exists(spark, f"{path}/_SUCCESS")
+
+
+def names_in(spark: SparkSession, path: str) -> list[str]:
+    """Names in a folder, in order; none if it doesn't exist."""
+    fs, hpath = hadoop_path(spark, path)
+    return sorted(f.getPath().getName() for f in fs.listStatus(hpath)) if fs.exists(hpath) else []
+
+
 def write_partitioned(df: DataFrame, path: str, partition_cols: list[str]) -> None:
     """Write ``df`` replacing only the partitions it holds; other partitions stay.
 
@@ -62,23 +77,3 @@ def stage(df: DataFrame, work_dir: str) -> DataFrame:
     path = f"{work_dir.rstrip('/')}/staging-{uuid.uuid4().hex[:12]}"
     df.write.mode("error").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
-def merge_by_key(spark: SparkSession, updates: DataFrame, path: str, keys: list[str],
-                 partition_col: str, work_dir: str) -> None:
-    """Upsert ``updates`` into a table partitioned by ``partition_col``.
-
-    Rows with an existing key are replaced, new keys are inserted, and rows
-    of untouched partitions are not rewritten.  Only the partitions the
-    updates fall in are read, merged, staged and written back.
-    """
-    updates = stage(updates, work_dir)
-    if path_exists(spark, path):
-        current = spark.read.parquet(path)
-        touched = updates.select(partition_col).distinct()
-        kept = (current.join(touched, on=partition_col, how="left_semi")
-                .join(updates.select(*keys), on=keys, how="left_anti"))
-        merged = stage(updates.unionByName(kept.select(*updates.columns)), work_dir)
-    else:
-        merged = updates
-    write_partitioned(merged, path, [partition_col])

@@ -9,11 +9,14 @@ from aqiflow.functions.payload import SENSOR_PAYLOAD_SCHEMA, decode_body, json_n
 from aqiflow.functions.scales import CORRECTED_SCALES, subindex
 from aqiflow.operators.ingest import POSITION_COLUMNS
 from aqiflow.sources.tables import append_batch
+from aqiflow.streaming.keyed_table import KeyedTable
 from aqiflow.streaming.sinks import BATCH_COLUMN, batch_label
 
 UNHEALTHY_ABOVE = 100
 
 ALARM_COLUMNS = [*POSITION_COLUMNS, "device_id", "opened_at", "closed_at", "messages", "peak_index"]
+ALARM_SCHEMA = ("partition_id int, sequence_number long, device_id string, opened_at timestamp, closed_at timestamp, "
+                "messages long, peak_index int")
 
 
 def message_levels(messages: DataFrame) -> DataFrame:
@@ -62,8 +65,8 @@ def find_alarms(levels: DataFrame, still_open: DataFrame | None = None) -> DataF
                     F.col("opened.enqueued_time").alias("opened_at"), "closed_at", "messages", "peak_index"))
 
 
-def alarm_writer(spark: SparkSession, work: str, checkpoint: str):
-    """``foreachBatch`` function: alarms that a micro-batch opens, prolongs or closes, appended to ``work``/alarms.
+def alarm_writer(spark: SparkSession, alarms: KeyedTable, work: str, checkpoint: str):
+    """``foreachBatch`` function: alarms that a micro-batch opens, prolongs or closes, written to ``alarms``.
 
     ``work``/devices holds, per micro-batch, each device's last arrival and its
     open alarm.  A batch reads only what its predecessor left there, so its cost
@@ -82,14 +85,14 @@ def alarm_writer(spark: SparkSession, work: str, checkpoint: str):
         levels = levels.persist()
         try:
             still_open = None if devices is None else devices.filter("alarm is not null").select("alarm.*")
-            append_batch(find_alarms(levels, still_open), f"{work}/alarms", label, column=BATCH_COLUMN)
-            alarms = spark.read.parquet(f"{work}/alarms/{BATCH_COLUMN}={label}").filter("closed_at is null")
+            alarms.write(find_alarms(levels, still_open), batch_id)
+            open_now = alarms.changes(batch_id).filter("closed_at is null")
             seen = levels.select("device_id", F.col("arrival").alias("last_arrival"))
             if devices is not None:
                 seen = seen.union(devices.select("device_id", "last_arrival"))
-            state = seen.select("*", F.lit(None).cast(alarms.select(F.struct(*ALARM_COLUMNS)).schema[0].dataType)
+            state = seen.select("*", F.lit(None).cast(open_now.select(F.struct(*ALARM_COLUMNS)).schema[0].dataType)
                                 .alias("alarm"))
-            state = state.union(alarms.select("device_id", F.lit(None), F.struct(*ALARM_COLUMNS)))
+            state = state.union(open_now.select("device_id", F.lit(None), F.struct(*ALARM_COLUMNS)))
             append_batch(state.groupBy("device_id").agg(F.max("last_arrival").alias("last_arrival"),
                                                         F.max("alarm").alias("alarm")),
                          f"{work}/devices", label, column=BATCH_COLUMN)

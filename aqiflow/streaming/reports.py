@@ -3,16 +3,26 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aqiflow.functions.timecols import TS_TEXT_FORMAT, floor_hour, hour_bucket, parse_ts_text, ts_literal, ts_text
-from aqiflow.operators.hourly import score_columns, window_labels
-from aqiflow.operators.report import TRIGGER_MINUTES, finish_report, report_backfill, report_replay
-from aqiflow.sources.tables import append_batch, path_exists, read_batches
+from aqiflow.operators.hourly import LOOKBACK_HOURS
 from aqiflow.operators.ingest import POSITION_COLUMNS
+from aqiflow.operators.report import (
+    TRIGGER_MINUTES,
+    finish_report,
+    report_backfill,
+    report_hours,
+    reports_of_slices,
+    station_hours,
+)
+from aqiflow.operators.slices import SLICE_SCHEMA, merge_slices, slice_aggregates, trigger_slices, without_measures
+from aqiflow.sources.tables import append_batch, path_exists, read_batches, stage
 from aqiflow.streaming.activity import stream_station_activity
+from aqiflow.streaming.keyed_table import KeyedTable
 from aqiflow.streaming.readings import unseen_positions
 from aqiflow.streaming.sinks import BATCH_COLUMN, batch_label
 
@@ -22,6 +32,14 @@ REPORT_WATERMARK = "59 minutes"
 # Lateness after which an hour counts as closed.
 CLOSE_DELAY = dt.timedelta(minutes=1)
 
+# A broker partition this far behind the others is silent and holds no hour open.
+IDLE_AFTER = dt.timedelta(hours=2)
+
+# Scheduled reports are spaced evenly from here on.
+SCHEDULE_START = dt.datetime(1970, 1, 1)
+
+HOUR = dt.timedelta(hours=1)
+
 
 def live_report(readings: DataFrame, index_rows: DataFrame, h0: dt.datetime) -> DataFrame:
     """Report rows for the stations streaming in hour ``h0``, joined to a static station-hour index.
@@ -37,58 +55,123 @@ def live_report(readings: DataFrame, index_rows: DataFrame, h0: dt.datetime) ->
     return finish_report(active.join(index_rows, on="sensor_id", how="left"))
 
 
-def report_updates(readings: DataFrame, peaks: DataFrame, delay: str = REPORT_WATERMARK) -> DataFrame:
-    """Per station and hour, the report row as of the readings seen so far (update mode).
+def _hour_span(rows: DataFrame) -> tuple[dt.datetime, dt.datetime] | None:
+    """The first and last ``hour_start`` of ``rows``; none without rows."""
+    span = rows.agg(ts_text(F.min("hour_start")).alias("first"), ts_text(F.max("hour_start")).alias("last")).first()
+    return None if span["first"] is None else (parse_ts_text(span["first"]), parse_ts_text(span["last"]))
 
-    ``peaks``: CO and O3 peaks of stored history per station-hour
-    (:func:`aqiflow.operators.hourly.lookback_peaks`); the stream's own
-    readings can only raise them.
+
+class RollingReport:
+    """``foreachBatch`` function over station activity: a live view that follows the current hour.
+
+    The stations active in an hour are joined with its index rows from stored
+    history.  These are read when the stream reaches a new hour and kept until
+    it reaches the next; the hour just over is then written once more, from its
+    complete history, and not touched again.
     """
-    hours = (readings.filter(F.col("sensor_id").isNotNull())
-             .withWatermark("date_time", delay)
-             .groupBy(F.window("date_time", "1 hour").alias("w"), "sensor_id")
-             .agg(F.max("data_no2").alias("max_no2"), F.max("data_so2").alias("max_so2"),
-                  F.max("data_co").alias("max_co"), F.max("data_o3").alias("max_o3"),
-                  F.avg("temp").alias("temp_avg"), F.avg("humidity").alias("humidity_avg"))
-             .withColumn("hour_start", F.col("w.start")).drop("w"))
-    scored = (hours.join(peaks, on=["sensor_id", "hour_start"], how="left")
-              .withColumns({"max_co_8hrs": F.greatest("max_co", "stored_co"),
-                            "max_o3_8hrs": F.greatest("max_o3", "stored_o3")})
-              .select("sensor_id", *window_labels(F.col("hour_start")), "temp_avg", "humidity_avg", *score_columns()))
-    return finish_report(scored)
-
-
-def next_trigger(time: dt.datetime, every: dt.timedelta) -> dt.datetime:
-    """The first scheduled report at or after ``time``; reports are spaced evenly from 1970 on."""
-    start = dt.datetime(1970, 1, 1)
-    return start - (start - time) // every * every
-
-
-def scheduled_report_writer(spark: SparkSession, history, report_path: str, checkpoint: str, *,
-                            readings_path: str | None = None, every_minutes: int = TRIGGER_MINUTES):
+
+    def __init__(self, spark: SparkSession, history: Callable[[], DataFrame], table: KeyedTable, work: str):
+        self.spark, self.history, self.table, self.work = spark, history, table, work
+        self.hours: tuple[dt.datetime, dt.datetime] | None = None
+        self.index: DataFrame | None = None
+
+    def __call__(self, activity: DataFrame, batch_id: int) -> None:
+        active = activity.select(F.col("window_start").alias("hour_start"), "sensor_id")
+        span = _hour_span(active)
+        if span is not None and (self.hours is None or span[0] < self.hours[0] or span[1] > self.hours[1]):
+            shown = self.table.read(upto=batch_id - 1).select("hour_start", "sensor_id")
+            before = _hour_span(shown)
+            if before is not None and before[1] < span[1]:
+                active = active.union(shown.filter(F.col("hour_start") == ts_literal(before[1]))).distinct()
+                span = min(span[0], before[1]), span[1]
+            self.index = stage(station_hours(self.history(), hour_range=(span[0], span[1] + HOUR))
+                               .withColumn("hour_start", F.col("measure_window_end")), self.work)
+            self.hours = span
+        if span is None:
+            self.table.write(self.spark.createDataFrame([], self.table.schema), batch_id)
+        else:
+            joined = active.join(self.index, on=["hour_start", "sensor_id"], how="left")
+            self.table.write(finish_report(joined, extra=["hour_start"]), batch_id)
+
+
+def slice_table(spark: SparkSession, path: str, **options) -> KeyedTable:
+    """A table of mergeable station-hour aggregates; every micro-batch adds its own."""
+    return KeyedTable(spark, path, SLICE_SCHEMA, ["sensor_id", "hour_start", "trigger"], merge=merge_slices,
+                      cluster_by="hour_start", **options)
+
+
+def add_slices(table: KeyedTable, every_minutes: int = TRIGGER_MINUTES):
+    """``foreachBatch`` function that reduces new readings and adds them to a table of slices."""
+    return lambda readings, batch_id: table.write(trigger_slices(readings, SCHEDULE_START, every_minutes), batch_id)
+
+
+def hour_totals(readings: DataFrame, delay: str = REPORT_WATERMARK) -> DataFrame:
+    """The stream's own aggregates per station and hour so far (update mode); hours behind the watermark are final."""
+    return (readings.filter(F.col("sensor_id").isNotNull()).withWatermark("date_time", delay)
+            .groupBy(F.window("date_time", "1 hour").alias("w"), "sensor_id").agg(*slice_aggregates())
+            .withColumns({"hour_start": F.col("w.start"), "trigger": F.lit(0).cast("long")}).drop("w"))
+
+
+def report_update_writer(stored: KeyedTable, arrived: KeyedTable, report: KeyedTable):
+    """``foreachBatch`` function over :func:`hour_totals`: the report rows that changed hours affect.
+
+    An hour's CO and O3 count in the ten hours after it, so a late reading also
+    revises those.  Rows come from at most eleven hourly aggregates per
+    station, of ``stored`` history and of what has ``arrived``.
+    """
+    def write(totals: DataFrame, batch_id: int) -> None:
+        arrived.write(totals, batch_id)
+        changed = arrived.changes(batch_id).select("sensor_id", "hour_start")
+        span = _hour_span(changed)
+        if span is None:
+            return
+        reach = dt.timedelta(hours=LOOKBACK_HOURS)
+        near = F.col("hour_start").between(ts_literal(span[0] - reach), ts_literal(span[1] + reach))
+        hours = (stored.read().unionByName(arrived.read(upto=batch_id)).filter(near)
+                 .join(changed.select("sensor_id").distinct(), "sensor_id", "left_semi"))
+        ahead = F.explode(F.sequence(F.lit(0), F.lit(LOOKBACK_HOURS)))
+        affected = (changed.select("sensor_id", "hour_start", ahead.alias("ahead"))
+                    .select("sensor_id", (F.col("hour_start") + F.make_dt_interval(hours=F.col("ahead")))
+                            .alias("measure_window_end")).distinct())
+        rows = report_hours(merge_slices(hours, ["sensor_id", "hour_start"]))
+        report.write(rows.join(affected, ["sensor_id", "measure_window_end"], "left_semi"), batch_id)
+    return write
+
+
+def scheduled_report_writer(stored: KeyedTable, refresh: Callable[[], None], report: KeyedTable, arrived: KeyedTable, *,
+                            readings_path: str | None = None, checkpoint: str = "",
+                            every_minutes: int = TRIGGER_MINUTES):
     """``foreachBatch`` function: the scheduled reports of the time a micro-batch covers.
 
     A micro-batch of one interval gives one report, a backlog one for each
-    interval.  Stations of the batch are scored against stored history:
-    ``history()`` is read anew for every batch.  With ``readings_path``, the
-    batch is first appended to that table, and the history includes it.
+    interval.  Stations of the batch are scored against stored history, of
+    which ``refresh`` first adds what is new to ``stored``; a report then reads
+    its lookback as one to three slices per station and hour, never readings.
+    With ``readings_path``, the batch is appended to that table, and what has
+    ``arrived`` counts as history too.
     """
     def write(batch: DataFrame, batch_id: int) -> None:
-        label = batch_label(checkpoint, batch_id)
-        stored = history()
         if readings_path is not None:
+            label = batch_label(checkpoint, batch_id)
             append_batch(batch, readings_path, label, column=BATCH_COLUMN)
-            added = spark.read.parquet(readings_path)
-            batch = added.filter(F.col(BATCH_COLUMN) == label).drop(BATCH_COLUMN)
-            # A retried batch must not see what later ones added.
-            stored = stored.unionByName(added.filter(F.col(BATCH_COLUMN) <= label).drop(BATCH_COLUMN))
-        span = batch.agg(ts_text(F.min("date_time")).alias("first"), ts_text(F.max("date_time")).alias("last")).first()
-        if span["first"] is None:
+            batch = batch.sparkSession.read.schema(batch.schema).parquet(f"{readings_path}/{BATCH_COLUMN}={label}")
+        add_slices(arrived, every_minutes)(batch, batch_id)
+        sent = arrived.changes(batch_id)
+        span = _hour_span(sent)
+        if span is None:
             return
-        every = dt.timedelta(minutes=every_minutes)
-        first, last = (next_trigger(parse_ts_text(t), every) for t in span)
-        rows = report_replay(stored, first, last + dt.timedelta(microseconds=1), every_minutes=every_minutes, batch=batch)
-        append_batch(rows, report_path, label, column=BATCH_COLUMN)
+        refresh()
+        history = stored.read()
+        if readings_path is not None:  # a retried batch must not see what later ones added
+            history = history.unionByName(arrived.read(upto=batch_id))
+        history = history.filter(F.col("hour_start").between(
+            ts_literal(span[0] - dt.timedelta(hours=LOOKBACK_HOURS)), ts_literal(span[1])))
+        slices = (history.withColumns({"stored": F.lit(True), "active": F.lit(False)})
+                  .unionByName(without_measures(sent).withColumns({"stored": F.lit(False), "active": F.lit(True)})))
+        first, last = sent.agg(F.min("trigger"), F.max("trigger")).first()
+        rows = reports_of_slices(merge_slices(slices, flags=["stored", "active"]), SCHEDULE_START,
+                                 range(first, last + 1), every_minutes=every_minutes)
+        report.write(rows, batch_id)
     return write
 
 
@@ -98,8 +181,9 @@ class ClosedHourReporter:
     Every micro-batch of readings (carrying their broker position) is stored
     as its own partition of a readings table, without positions the table
     already holds, so broker replays count once.  An hour closes when every
-    broker partition seen so far has delivered a reading ``close_delay`` past
-    its end.  Closed hours are reported from the stored readings (only their
+    broker partition has delivered a reading ``close_delay`` past its end;
+    partitions that lag ``idle_after`` behind the furthest are silent and not
+    waited for.  Closed hours are reported from the stored readings (only their
     lookback is scanned) and appended to the report table.  A reading that
     comes after its hour was reported goes to the ``late`` table as well; it
     still counts in the lookback of later hours.  All writes are keyed by the
@@ -109,14 +193,14 @@ class ClosedHourReporter:
     """
 
     def __init__(self, spark: SparkSession, root: str, checkpoint: str,
-                 close_delay: dt.timedelta = CLOSE_DELAY):
+                 close_delay: dt.timedelta = CLOSE_DELAY, idle_after: dt.timedelta = IDLE_AFTER):
         self.spark = spark
         self.readings_path = f"{root}/readings"
         self.report_path = f"{root}/report"
         self.late_path = f"{root}/late"
         self.progress_path = f"{root}/progress"
         self.checkpoint = checkpoint
-        self.close_delay = close_delay
+        self.close_delay, self.idle_after = close_delay, idle_after
         self.final_label = batch_label(checkpoint, 0).split("-")[0] + "-final"
 
     def _progress_before(self, label: str) -> tuple[dict[int, dt.datetime], dt.datetime | None]:
@@ -162,7 +246,8 @@ class ClosedHourReporter:
         for r in new.groupBy("partition_id").agg(ts_text(F.max("date_time")).alias("t")).collect():
             reached[r["partition_id"]] = max(parse_ts_text(r["t"]), reached.get(r["partition_id"], dt.datetime.min))
         if reached:
-            boundary = floor_hour(min(reached.values()) - self.close_delay)
+            awake = max(reached.values()) - self.idle_after
+            boundary = floor_hour(min(t for t in reached.values() if t >= awake) - self.close_delay)
             if closed is None or boundary > closed:
                 self._report(closed, boundary, label)
                 closed = boundary

@@ -4,12 +4,9 @@ from __future__ import annotations
 
 import hashlib
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from aqiflow.sources.tables import append_batch
-
 BATCH_COLUMN = "_batch"
 
 
@@ -18,28 +15,12 @@ def batch_label(checkpoint: str, batch_id: int) -> str:
     return f"{hashlib.sha1(checkpoint.encode()).hexdigest()[:10]}-{batch_id:012d}"
 
 
-def changelog_writer(path: str, checkpoint: str, transform=None):
-    """``foreachBatch`` function appending each batch as its own partition of a change log.
-
-    A retried batch rewrites its own partition, so the log never holds a
-    batch twice.
-    """
-    def write(df: DataFrame, batch_id: int) -> None:
-        rows = transform(df, batch_id) if transform is not None else df
-        append_batch(rows, path, batch_label(checkpoint, batch_id), column=BATCH_COLUMN)
-    return write
-
-
-def latest_by_key(spark: SparkSession, path: str, keys: list[str], schema=None) -> DataFrame:
-    """Current state of an update-mode change log: the last written row of every key.
-
-    A partially aggregated ``max_by`` per key, so no key's history is
-    gathered in one place.
-    """
-    log = spark.read.parquet(path) if schema is None else spark.read.schema(schema).parquet(path)
-    values = [c for c in log.columns if c not in keys and c != BATCH_COLUMN]
-    latest = log.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col(BATCH_COLUMN)).alias("v"))
-    return latest.select(*keys, *[F.col(f"v.{c}").alias(c) for c in values])
+def start_batches(df: DataFrame, write, checkpoint: str, *, mode: str = "append",
+                  every: str | None = None) -> StreamingQuery:
+    """Start ``write`` on micro-batches of what there is, or of what each interval ``every`` brings."""
+    when = {"availableNow": True} if every is None else {"processingTime": every}
+    return (df.writeStream.outputMode(mode).foreachBatch(write)
+            .option("checkpointLocation", checkpoint).trigger(**when).start())
 
 
 def run_to_end(query: StreamingQuery) -> None:

@@ -7,7 +7,7 @@ from aqiflow.streaming.alarms import ALARM_COLUMNS
 from tests import brute
 from tests.compare import assert_same_rows, spark_pandas
 from tests.test_brute_force import frame, load
-from tests.test_streaming import run_with_restart
+from tests.test_streaming import a_quarter, run_with_restart
 
 
 def expected_alarms(messages):
@@ -43,5 +43,6 @@ def test_alarms_of_one_batch(spark, data_root, scale):
 
 def test_alarms_survive_a_restart(spark, data_root):
     data_dir = f"{data_root}/sf0.01"
-    got = run_with_restart(streams.stream_pollution_alarms, spark, data_dir, "sensor_messages")
+    got = run_with_restart(streams.stream_pollution_alarms, spark, data_dir, "sensor_messages",
+                           **a_quarter(spark, data_dir))
     assert_same_rows(spark_pandas(got), expected_alarms(load(data_dir, "sensor_messages")))

@@ -128,10 +128,11 @@ def test_only_whole_json_objects_decode(spark):
 
     use_utc(spark)
     good = '{"deviceId":"s1","CO":1.5}'
-    bodies = [good, "{'deviceId':'s1','CO':1.5}", good + " trailing", good + good, '{"deviceId":"s1","CO":1,"CO":1.5}', "[1]", ""]
+    bodies = [good, "{'deviceId':'s1','CO':1.5}", good + " trailing", good + good, '{"deviceId":"s1","CO":1,"CO":1.5}', "[1]", "",
+              good + ',"x":2', '1,"b":' + good, good + ' , "b":' + good, '{"deviceId":"s1","CO":1.5,"more":{"a":1} , "b":[{}, 2]}']
     rows = spark.createDataFrame([(i, bytearray(b.encode()), "s1") for i, b in enumerate(bodies)],
                                  "i int, body binary, device_id string")
     decoded = rows.select("i", decode_body(F.col("body"), SENSOR_PAYLOAD_SCHEMA).alias("p")).orderBy("i").collect()
-    assert [r.p is not None and r.p.CO == 1.5 for r in decoded] == [True, False, False, False, True, False, False]
+    assert [r.p is not None and r.p.CO == 1.5 for r in decoded] == [True, False, False, False, True, False, False, False, False, False, True]
     status = [r.status for r in classify_messages(rows).orderBy("i").collect()]
-    assert status == ["ok", "malformed", "malformed", "malformed", "ok", "malformed", "malformed"]
+    assert status == ["ok", "malformed", "malformed", "malformed", "ok"] + ["malformed"] * 5 + ["ok"]
