@@ -16,6 +16,7 @@ from aqiflow.llm.line_dedup import remove_repeated_passages
 from aqiflow.llm.mixing import count_tokens, mix, text_domain
 from aqiflow.llm.quality import quality_verdicts
 from aqiflow.llm.secrets import secret_report
+from aqiflow.llm.spelling import count_words, spelling_variants
 from aqiflow.llm.token_files import id_checksums, read_tokens, write_tokens
 from aqiflow.llm.toxicity import toxicity_scores
 from aqiflow.session import run_dir
@@ -85,3 +86,8 @@ def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Text statistics of every document and whether it is good enough to train on."""
     return quality_verdicts(table(spark, data_dir, "documents"), table(spark, data_dir, "labels"))
+
+
+def document_spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Words of all documents, each with the frequent word that it probably misspells."""
+    return spelling_variants(count_words(table(spark, data_dir, "documents")))
