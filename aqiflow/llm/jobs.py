@@ -7,8 +7,10 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from aqiflow.llm.additive_model import quality_scores
 from aqiflow.llm.common import table
 from aqiflow.llm.decontamination import contamination_report
+from aqiflow.llm.hard_negatives import hard_negatives
 from aqiflow.llm.html_text import extract_text
 from aqiflow.llm.jaccard_join import similar_components
 from aqiflow.llm.licenses import license_report
@@ -18,7 +20,7 @@ from aqiflow.llm.quality import quality_verdicts
 from aqiflow.llm.secrets import secret_report
 from aqiflow.llm.spelling import count_words, spelling_variants
 from aqiflow.llm.token_files import id_checksums, read_tokens, write_tokens
-from aqiflow.llm.toxicity import toxicity_scores
+from aqiflow.llm.toxicity import held_out, toxicity_scores
 from aqiflow.session import run_dir
 
 # Wanted shares of the training mix among siblings; sources weigh alike.
@@ -91,3 +93,16 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     """Words of all documents, each with the frequent word that it probably misspells."""
     return spelling_variants(count_words(table(spark, data_dir, "documents")))
+
+
+def embedding_hard_negatives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hard negatives for every hundredth vector, with labels mixed up a little for rows that seven divides."""
+    vec_id = F.col("vec_id")
+    rows = table(spark, data_dir, "embeddings").withColumn(
+        "label", F.when(vec_id % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label")))
+    return hard_negatives(rows, vec_id % 100 == 0)
+
+
+def document_quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality of every document by an additive model, learnt from the labelled ones."""
+    return quality_scores(table(spark, data_dir, "documents"), table(spark, data_dir, "labels"), held_out("doc_id"))
