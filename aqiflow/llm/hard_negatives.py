@@ -49,7 +49,7 @@ def valid_vectors(rows: DataFrame, scale: int) -> DataFrame:
     length = kept.agg(F.mode(F.size("embedding"), True)).first()[0]
     scaled = F.transform("embedding", lambda x: F.floor(x.cast("double") * scale).cast("double"))
     return (kept.filter(F.size("embedding") == F.lit(length))
-            .select(F.col("vec_id").cast("long"), F.struct(F.col("label").cast("long"), scaled.alias("vector")).alias("row"))
+            .select(F.col("vec_id").cast("long"), F.struct(F.col("label").cast("long").alias("label"), scaled.alias("vector")).alias("row"))
             .groupBy("vec_id").agg(F.min("row").alias("row")).select("vec_id", "row.*"))
 
 
