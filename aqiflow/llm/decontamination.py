@@ -1,10 +1,10 @@
 """Finds benchmark passages in a corpus with a positional inverted index.
 
-The index holds a posting (document, position) for every occurrence of a test
-term.  A phrase is looked up by its rarest terms: the postings of the rarest one,
+The index holds a posting (document, position) for every occurrence of a term.
+A phrase is looked up by its rarest terms: the postings of the rarest one,
 moved back by its offset in the phrase, are intersected with those of the next
-rarest.  What is left is compared word by word.  Common terms' long posting
-lists are therefore never joined.
+rarest.  What is left is compared word by word.  Terms are therefore counted
+first, and those that are no phrase's rarest two are left out of the index.
 """
 
 from __future__ import annotations
@@ -31,27 +31,37 @@ def phrases_of(items: DataFrame, size: int = 10) -> DataFrame:
             .withColumn("n", F.size("phrase")))
 
 
+def _postings(docs: DataFrame, terms: DataFrame) -> DataFrame:
+    postings = docs.select("doc_id", F.posexplode(words(F.col("text"))).alias("pos", "term"))
+    return postings.join(terms, "term").select("term", "doc_id", "pos")
+
+
 def build_index(docs: DataFrame, terms: DataFrame) -> DataFrame:
     """Postings (term, doc_id, pos) of the given terms in all documents, stored in the shared folder."""
-    postings = docs.select("doc_id", F.posexplode(words(F.col("text"))).alias("pos", "term"))
-    return stored(postings.join(terms, "term").select("term", "doc_id", "pos"), "postings")
+    return stored(_postings(docs, terms), "postings")
 
 
-def _ranked_terms(phrases: DataFrame, index: DataFrame) -> DataFrame:
+def _frequencies(postings: DataFrame) -> DataFrame:
+    return postings.groupBy("term").agg(F.count(F.lit(1)).alias("postings"))
+
+
+def _ranked_terms(phrases: DataFrame, frequency: DataFrame) -> DataFrame:
     """Every phrase's terms and offsets, the rarest first; phrases with a term no document holds are left out."""
-    frequency = index.groupBy("term").agg(F.count(F.lit(1)).alias("postings"))
     each = phrases.select("phrase", "n", F.posexplode("phrase").alias("offset", "term")).join(frequency, "term")
     own = Window.partitionBy("phrase")
     return (each.withColumn("present", F.count(F.lit(1)).over(own)).filter("present = n")
             .withColumn("rank", F.row_number().over(own.orderBy("postings", "offset"))))
 
 
-def phrase_candidates(index: DataFrame, phrases: DataFrame) -> DataFrame:
+def phrase_candidates(docs: DataFrame, phrases: DataFrame) -> DataFrame:
     """doc_id, start, phrase: places where a phrase's two rarest terms stand at the right distance."""
-    ranked = _ranked_terms(phrases, index)
+    terms = stored(phrases.select(F.explode("phrase").alias("term")).distinct(), "test-terms")
+    ranked = _ranked_terms(phrases, _frequencies(_postings(docs, terms)))
     rarest = stored(ranked.filter("rank <= 2").groupBy("phrase").agg(
         F.min_by(F.struct("term", "offset"), "rank").alias("first"),
         F.max_by(F.struct("term", "offset"), "rank").alias("second")), "rarest-terms")
+    index = build_index(docs, stored(rarest.select(F.explode(F.array("first.term", "second.term")).alias("term")).distinct(),
+                                     "indexed-terms"))
     first = (index.join(rarest.select("phrase", "second", F.col("first.term").alias("term"),
                                       F.col("first.offset").alias("offset")), "term")
              .select("doc_id", "phrase", (F.col("pos") - F.col("offset")).alias("start"), "second")
@@ -66,7 +76,7 @@ def proximity_matches(index: DataFrame, phrases: DataFrame, within: int) -> Data
 
     Order and repeats of the terms don't matter.
     """
-    ranked = _ranked_terms(phrases, index)
+    ranked = _ranked_terms(phrases, _frequencies(index))
     rarest = ranked.filter("rank = 1").select("phrase", "term")
     distinct = F.array_distinct("phrase")
     centres = index.join(rarest, "term").select("doc_id", "pos", "phrase", F.explode(distinct).alias("term"))
@@ -97,10 +107,8 @@ def contamination_report(docs: DataFrame, items: DataFrame, size: int = 10) -> D
     if there are no items.  doc_id must be unique.
     """
     phrases = stored(phrases_of(items, size), "phrases")
-    terms = stored(phrases.select(F.explode("phrase").alias("term")).distinct(), "test-terms")
-    index = build_index(docs, terms)
     # At most one candidate per position and phrase of a document.
-    candidates = (phrase_candidates(index, phrases).join(phrases.select("phrase", "item_ids"), "phrase")
+    candidates = (phrase_candidates(docs, phrases).join(phrases.select("phrase", "item_ids"), "phrase")
                   .groupBy("doc_id").agg(F.array_sort(F.collect_list(F.struct("start", "phrase", "item_ids")))
                                          .alias("candidates")))
     own = F.col("words")
