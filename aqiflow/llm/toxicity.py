@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from aqiflow.llm.common import ship_package
+from aqiflow.llm.common import ship_package, stored
 
 LENGTHS = (4, 5, 6, 7)
 # ASCII characters other than letters and digits count as a word's edge.
@@ -90,22 +90,29 @@ def _sum_shares(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                                 "x": np.bincount(at, x, len(grams)), "xx": np.bincount(at, x * x, len(grams))})
 
 
-def fit(labelled: DataFrame, *, max_rows: int = 6000, max_features: int = 2000, min_texts: int = 4,
+def labelled_texts(docs: DataFrame, labels: DataFrame, *, max_rows: int = 6000) -> DataFrame:
+    """text and toxic (0 or 1) of at most ``max_rows`` labelled documents, in the order of a hash of their ids.
+
+    The rows are chosen from the labels alone, so that documents are read once
+    and only these texts are moved.
+    """
+    chosen = (labels.filter("toxic is not null").select("doc_id", F.col("toxic").cast("int").alias("toxic"))
+              .orderBy(F.xxhash64("doc_id")).limit(max_rows))
+    return stored(docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("text", "toxic"), "labelled-texts")
+
+
+def fit(sample: DataFrame, *, max_features: int = 2000, min_texts: int = 4,
         min_sigma: float = 2.5, smoothing: float = 1e-5, penalty: float = 1e-5, toxic_weight: float = 3.0,
         steps: int = 500) -> ToxicityModel:
-    """Learn from rows of doc_id, text and toxic (0 or 1).
+    """Learn from the text and toxic (0 or 1) of a bounded sample, see :func:`labelled_texts`.
 
-    At most ``max_rows`` rows, in the order of a hash of their ids, and at most
-    ``max_features`` n-grams are used, so that the model's size and the memory
+    At most ``max_features`` n-grams are used, so that the model's size and the memory
     to fit it are bounded.  A toxic text counts ``toxic_weight`` times, as they are
     few and a miss is worse than a false alarm.  With one class only, the model gives that class's share.
     """
-    ship_package(labelled.sparkSession)
-    ids = labelled.filter("toxic is not null").select("doc_id", "toxic")
-    chosen = ids.orderBy(F.xxhash64("doc_id")).limit(max_rows)  # at most max_rows ids are broadcast
-    sample = labelled.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select(
-        "text", F.col("toxic").cast("int").alias("toxic"))
-    sizes = {r["toxic"]: r["count"] for r in chosen.groupBy("toxic").count().collect()}
+    ship_package(sample.sparkSession)
+    sample = sample.filter("toxic is not null").select("text", F.col("toxic").cast("int").alias("toxic"))
+    sizes = {r["toxic"]: r["count"] for r in sample.groupBy("toxic").count().collect()}
     n = {toxic: sizes.get(toxic, 0) for toxic in (0, 1)}
     share = (n[1] + 0.5) / (n[0] + n[1] + 1)
     none = ToxicityModel(np.empty(0, np.uint64), np.empty(0), float(np.log(share / (1 - share))))
@@ -182,8 +189,7 @@ def held_out(doc_id: str) -> Column:
 
 def toxicity_scores(docs: DataFrame, labels: DataFrame, *, threshold: float = 0.7) -> DataFrame:
     """Score every document with a model learnt from the labelled ones that aren't held out."""
-    known = labels.filter(~held_out("doc_id")).select("doc_id", "toxic")
-    model = fit(docs.select("doc_id", "text").join(known, "doc_id"))
+    model = fit(labelled_texts(docs, labels.filter(~held_out("doc_id"))))
     return score(docs.select("doc_id", "text"), model).select(
         "doc_id", held_out("doc_id").alias("held_out"), F.col("toxic_score").alias("score"),
         (F.col("toxic_score") >= threshold).cast("int").alias("predicted"))
