@@ -15,14 +15,13 @@ from aqiflow.llm.jaccard_join import similar_components
 from aqiflow.llm.jobs import MIX_WEIGHTS, tokenizer_path
 from aqiflow.llm.mixing import count_tokens, mix, text_domain
 from aqiflow.llm.token_files import id_checksums, read_tokens, write_tokens
-from aqiflow.llm.toxicity import fit, held_out, score
+from aqiflow.llm.toxicity import fit, held_out, labelled_texts, score
 from aqiflow.session import run_dir
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str, threshold: float = 0.7) -> DataFrame:
     """Drop documents that a classifier learnt from the labelled ones takes for toxic."""
-    labels = table(spark, data_dir, "labels").filter(~held_out("doc_id")).select("doc_id", "toxic")
-    model = fit(docs.select("doc_id", "text").join(labels, "doc_id"))
+    model = fit(labelled_texts(docs, table(spark, data_dir, "labels").filter(~held_out("doc_id"))))
     return score(docs, model).filter(F.col("toxic_score") < threshold).select(docs.columns)
 
 
