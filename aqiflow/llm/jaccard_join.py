@@ -195,8 +195,10 @@ def similar_components(docs: DataFrame, *, size: int = 4, percent: int = 85) ->
     sets = _sets_of(docs, groups.select("doc"), size)
     matrix = stored(postings.drop("times").join(groups, "doc"), "token-groups")
 
-    first = matrix.select("doc", "gid", F.min("gid").over(token).alias("other")).filter("gid <> other")
-    pairs = stored(first.select("doc", F.col("other").alias("gid")).distinct(), "first-pairs")
+    # Of these meetings, only those that many tokens call for are worth moving whole sets; the second round sees to the rest.
+    first = matrix.select("doc", "n", "gid", F.min("gid").over(token).alias("other")).filter("gid <> other")
+    pairs = stored(first.groupBy("doc", "n", F.col("other").alias("gid")).count()
+                   .filter(F.col("count") >= 1 + F.floor(smallest / 20)).select("doc", "gid"), "first-pairs")
     links = stored(_open_groups(sets, groups, pairs, percent), "links")
     found = components(links)
 
@@ -231,7 +233,7 @@ def similar_components(docs: DataFrame, *, size: int = 4, percent: int = 85) ->
     more = stored(more, "more-pairs")
     if not more.isEmpty():
         hosts = groups.join(more.select("gid").distinct(), "gid", "left_semi")
-        late = _open_groups(sets, hosts, more, percent)
+        late = stored(_open_groups(sets, hosts, more, percent), "late-links")
         found = components(late.union(found.select(F.col("component").alias("a"), F.col("node").alias("b"))))
 
     linked = (members.join(found.withColumnRenamed("node", "doc"), "doc", "left")
