@@ -129,17 +129,21 @@ def rules() -> list[tuple[str, str, int, float, str]]:
     """Label, keyword, priority, confidence and pattern of every rule."""
     named = [(label, keyword, priority, confidence, around.format(name=name))
              for priority, confidence, around in STATEMENTS for label, keyword, name in LICENSES]
-    any_name = r"[a-z]+(?: [0-9])*(?: clause)?"
     short = [rule for name, label in SHORT_NAMES.items() for rule in (
         (label, f"license identifier {name}", 1, 1.0, f"spdx license identifier {name}"),
-        # The second and later names of an SPDX expression.
-        (label, "license identifier", 1, 1.0, f"{any_name} (?:or|and) {name}"),
         (label, f"license {name}", 3, 0.9, f"license {name}"),
         (label, f"licence {name}", 3, 0.9, f"licence {name}"))]
     texts = [(label, words.split("|")[0], 2, 0.95, words.replace("|", "", 1)) for label, words in TEXTS]
     return [(*rule, f"(?<= )(?:{pattern})(?= )") for *rule, pattern in [*named, *short, *texts]]
 
 
+def _tag_each_name(words: Column) -> Column:
+    """SPDX expressions with the tag before each of their names, so that later ones are stated like the first."""
+    tag = "spdx license identifier "
+    # \\G goes on where the match before ended, so only names that follow a tag count.
+    return F.regexp_replace(words, rf"((?<= ){tag}|\G(?!^))([a-z]+(?: [0-9]+)*(?: clause)?) (?:or|and) (?=[a-z0-9])", f"$1$2 {tag}")
+
+
 def _rule_array(table: list[tuple[str, str, int, float, str]]) -> Column:
     names = ("label", "keyword", "priority", "confidence", "pattern")
     return F.array(*[F.struct(*[F.lit(v).alias(n) for n, v in zip(names, row)]) for row in table])
@@ -210,7 +214,7 @@ def license_report(docs: DataFrame) -> DataFrame:
                                  F.when(_may_match(F.col("text"), [*base, *table]), spaced).alias("words")), "license-words")
     words = F.coalesce("words", F.lit(" "))
     found = (counted.withColumns({"base": _detections(words, _rule_array(base)),
-                                  "more": _resolve(_detections(words, _rule_array(table)))}))
+                                  "more": _resolve(_detections(_tag_each_name(words), _rule_array(table)))}))
 
     def labels(*columns: Column) -> Column:
         return F.array_join(F.array_sort(F.array_distinct(F.concat(*columns))), ",")

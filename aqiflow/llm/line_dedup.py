@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from aqiflow.llm.common import stored
+from aqiflow.llm.common import free_name, stored
 
 # After every line and sentence without spaces, and between about one in four pairs of words.
 # Letters outside ASCII always meet the condition: more cuts cost time, not passages.
@@ -118,6 +118,8 @@ def _without(text: Column, gone: Column) -> Column:
 def remove_repeated_passages(docs: DataFrame, *, min_words: int = 50, min_lines: int = 2, min_chars: int = 40) -> DataFrame:
     """All columns of ``docs``, the text without repeated passages, and ``removed_chunks``, their number.
 
+    A column of that name is replaced.
+
     A passage has at least ``min_words`` words, or ``min_lines`` lines and
     ``min_chars`` characters.  The first by doc_id and position is the one kept.
     Null texts stay null; a text of nothing but repeats becomes empty.  doc_id must
@@ -147,8 +149,9 @@ def remove_repeated_passages(docs: DataFrame, *, min_words: int = 50, min_lines:
     gone = (compared.select("doc_id", F.transform(F.filter("found", long_enough), lambda s: F.struct(
                 s["start"].alias("start"), s["end"].alias("end"))).alias("found"))
             .groupBy("doc_id").agg(_merged(F.flatten(F.collect_list("found"))).alias("gone")).filter(F.size("gone") > 0))
-    cleaned = docs.join(stored(gone, "repeated-passages"), "doc_id", "left")
+    found = free_name(docs, "gone")
+    cleaned = docs.join(stored(gone.withColumnRenamed("gone", found), "repeated-passages"), "doc_id", "left")
     return cleaned.select(*[
-        F.when(F.col("gone").isNull(), F.col("text")).otherwise(_without(F.col("text"), F.col("gone"))).alias("text")
-        if c == "text" else F.col(c) for c in docs.columns],
-        F.coalesce(F.size("gone"), F.lit(0)).alias("removed_chunks"))
+        F.when(F.col(found).isNull(), F.col("text")).otherwise(_without(F.col("text"), F.col(found))).alias("text")
+        if c == "text" else F.col(c) for c in docs.columns if c != "removed_chunks"],
+        F.coalesce(F.size(found), F.lit(0)).alias("removed_chunks"))

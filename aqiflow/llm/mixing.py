@@ -78,7 +78,8 @@ def _cuts(docs: DataFrame, leaves: DataFrame, levels: list[str], seed: int) -> D
 
 def mix(docs: DataFrame, weights: dict[str, dict[str, float]], n_tokens: Column, *, target_tokens: float | None = None,
         target_share: float | None = None, max_epochs: int = 1, seed: int = 1) -> DataFrame:
-    """All columns of ``docs`` for each taken document, with ``epoch`` and ``n_tokens``.
+    """All columns of ``docs`` for each taken document, with ``epoch`` and ``n_tokens``,
+    which replace columns of these names.
 
     The budget is ``target_tokens``, or ``target_share`` of the corpus's tokens.  A
     document is repeated in up to ``max_epochs`` epochs where its leaf is short.
@@ -102,12 +103,14 @@ def mix(docs: DataFrame, weights: dict[str, dict[str, float]], n_tokens: Column,
     plan = stored(leaves.join(_cuts(counted, partial, levels, seed), levels, "left")
                   .select(*[F.col(level).alias(f"_{level}") for level in levels], "epochs", "cut"), "leaf-plan")
     epoch = F.explode(F.sequence(F.lit(0), F.lit(max_epochs - 1))).alias("epoch")
-    on = [keys[level] == F.col(f"_{level}") for level in levels]
-    taken = docs.withColumn("n_tokens", n_tokens.cast("long")).join(plan, on).select(
-        *docs.columns, "n_tokens", "epochs", "cut", epoch)
-    return taken.filter((F.col("epoch") < F.col("epochs"))
-                        | (F.col("epoch") == F.col("epochs")) & (_place(seed, F.col("epochs")) < F.col("cut"))
-                        ).drop("epochs", "cut")
+    # Packed, so that no column of the documents can clash with the plan's.
+    packed = docs.select("doc_id", F.struct(*docs.columns).alias("doc"), n_tokens.cast("long").alias("n_tokens"),
+                         *[k.alias(f"own_{i}") for i, k in enumerate(keys.values())])
+    on = [F.col(f"own_{i}") == F.col(f"_{level}") for i, level in enumerate(levels)]
+    taken = packed.join(plan, on).select("doc_id", "doc", "n_tokens", "epochs", "cut", epoch).filter((F.col("epoch") < F.col("epochs"))
+        | (F.col("epoch") == F.col("epochs")) & (_place(seed, F.col("epochs")) < F.col("cut")))
+    return taken.select(*[F.col("doc")[c].alias(c) for c in docs.columns if c not in ("n_tokens", "epoch")],
+                        "n_tokens", "epoch")
 
 
 def _count(text: Column, characters: str) -> Column:

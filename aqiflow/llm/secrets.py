@@ -97,8 +97,11 @@ def with_findings(texts: DataFrame, ledger_path: str, text_column: str = "text")
     """Add ``findings``, ordered by start and kind, of the current rules to every row."""
     spark = texts.sparkSession
     current = F.array(*map(F.lit, _current_rules()))
-    found = (_read_ledger(spark, ledger_path).filter(F.arrays_overlap("rules", current) & (F.size("findings") > 0))
-             .groupBy("blob").agg(F.array_sort(F.flatten(F.collect_list("findings"))).alias("findings")))
+    # A row may hold findings of rules that have changed since; newer rows have those of their successors.
+    kinds = F.transform(F.array_intersect("rules", current), lambda r: F.split_part(r, F.lit("@"), F.lit(1)))
+    found = (_read_ledger(spark, ledger_path)
+             .select("blob", F.filter("findings", lambda f: F.array_contains(kinds, f["kind"])).alias("findings"))
+             .filter(F.size("findings") > 0).groupBy("blob").agg(F.array_sort(F.flatten(F.collect_list("findings"))).alias("findings")))
     return (texts.withColumn("_blob", blob_id(F.col(text_column)))
             .join(found.withColumnRenamed("blob", "_blob"), "_blob", "left").drop("_blob")
             .withColumn("findings", F.coalesce("findings", F.array().cast(found.schema["findings"].dataType))))

@@ -168,16 +168,17 @@ def _logistic(x: np.ndarray, y: np.ndarray, counts: np.ndarray, penalty: float,
     return w[:-1].astype(float), float(w[-1])
 
 
-def score(docs: DataFrame, model: ToxicityModel, *, text_column: str = "text") -> DataFrame:
-    """All columns of ``docs`` and ``toxic_score`` between 0 and 1."""
+def score(docs: DataFrame, model: ToxicityModel, *, text_column: str = "text", score_column: str = "toxic_score") -> DataFrame:
+    """All columns of ``docs`` and ``score_column``, between 0 and 1, in place of a column of that name."""
+    docs = docs.drop(score_column)
     ship_package(docs.sparkSession)
     at = docs.columns.index(text_column)
-    schema = docs.withColumn("toxic_score", F.lit(0.0)).schema
+    schema = docs.withColumn(score_column, F.lit(0.0)).schema
 
     def add_scores(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
             scores = pa.array([model.score(t) for t in b.column(at).to_pylist()], pa.float64())
-            yield pa.RecordBatch.from_arrays([*b.columns, scores], names=[*b.schema.names, "toxic_score"])
+            yield pa.RecordBatch.from_arrays([*b.columns, scores], names=[*b.schema.names, score_column])
 
     return docs.mapInArrow(add_scores, schema)
 
