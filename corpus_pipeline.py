@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aqiflow.llm.common import stored, table
+from aqiflow.llm.common import free_name, stored, table
 from aqiflow.llm.decontamination import contamination_report
 from aqiflow.llm.jaccard_join import similar_components
 from aqiflow.llm.jobs import MIX_WEIGHTS, tokenizer_path
@@ -22,7 +22,8 @@ from aqiflow.session import run_dir
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str, threshold: float = 0.7) -> DataFrame:
     """Drop documents that a classifier learnt from the labelled ones takes for toxic."""
     model = fit(labelled_texts(docs, table(spark, data_dir, "labels").filter(~held_out("doc_id"))))
-    return score(docs, model).filter(F.col("toxic_score") < threshold).select(docs.columns)
+    own = free_name(docs, "toxic_score")
+    return score(docs, model, score_column=own).filter(F.col(own) < threshold).select(docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -39,8 +40,9 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Cut plentiful domains, languages and sources back towards the wanted mix, to 0.9 of the tokens."""
-    with_domain = docs.withColumn("domain", text_domain(F.col("text")))
-    return mix(with_domain, MIX_WEIGHTS, count_tokens(F.col("text")), target_share=0.9).select(docs.columns)
+    packed = docs.select("doc_id", "text", "lang", "source", text_domain(F.col("text")).alias("domain"),
+                         F.struct(*docs.columns).alias("row"))
+    return mix(packed, MIX_WEIGHTS, count_tokens(F.col("text")), target_share=0.9).select("row.*")
 
 
 def write_token_ids(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
