@@ -22,7 +22,7 @@ _END_OF_WORD = "</w>"
 class WordEncoder:
     """Ids as little-endian 32-bit integers in bytes; ``max_words`` bounds the memory, not the texts."""
 
-    def __init__(self, tokenizer_file: str, max_words: int = 900_000):
+    def __init__(self, tokenizer_file: str, max_words: int = 500_000):
         from tokenizers import Tokenizer
 
         self._tokenizer = Tokenizer.from_file(tokenizer_file)
