@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from aqiflow.functions.scales import CORRECTED_SCALES
 from aqiflow.functions.units import ppm_to_ppb, to_mass_concentration
-from aqiflow.operators import activity, audit, history, hourly, ingest, messages, report, scoring
+from aqiflow.operators import activity, audit, history, hourly, ingest, investigate, messages, report, scoring
 from aqiflow.operators.activity_join import trailing_interval_join as pair_trailing_readings
 from aqiflow.plans.common import (
     AQI_SCALES,
@@ -287,6 +287,16 @@ def daily_air_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     return report.daily_bulletin(r.withColumn("sensor_id", history.station_name(F.col("sensor_id"))))
 
 
+def confirm_unhealthy_hours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Unhealthy station-hours with the number of readings behind each, to tell pollution from a sensor's spike."""
+    return investigate.unhealthy_hours(read_readings(spark, data_dir))
+
+
+def pollution_by_wind(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean pollution of each station by the wind direction that turbines measured in the same hour."""
+    return investigate.pollution_by_wind(read_messages(spark, data_dir), read_messages(spark, data_dir, TURBINE_MESSAGES))
+
+
 def report_backfill_corrected_co(spark: SparkSession, data_dir: str) -> DataFrame:
     """Backfill with the corrected CO scale."""
     return report.report_backfill(read_readings(spark, data_dir), scales=CORRECTED_SCALES)
