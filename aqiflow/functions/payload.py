@@ -62,12 +62,12 @@ def is_one_object(text: Column) -> Column:
     """Whether an :func:`enclosed` text that parses up to ``end`` is a single object.
 
     Text such as ``{"a":1},"x":2`` is no JSON, yet turns into valid keys of the
-    enclosing object.  Its own object is then followed by a comma, so only
-    texts with one after a brace need a look at the enclosing object's keys.
+    enclosing object.  That takes a second closing brace or text after the
+    first, so only such texts need a look at the enclosing object's keys.
     """
     keys = F.json_object_keys(enclosed(text))
-    alone = F.when(text.rlike(r"\}\s*,"), keys == F.array(F.lit("b"), F.lit("end"))).otherwise(True)
-    return F.is_valid_utf8(text) & text.rlike(r"^\s*\{") & F.coalesce(alone, F.lit(False))
+    nested = text.rlike(r"^\s*\{") & F.coalesce(keys == F.array(F.lit("b"), F.lit("end")), F.lit(False))
+    return F.is_valid_utf8(text) & F.when(text.rlike(r"^\s*\{[^}]*+\}\s*$"), True).otherwise(nested)
 
 
 def decode_body(body: Column, schema: StructType) -> Column:

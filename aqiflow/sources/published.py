@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -52,7 +52,7 @@ class PublishedTable:
         """Replace rows whose keys ``updates`` has, and add the others; only the dates it touches are rewritten.
 
         ``updates`` may read this very table, as its files are never changed.
-        It must not hold a key twice.
+        It must not hold a key twice, nor a row without a date.
         """
         folders = self._folders(self._version())
         # Also past a version that a failed change left unfinished.
@@ -60,15 +60,23 @@ class PublishedTable:
         change = f"{version:012d}-{uuid.uuid4().hex[:8]}"
         date = F.date_format(self.dated_by, "yyyy-MM-dd")
         updates = updates.select(*self.schema.names)
+        if not folders:
+            self._write(updates, date, change)
+            self._publish(version, {name.removeprefix("date="): f"{change}/{name}" for name in
+                                    names_in(self.spark, f"{self.path}/data/{change}") if name.startswith("date=")})
+            return
         updates.write.parquet(f"{self.path}/data/{change}-updates")
         updates = self._rows([f"{change}-updates"])
         touched = [r[0] for r in updates.select(date).distinct().collect()]
         kept = self._rows([folders[d] for d in touched if d in folders]).join(
             updates.select(*self.keys), self.keys, "left_anti")
-        (kept.select(*self.schema.names).unionByName(updates).withColumn("date", date).hint("rebalance", "date")
-         .write.partitionBy("date").parquet(f"{self.path}/data/{change}"))
+        self._write(kept.select(*self.schema.names).unionByName(updates), date, change)
         self._publish(version, folders | {d: f"{change}/date={d}" for d in touched})
 
+    def _write(self, rows: DataFrame, date: Column, change: str) -> None:
+        (rows.withColumn("date", date).hint("rebalance", "date")
+         .write.partitionBy("date").parquet(f"{self.path}/data/{change}"))
+
     def _publish(self, version: int, folders: dict[str, str]) -> None:
         rows = self.spark.createDataFrame(sorted(folders.items()), "date string, folder string")
         rows.coalesce(1).write.mode("error").parquet(f"{self.path}/versions/{version:012d}")
