@@ -1,10 +1,10 @@
 """Removes passages that occur more than once in a corpus, wherever in a line they start or end.
 
-Texts are cut into chunks of a few words where neighbouring letters meet a
-condition, so inserted or missing words move no cut but the nearest.  Where the
-text from a cut on also stands earlier in the corpus, both texts are compared in
-both directions, chunk by chunk and then word by word, to the edges of what they
-share.
+Rolling hashes over neighbouring words choose places to look from: the smallest
+hash of every stretch of 32 words.  The choice depends on the words around a place
+only, so every copy of a passage has the same places, wherever it stands.  Where
+the words from a place on also stand earlier in the corpus, both texts are compared
+in both directions, word by word, to the edges of what they share.
 """
 
 from __future__ import annotations
@@ -14,20 +14,46 @@ from pyspark.sql import functions as F
 
 from aqiflow.llm.common import free_name, stored
 
-# After every line and sentence without spaces, and between about one in four pairs of words.
-# Letters outside ASCII always meet the condition: more cuts cost time, not passages.
-_CUT = r"(?<=[\n。！？])|(?<=[adhklruADHKLRU02468!.;|\x80-\x{10FFFF}] )(?=[acegikmoqsuwyACEGIKMOQSUWY13579\x80-\x{10FFFF}])"
 
+def _let(value: Column, use) -> Column:
+    """``use(value)`` with the value computed once."""
+    return F.transform(F.array(value), use)[0]
+
+
+def spaced_words(text: Column) -> Column:
+    """A text's words in order, each with the space or line end after it; together they are the text."""
+    return F.split(text, r"(?<=[ \n])")
 
-def chunks(text: Column) -> Column:
-    """A text's chunks in order; together they are the text."""
-    return F.split(text, _CUT)
 
+def _smallest_places(words: Column, window: int) -> Column:
+    """Index of the smallest hash of two neighbouring words in every stretch of ``window`` words, a power of two."""
+    # The index fills the lower half, so that a minimum names its place.
+    least = F.transform(words, lambda w, i: F.shiftleft(F.hash(w, F.get(words, i + 1)).cast("long"), 32) + i)
+    step = 1
+    while step < window:
+        least = _let(least, lambda x, step=step: F.zip_with(
+            x, F.slice(x, step + 1, F.size(x)), lambda a, b: F.least(a, b)))
+        step *= 2
+    return F.transform(F.array_distinct(least), lambda x: x.bitwiseAND(F.lit(0xFFFFFFFF)).cast("int"))
 
-def _keys(cut: Column, chars: int) -> Column:
-    """Every chunk's index and a hash of up to ``chars`` characters from its start on."""
-    return F.transform(cut, lambda _, i: F.struct(i.alias("at"), F.xxhash64(
-        F.substring(F.array_join(F.slice(cut, i + 1, 6), ""), 1, chars)).alias("key")))
+
+def _keys(text: Column, min_words: int, min_chars: int) -> Column:
+    """Places in a text with a hash of what follows: 18 words of 50 at chosen places, ``min_chars`` characters at line starts."""
+    window = 1 << max(0, (min_words * 2 // 3).bit_length() - 1)
+    follow = max(1, min_words - window)
+
+    def of(words: Column) -> Column:
+        chosen = F.filter(_smallest_places(words, window), lambda at: at + follow <= F.size(words))
+        starts = F.concat(F.array(F.lit(0)), F.array_compact(F.transform(words, lambda w, i: F.when(w.endswith("\n"), i + 1))))
+        lines = F.transform(starts, lambda at: F.struct(at.alias("at"), F.substring(
+            F.array_join(F.slice(words, at + 1, min_chars), ""), 1, min_chars).alias("line")))
+        return F.concat(
+            F.transform(chosen, lambda at: F.struct(at.alias("at"), F.xxhash64(
+                F.array_join(F.slice(words, at + 1, follow), "")).alias("key"))),
+            F.transform(F.filter(lines, lambda s: F.length(s["line"]) == min_chars), lambda s: F.struct(
+                s["at"].alias("at"), F.xxhash64(s["line"]).alias("key"))))
+
+    return _let(spaced_words(text), of)
 
 
 def _shared(a: Column, i: Column, b: Column, j: Column, step: int) -> Column:
@@ -45,36 +71,16 @@ def _shared(a: Column, i: Column, b: Column, j: Column, step: int) -> Column:
     return F.aggregate(F.array(*[F.lit(1 << k) for k in range(29, -1, -1)]), F.lit(0), add)
 
 
-def _let(value: Column, use) -> Column:
-    """``use(value)`` with the value computed once."""
-    return F.transform(F.array(value), use)[0]
-
-
-def _shared_start(x: Column, y: Column) -> Column:
-    """Length of the words that two chunks both start with."""
-    def words(chunk: Column) -> Column:
-        return F.split(F.coalesce(chunk, F.lit("")), r"(?<=[ \n])|(?=[ \n])")
-
-    return _let(F.struct(words(x).alias("x"), words(y).alias("y")), lambda w: F.length(F.array_join(
-        F.slice(w["x"], 1, _shared(w["x"], F.lit(0), w["y"], F.lit(0), 1)), "")))
-
-
-def _shared_end(x: Column, y: Column) -> Column:
-    """Length of the words, each with the space after it, that two chunks both end with."""
-    def words(chunk: Column) -> Column:
-        return F.reverse(F.split(F.coalesce(chunk, F.lit("")), r"(?<=[ \n])"))
-
-    return _let(F.struct(words(x).alias("x"), words(y).alias("y")), lambda w: F.length(F.array_join(
-        F.slice(w["x"], 1, _shared(w["x"], F.lit(0), w["y"], F.lit(0), 1)), "")))
-
+def _passages(a: Column, b: Column, places: Column, min_words: int) -> Column:
+    """Stretches of ``a``, in characters, that ``b`` shares around the given words."""
+    def bare(word: Column) -> Column:
+        return F.rtrim(F.coalesce(word, F.lit("")), F.lit(" \n"))
 
-def _passages(a: Column, b: Column, places: Column) -> Column:
-    """Stretches of ``a``, in characters, that ``b`` shares around the given chunks."""
     def add(found: Column, p: Column) -> Column:
         last = F.get(found, F.size(found) - 1)
         shift = p["at"] - p["first_at"]
-        # A passage that reaches beyond the last stretch also has chunks just before its end, so only those are compared anew.
-        known = F.coalesce(p["at"] + F.when(last["shift"] == shift, 0).otherwise(8) < last["upto"], F.lit(False))
+        # A passage that reaches beyond the last stretch also has places just before its end, so only those are compared anew.
+        known = F.coalesce(p["at"] + F.when(last["shift"] == shift, 0).otherwise(min_words) < last["upto"], F.lit(False))
         run = F.struct((p["at"] - _shared(a, p["at"], b, p["first_at"], -1)).alias("from"),
                        (p["at"] + _shared(a, p["at"], b, p["first_at"], 1)).alias("upto"))
 
@@ -82,10 +88,10 @@ def _passages(a: Column, b: Column, places: Column) -> Column:
             def length(n: Column) -> Column:
                 return F.length(F.array_join(F.slice(a, 1, n), ""))
 
-            before = F.when((r["from"] > 0) & (r["from"] > shift),
-                            _shared_end(F.get(a, r["from"] - 1), F.get(b, r["from"] - 1 - shift))).otherwise(0)
-            return F.struct((length(r["from"]) - before).alias("start"),
-                            (length(r["upto"]) + _shared_start(F.get(a, r["upto"]), F.get(b, r["upto"] - shift))).alias("end"),
+            # The last word may have another space after it, or none.
+            word = bare(F.get(a, r["upto"]))
+            rest = F.when(word == bare(F.get(b, r["upto"] - shift)), F.length(word)).otherwise(0)
+            return F.struct(length(r["from"]).alias("start"), (length(r["upto"]) + rest).alias("end"),
                             r["upto"].alias("upto"), shift.alias("shift"))
 
         return F.when(known, found).otherwise(F.concat(found, F.array(_let(run, stretch))))
@@ -120,24 +126,25 @@ def remove_repeated_passages(docs: DataFrame, *, min_words: int = 50, min_lines:
 
     A column of that name is replaced.
 
-    A passage has at least ``min_words`` words, or ``min_lines`` lines and
+    A passage has at least ``min_words`` words, or ``min_lines`` whole lines and
     ``min_chars`` characters.  The first by doc_id and position is the one kept.
     Null texts stay null; a text of nothing but repeats becomes empty.  doc_id must
     be unique.
     """
-    texts = docs.select("doc_id", "text")
-    keys = stored(texts.select("doc_id", chunks(F.col("text")).alias("cut"))
-                  .select("doc_id", F.inline(_keys(F.col("cut"), min_chars))), "passage-keys")
+    texts = docs.select("doc_id", "text").filter("text is not null")
+    keys = stored(texts.select("doc_id", F.inline(_keys(F.col("text"), min_words, min_chars))), "passage-keys")
     repeated = keys.groupBy("key").agg(F.count(F.lit(1)).alias("n"), F.min("doc_id").alias("first_id")).filter("n > 1").drop("n")
     hits = stored(keys.join(repeated, "key"), "repeated-keys")
     first = hits.filter("doc_id = first_id").groupBy("key").agg(F.min("at").alias("first_at"))
     pairs = stored(hits.join(first, "key").filter("doc_id <> first_id or at <> first_at").groupBy("doc_id", "first_id")
                    .agg(F.array_sort(F.collect_list(F.struct("at", "first_at"))).alias("places")), "passage-pairs")
-    # Texts are cut again after the joins, which then move plain texts.
-    compared = (pairs.join(texts.withColumnsRenamed({"doc_id": "first_id", "text": "first_text"}), "first_id")
-                .join(texts, "doc_id")
-                .select("doc_id", "text", "places", chunks(F.col("text")).alias("cut"), chunks(F.col("first_text")).alias("first_cut"))
-                .select("doc_id", "text", _passages(F.col("cut"), F.col("first_cut"), F.col("places")).alias("found")))
+    # Only texts of pairs move. Both are cut again after the joins, which then move plain texts.
+    later = texts.join(pairs.select("doc_id").distinct(), "doc_id", "left_semi")
+    earlier = (texts.withColumnsRenamed({"doc_id": "first_id", "text": "first_text"})
+               .join(pairs.select("first_id").distinct(), "first_id", "left_semi"))
+    cut = F.struct(spaced_words(F.col("text")).alias("a"), spaced_words(F.col("first_text")).alias("b"))
+    compared = (pairs.join(earlier, "first_id").join(later, "doc_id")
+                .select("doc_id", "text", _let(cut, lambda c: _passages(c["a"], c["b"], F.col("places"), min_words)).alias("found")))
 
     def long_enough(s: Column) -> Column:
         n_words = F.size(F.split(F.trim(F.substr("text", s["start"] + 1, s["end"] - s["start"])), r"[ \n]+"))
