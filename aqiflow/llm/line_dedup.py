@@ -29,11 +29,8 @@ def _smallest_places(words: Column, window: int) -> Column:
     """Index of the smallest hash of two neighbouring words in every stretch of ``window`` words, a power of two."""
     # The index fills the lower half, so that a minimum names its place.
     least = F.transform(words, lambda w, i: F.shiftleft(F.hash(w, F.get(words, i + 1)).cast("long"), 32) + i)
-    step = 1
-    while step < window:
-        least = _let(least, lambda x, step=step: F.zip_with(
-            x, F.slice(x, step + 1, F.size(x)), lambda a, b: F.least(a, b)))
-        step *= 2
+    for k in range(window.bit_length() - 1):
+        least = _let(least, lambda x: F.zip_with(x, F.slice(x, (1 << k) + 1, F.size(x)), lambda a, b: F.least(a, b)))
     return F.transform(F.array_distinct(least), lambda x: x.bitwiseAND(F.lit(0xFFFFFFFF)).cast("int"))
 
 
@@ -49,7 +46,7 @@ def _keys(text: Column, min_words: int, min_chars: int) -> Column:
             F.array_join(F.slice(words, at + 1, min_chars), ""), 1, min_chars).alias("line")))
         return F.concat(
             F.transform(chosen, lambda at: F.struct(at.alias("at"), F.xxhash64(
-                F.array_join(F.slice(words, at + 1, follow), "")).alias("key"))),
+                F.slice(words, at + 1, follow)).alias("key"))),
             F.transform(F.filter(lines, lambda s: F.length(s["line"]) == min_chars), lambda s: F.struct(
                 s["at"].alias("at"), F.xxhash64(s["line"]).alias("key"))))
 
@@ -65,38 +62,45 @@ def _shared(a: Column, i: Column, b: Column, j: Column, step: int) -> Column:
         else:
             inside = (n + more <= i) & (n + more <= j)
             x, y = i - n - more + 1, j - n - more + 1
-        return F.when(inside, F.when(F.slice(a, x, more) == F.slice(b, y, more), n + more).otherwise(n)).otherwise(n)
+        return F.when((more <= n + 1) & inside, F.when(F.slice(a, x, more) == F.slice(b, y, more), n + more).otherwise(n)).otherwise(n)
 
-    # Halving steps find the exact length, as every part of an equal stretch is equal.
-    return F.aggregate(F.array(*[F.lit(1 << k) for k in range(29, -1, -1)]), F.lit(0), add)
+    # Steps double while all is equal, then halve to the exact length, so the work depends on that length alone.
+    return F.aggregate(F.array(*[F.lit(1 << k) for k in [*range(30), *range(29, -1, -1)]]), F.lit(0), add)
 
 
-def _passages(a: Column, b: Column, places: Column, min_words: int) -> Column:
-    """Stretches of ``a``, in characters, that ``b`` shares around the given words."""
+def _passages(a: Column, b: Column, places: Column, min_words: int, min_lines: int, min_chars: int) -> Column:
+    """Passages of ``a``, in characters, that ``b`` shares around the given words."""
     def bare(word: Column) -> Column:
         return F.rtrim(F.coalesce(word, F.lit("")), F.lit(" \n"))
 
+    def long_enough(r: Column) -> Column:
+        # A line may end right after the passage, also by the end of the text.
+        words = F.slice(a, r["from"] + 1, r["upto"] - r["from"] + F.when(r["rest"] > 0, 1).otherwise(0))
+        text = F.concat(F.array_join(words, ""), F.when(r["upto"] + 1 >= F.size(a), "\n").otherwise(""))
+        return _let(text, lambda t: (F.size(F.split(F.trim(F.translate(t, "\n", " ")), " +")) >= min_words)
+                    | ((F.length(t) - F.length(F.replace(t, F.lit("\n"), F.lit(""))) >= min_lines) & (F.length(t) > min_chars)))
+
     def add(found: Column, p: Column) -> Column:
         last = F.get(found, F.size(found) - 1)
         shift = p["at"] - p["first_at"]
-        # A passage that reaches beyond the last stretch also has places just before its end, so only those are compared anew.
+        # A passage that reaches beyond the last one also has places just before its end, so only those are compared anew.
         known = F.coalesce(p["at"] + F.when(last["shift"] == shift, 0).otherwise(min_words) < last["upto"], F.lit(False))
         run = F.struct((p["at"] - _shared(a, p["at"], b, p["first_at"], -1)).alias("from"),
                        (p["at"] + _shared(a, p["at"], b, p["first_at"], 1)).alias("upto"))
 
-        def stretch(r: Column) -> Column:
-            def length(n: Column) -> Column:
-                return F.length(F.array_join(F.slice(a, 1, n), ""))
-
+        def passage(r: Column) -> Column:
             # The last word may have another space after it, or none.
             word = bare(F.get(a, r["upto"]))
             rest = F.when(word == bare(F.get(b, r["upto"] - shift)), F.length(word)).otherwise(0)
-            return F.struct(length(r["from"]).alias("start"), (length(r["upto"]) + rest).alias("end"),
-                            r["upto"].alias("upto"), shift.alias("shift"))
+            return F.struct(r["from"].alias("from"), r["upto"].alias("upto"), rest.alias("rest"), shift.alias("shift"))
+
+        return F.when(known, found).otherwise(F.concat(found, F.filter(F.array(_let(run, passage)), long_enough)))
 
-        return F.when(known, found).otherwise(F.concat(found, F.array(_let(run, stretch))))
+    def length(n: Column) -> Column:
+        return F.length(F.array_join(F.slice(a, 1, n), ""))
 
-    return F.aggregate(places, F.array().cast("array<struct<start:int,end:int,upto:int,shift:int>>"), add)
+    found = F.aggregate(places, F.array().cast("array<struct<from:int,upto:int,rest:int,shift:int>>"), add)
+    return F.transform(found, lambda r: F.struct(length(r["from"]).alias("start"), (length(r["upto"]) + r["rest"]).alias("end")))
 
 
 def _merged(stretches: Column) -> Column:
@@ -144,18 +148,9 @@ def remove_repeated_passages(docs: DataFrame, *, min_words: int = 50, min_lines:
                .join(pairs.select("first_id").distinct(), "first_id", "left_semi"))
     cut = F.struct(spaced_words(F.col("text")).alias("a"), spaced_words(F.col("first_text")).alias("b"))
     compared = (pairs.join(earlier, "first_id").join(later, "doc_id")
-                .select("doc_id", "text", _let(cut, lambda c: _passages(c["a"], c["b"], F.col("places"), min_words)).alias("found")))
-
-    def long_enough(s: Column) -> Column:
-        n_words = F.size(F.split(F.trim(F.substr("text", s["start"] + 1, s["end"] - s["start"])), r"[ \n]+"))
-        # A line may end right after the passage, also by the end of the text.
-        lines = F.substr(F.concat("text", F.lit("\n")), s["start"] + 1, s["end"] - s["start"] + 1)
-        n_lines = F.length(lines) - F.length(F.replace(lines, F.lit("\n"), F.lit("")))
-        return (n_words >= min_words) | ((n_lines >= min_lines) & (s["end"] - s["start"] >= min_chars))
-
-    gone = (compared.select("doc_id", F.transform(F.filter("found", long_enough), lambda s: F.struct(
-                s["start"].alias("start"), s["end"].alias("end"))).alias("found"))
-            .groupBy("doc_id").agg(_merged(F.flatten(F.collect_list("found"))).alias("gone")).filter(F.size("gone") > 0))
+                .select("doc_id", _let(cut, lambda c: _passages(
+                    c["a"], c["b"], F.col("places"), min_words, min_lines, min_chars)).alias("found")))
+    gone = (compared.groupBy("doc_id").agg(_merged(F.flatten(F.collect_list("found"))).alias("gone")).filter(F.size("gone") > 0))
     found = free_name(docs, "gone")
     cleaned = docs.join(stored(gone.withColumnRenamed("gone", found), "repeated-passages"), "doc_id", "left")
     return cleaned.select(*[
