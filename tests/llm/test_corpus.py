@@ -1,7 +1,7 @@
 """Operators over whole corpora, compared with plain Python or known parts of the input."""
 
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import pytest
 
@@ -65,6 +65,12 @@ def test_no_long_passage_stands_in_two_documents(documents):
             w = (text or "").split()
             for i in range(len(w) - 49):
                 assert home.setdefault(tuple(w[i:i + 50]), doc_id) == doc_id
+        # Only repeated text goes: words stay where each three-word run around them is the corpus's only one.
+        runs = Counter(tuple(w[i:i + 3]) for t in before.values() for w in [(t or "").split()] for i in range(len(w) - 2))
+        for doc_id, text in before.items():
+            w = (text or "").split()
+            own = Counter(w[i] for i in range(2, len(w) - 2) if all(runs[tuple(w[k:k + 3])] == 1 for k in (i - 2, i - 1, i)))
+            assert own <= Counter((after[doc_id] or "").split())
 
 
 def similar_by_brute_force(rows, size, percent):
