@@ -148,7 +148,10 @@ def quality_verdicts(docs: DataFrame, labels: DataFrame, *, fit_rows: int = 20_0
     """
     stats = stored(with_statistics(docs), "text-statistics")
     passed = stats.filter(~_fails())
-    sample = passed.select("doc_id", *SHARES).orderBy(F.xxhash64("doc_id")).limit(fit_rows).toPandas()
+    # Hashes spread evenly, so about twice the wanted rows lie below this one; tasks then order and send only those.
+    order = F.xxhash64("doc_id")
+    below = int(2 ** 64 * min(1.0, (2 * fit_rows + 1000) / max(passed.count(), 1))) - 2 ** 63 - 1
+    sample = passed.filter(order <= below).select("doc_id", *SHARES).orderBy(order).limit(fit_rows).toPandas()
     if sample.empty:
         return _with_verdict(stats.withColumn("anomaly", F.lit(0.0)), 1.0)
     forest = IsolationForest.fit(sample[list(SHARES)].to_numpy())
