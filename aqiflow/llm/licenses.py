@@ -1,20 +1,20 @@
 """License notices found by ordered signature rules.
 
 Rules are regular expressions over a text's words, lower-cased and separated by
-single spaces.  A text without any rule's keyword is never matched, and of the
-others only rules whose keyword it holds are tried.  Where one detection lies
+single spaces.  Every rule has a keyword that all its matches hold.  One search
+for all keywords leaves of a text the words around them, mostly none, and of the
+rules only those are tried whose keyword is there.  Where one detection lies
 within another, the rule of higher priority wins, else the longer detection.
 """
 
 from __future__ import annotations
 
-from functools import reduce
+import re
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from aqiflow.llm.common import stored
-from aqiflow.llm.native_words import NON_WORD, count_words, lower_ascii
+from aqiflow.llm.native_words import NON_WORD, lower_ascii
 
 # Phrases that always count: words and label.
 PHRASES = {
@@ -69,7 +69,11 @@ LICENSES = [
     ("lgpl", "library general", r"(?:gnu )?library general public license"),
     ("lgpl", "lgpl", r"(?:gnu )?lgpl(?: ?v?[23])?(?: [01])?(?: or later| only)?"),
     ("lppl", "latex project", r"latex project public license"),
-    ("mit", "mit", r"mit(?: x11| expat)?(?: style)? licen[cs]e"),
+    # "mit" alone is a common German word.
+    ("mit", "mit licen", r"mit licen[cs]e"),
+    ("mit", "mit style", r"mit style licen[cs]e"),
+    ("mit", "mit x11", r"mit x11(?: style)? licen[cs]e"),
+    ("mit", "mit expat", r"mit expat(?: style)? licen[cs]e"),
     ("mpl", "mozilla", r"mozilla public license(?: v(?:ersion)?)?(?: ?[12](?: [01])?)?"),
     ("mpl", "mpl", r"mpl(?: ?v?[12])(?: [01])?"),
     ("ms-pl", "microsoft public", r"microsoft public license"),
@@ -141,7 +145,8 @@ def _tag_each_name(words: Column) -> Column:
     """SPDX expressions with the tag before each of their names, so that later ones are stated like the first."""
     tag = "spdx license identifier "
     # \\G goes on where the match before ended, so only names that follow a tag count.
-    return F.regexp_replace(words, rf"((?<= ){tag}|\G(?!^))([a-z]+(?: [0-9]+)*(?: clause)?) (?:or|and) (?=[a-z0-9])", f"$1$2 {tag}")
+    tagged = F.regexp_replace(words, rf"((?<= ){tag}|\G(?!^))([a-z]+(?: [0-9]+)*(?: clause)?) (?:or|and) (?=[a-z0-9])", f"$1$2 {tag}")
+    return F.when(F.contains(words, F.lit(tag)), tagged).otherwise(words)
 
 
 def _rule_array(table: list[tuple[str, str, int, float, str]]) -> Column:
@@ -149,39 +154,51 @@ def _rule_array(table: list[tuple[str, str, int, float, str]]) -> Column:
     return F.array(*[F.struct(*[F.lit(v).alias(n) for n, v in zip(names, row)]) for row in table])
 
 
-def _may_match(text: Column, table: list[tuple[str, str, int, float, str]]) -> Column:
-    """Whether a raw text holds the longest word of any rule's keyword."""
-    lowered = F.lower(text)
-    stems = sorted({max(rule[1].split(), key=len) for rule in table})
-    # A stem within which another lies is found with it.
-    stems = [s for s in stems if not any(other != s and other in s for other in stems)]
-    return reduce(Column.__or__, [F.contains(lowered, F.lit(s)) for s in stems])
+def _keyword_start(table: list[tuple[str, str, int, float, str]]) -> str:
+    """Pattern of the space before any rule's keyword; grouped by initial, most words fail at their first letter."""
+    initials: dict[str, set[str]] = {}
+    for _, keyword, *_ in table:
+        initials.setdefault(keyword[0], set()).add(re.escape(keyword[1:]).replace(r"\ ", " "))
+    return " (?=" + "|".join(f"{c}(?:{'|'.join(sorted(rest))})" for c, rest in sorted(initials.items())) + ")"
 
 
-def _detections(text: Column, table: Column) -> Column:
-    """All matches of the rules whose keyword the text holds, positions in words."""
+def _n_spaces(text: Column) -> Column:
+    return F.length(text) - F.length(F.replace(text, F.lit(" ")))
 
-    def spaces(part: Column) -> Column:
-        return F.length(part) - F.length(F.replace(part, F.lit(" ")))
+
+def _around_keywords(parts: Column, table: list[tuple[str, str, int, float, str]]) -> Column:
+    """A text split before its keywords, joined again without words too far from any to be in a match; a line break for them."""
+    reach = max(pattern.count(" ") for *_, pattern in table) + 2  # no pattern repeats words, so its spaces bound a match
+    near = F.transform(parts, lambda p: F.when(_n_spaces(p) <= 2 * reach, p).otherwise(
+        F.concat(F.substring_index(p, " ", reach), F.lit(" \n "), F.substring_index(p, " ", -reach))))
+    return F.array_join(near, " ")
+
+
+def _detections(text: str, table: Column) -> Column:
+    """All matches of the rules whose keyword the text holds, positions in words.
+
+    ``text`` names a column: every rule reads it, and an expression would be evaluated anew for each.
+    """
 
     def of_rule(rule: Column) -> Column:
         # The text between matches tells how many words stand before each.
         between = F.split(text, rule["pattern"], -1)
         matches = F.regexp_extract_all(text, rule["pattern"], F.lit(0))
         start = F.struct(F.lit(-1).alias("at"), F.array().cast(_FOUND).alias("found"))
+        # What follows the last match has none beside it.
+        pairs = F.zip_with(between, matches, lambda b, m: F.struct(b.alias("between"), m.alias("match")))
 
         def add(state: Column, x: Column) -> Column:
-            first = state["at"] + spaces(x["between"])
-            n = spaces(x["match"])
+            first = state["at"] + _n_spaces(x["between"])
+            n = _n_spaces(x["match"])
             found = F.struct(first.alias("start"), (first + n + 1).alias("end"), rule["priority"].alias("priority"),
                              rule["confidence"].alias("confidence"), rule["label"].alias("label"))
-            return F.struct((first + n).alias("at"), F.concat(state["found"], F.array(found)).alias("found"))
+            return F.when(x["match"].isNull(), state).otherwise(
+                F.struct((first + n).alias("at"), F.concat(state["found"], F.array(found)).alias("found")))
 
-        pairs = F.zip_with(F.slice(between, 1, F.size(matches)), matches,
-                           lambda b, m: F.struct(b.alias("between"), m.alias("match")))
         return F.aggregate(pairs, start, add, lambda s: s["found"])
 
-    return F.flatten(F.transform(F.filter(table, lambda r: F.contains(text, r["keyword"])), of_rule))
+    return F.flatten(F.transform(F.filter(table, lambda r: F.contains(F.col(text), r["keyword"])), of_rule))
 
 
 def _resolve(found: Column) -> Column:
@@ -210,11 +227,15 @@ def license_report(docs: DataFrame) -> DataFrame:
     base = [(label, phrase, 0, 0.8, f"(?<= ){phrase}(?= )") for phrase, label in PHRASES.items()]
     table = rules()
     spaced = F.concat(F.lit(" "), F.trim(F.regexp_replace(lower_ascii(F.col("text")), NON_WORD, " ")), F.lit(" "))
-    counted = stored(docs.select("doc_id", count_words(F.col("text")).alias("n_words"),
-                                 F.when(_may_match(F.col("text"), [*base, *table]), spaced).alias("words")), "license-words")
-    words = F.coalesce("words", F.lit(" "))
-    found = (counted.withColumns({"base": _detections(words, _rule_array(base)),
-                                  "more": _resolve(_detections(_tag_each_name(words), _rule_array(table)))}))
+    none = F.array().cast(_FOUND)
+    # One column for each step: what later steps read more than once is then evaluated once.
+    found = (docs.select("doc_id", F.coalesce(spaced, F.lit("  ")).alias("words"))
+             .withColumn("parts", F.split(_tag_each_name(F.col("words")), _keyword_start([*base, *table]), -1))
+             .select("doc_id", "words", F.when(F.size("parts") > 1, _around_keywords(F.col("parts"), table)).alias("near"))
+             .select("doc_id", F.when(F.col("words") == "  ", 0).otherwise(_n_spaces(F.col("words")) - 1).cast("long").alias("n_words"),
+                     F.when(F.col("near").isNull(), none).otherwise(_detections("words", _rule_array(base))).alias("base"),
+                     F.when(F.col("near").isNull(), none).otherwise(_detections("near", _rule_array(table))).alias("more"))
+             .withColumn("more", _resolve(F.col("more"))))
 
     def labels(*columns: Column) -> Column:
         return F.array_join(F.array_sort(F.array_distinct(F.concat(*columns))), ",")
