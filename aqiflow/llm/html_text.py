@@ -1,11 +1,11 @@
 """Main text of web pages, with page furniture found by comparing neighbouring URLs.
 
 Pages of a host that follow each other by URL path share menus, banners and
-footers.  The lines of such a pair are aligned by their longest common
+footers.  The lines of every such pair are aligned by their longest common
 subsequence and shared lines are deleted.  Lines within an element that the
-page itself marks as its article are the page's own, even where two articles
-quote or copy each other, so they stay; markup that names itself furniture
-(navigation, adverts, comments) never yields lines.
+page itself marks as its article are checked afterwards: they are the page's
+own, even where two articles quote or copy each other, so they stay.  Markup
+that names itself furniture (navigation, adverts, comments) never yields lines.
 """
 
 from __future__ import annotations
@@ -101,7 +101,7 @@ def _is_furniture(tag: str, attributes: str, open_articles: int) -> bool:
     return any(_FURNITURE_NAMES.fullmatch(name) for x in _NAMES.findall(attributes) for name in "".join(x).split())
 
 
-def shared_lines(a: list[str], b: list[str]) -> set[int]:
+def shared_lines(a: list, b: list) -> set[int]:
     """Indexes of ``a`` on a longest common subsequence with ``b``.
 
     Equal ends are matched directly.  Between them, only pairs of equal lines cost
@@ -113,7 +113,7 @@ def shared_lines(a: list[str], b: list[str]) -> set[int]:
     tail = 0
     while tail < min(len(a), len(b)) - head and a[-1 - tail] == b[-1 - tail]:
         tail += 1
-    places: dict[str, list[int]] = {}
+    places: dict[object, list[int]] = {}
     for j in range(len(b) - tail - 1, head - 1, -1):
         places.setdefault(b[j], []).append(j)
     # For each length, the earliest end in b of a common subsequence so long, and its lines of a, last first.
@@ -131,11 +131,14 @@ def shared_lines(a: list[str], b: list[str]) -> set[int]:
     return shared
 
 
-def main_text(lines: list[dict], neighbour: list[str] | None) -> str:
-    """The lines of a page without a marked article that its neighbour lacks; a copy, which shares all, keeps them."""
-    texts = [x["line"] for x in lines]
-    shared = shared_lines(texts, neighbour or [])
-    return "\n".join(t for i, t in enumerate(texts) if i not in shared or len(shared) == len(texts))
+def kept_lines(lines: list[int], own: list[bool], neighbour: list[int]) -> list[bool]:
+    """For each line whether it belongs to the page's text: its neighbour lacks it, or it stands in the marked article.
+
+    A copy of its neighbour without a marked article keeps all.
+    """
+    shared = shared_lines(lines, neighbour)
+    copied = len(shared) == len(lines) and not any(own)
+    return [copied or mine or i not in shared for i, mine in enumerate(own)]
 
 
 def neighbours(pages: DataFrame) -> DataFrame:
@@ -159,14 +162,8 @@ def neighbours(pages: DataFrame) -> DataFrame:
                        .when(F.col("next.host") == F.col("host"), F.col("next.page_id")).alias("other_id"))
 
 
-def extract_text(pages: DataFrame) -> DataFrame:
-    """page_id, url, text and n_chars of every page; pages without text have an empty one.
-
-    Null URLs stand for one host without paths.  page_id must be unique.
-    """
-    ship_package(pages.sparkSession)
-    schema = "page_id long, url string, lines array<struct<line:string,own:boolean>>"
-
+def _parsed(pages: DataFrame) -> DataFrame:
+    """page_id, url and lines of every page; ``own`` tells which of them its markup puts into the article."""
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         kind = pa.list_(pa.struct([("line", pa.string()), ("own", pa.bool_())]))
         for b in batches:
@@ -174,24 +171,50 @@ def extract_text(pages: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_arrays([b.column(0), b.column(1), pa.array(lines, kind)],
                                              names=["page_id", "url", "lines"])
 
-    def join_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for b in batches:
-            texts = [main_text(a, o) for a, o in zip(b.column(2).to_pylist(), b.column(3).to_pylist())]
-            yield pa.RecordBatch.from_arrays([b.column(0), b.column(1), pa.array(texts, pa.string())],
-                                             names=["page_id", "url", "text"])
+    return pages.select("page_id", "url", "html").mapInArrow(
+        parse, "page_id long, url string, lines array<struct<line:string,own:boolean>>")
 
-    parsed = stored(pages.select("page_id", "url", "html").mapInArrow(parse, schema), "page-lines")
+
+def differences(parsed: DataFrame) -> DataFrame:
+    """page_id and, for each line, whether to keep it, of all pages where comparing with the neighbour tells more than markup.
+
+    Lines are compared by 64-bit hashes, so no text moves.
+    """
     url = F.coalesce("url", F.lit(""))
-    addresses = parsed.select("page_id", F.lower(F.regexp_extract(url, r"^(?:\w+:)?//([^/?#]*)", 1)).alias("host"),
-                              F.regexp_extract(url, r"^(?:(?:\w+:)?//[^/?#]*)?([^?#]*)", 1).alias("path"))
-    # Pages that mark an article are done; only the others are joined with their neighbours.
+    hashed = stored(parsed.select(
+        "page_id", F.lower(F.regexp_extract(url, r"^(?:\w+:)?//([^/?#]*)", 1)).alias("host"),
+        F.regexp_extract(url, r"^(?:(?:\w+:)?//[^/?#]*)?([^?#]*)", 1).alias("path"),
+        F.transform("lines.line", lambda x: F.xxhash64(x)).alias("hashes"), F.col("lines.own").alias("own")), "page-line-hashes")
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for b in batches:
+            ids, *columns = (c.to_pylist() for c in b.columns)
+            kept = [(i, k) for i, lines, own, other in zip(ids, *columns) if (k := kept_lines(lines, own, other)) != _by_markup(own)]
+            yield pa.RecordBatch.from_arrays([pa.array([i for i, _ in kept], pa.int64()),
+                                              pa.array([k for _, k in kept], pa.list_(pa.bool_()))], names=["page_id", "kept"])
+
+    others = hashed.select(F.col("page_id").alias("other_id"), F.col("hashes").alias("other"))
+    return (hashed.select("page_id", "hashes", "own").join(neighbours(hashed), "page_id").join(others, "other_id")
+            .select("page_id", "hashes", "own", "other").mapInArrow(compare, "page_id long, kept array<boolean>"))
+
+
+def _by_markup(own: list[bool]) -> list[bool]:
+    return own if any(own) else [True] * len(own)
+
+
+def extract_text(pages: DataFrame) -> DataFrame:
+    """page_id, url, text and n_chars of every page; pages without text have an empty one.
+
+    Null URLs stand for one host without paths.  page_id must be unique.  Pages
+    are parsed twice: to compare them, and for the text, which then need not be
+    stored in between.  A page alone on its host has its article, or else all lines.
+    """
+    ship_package(pages.sparkSession)
+    parsed = _parsed(pages)
+    compared = stored(differences(parsed), "page-differences")
     marked = F.exists("lines", lambda x: x["own"])
-    unmarked = parsed.filter(~marked)
-    pairs = neighbours(addresses).join(unmarked.select("page_id"), "page_id")
-    others = (parsed.select(F.col("page_id").alias("other_id"), F.col("lines.line").alias("other"))
-              .join(stored(pairs, "page-pairs"), "other_id").select("page_id", "other"))
-    texts = (unmarked.join(others, "page_id", "left").select("page_id", "url", "lines", "other")
-             .mapInArrow(join_lines, "page_id long, url string, text string"))
-    articles = parsed.filter(marked).select(
-        "page_id", "url", F.array_join(F.filter("lines", lambda x: x["own"])["line"], "\n").alias("text"))
-    return articles.union(texts).withColumn("n_chars", F.length("text").cast("long"))
+    lines = (parsed.withColumn("marked", marked).join(compared, "page_id", "left")
+             .select("page_id", "url", F.filter("lines", lambda x, i: F.coalesce(
+                 F.get("kept", i), x["own"] | ~F.col("marked")))["line"].alias("lines")))
+    return lines.select("page_id", "url", F.array_join("lines", "\n").alias("text")).withColumn(
+        "n_chars", F.length("text").cast("long"))
