@@ -20,14 +20,18 @@ ALARM_SCHEMA = ("partition_id int, sequence_number long, device_id string, opene
 
 
 def message_levels(messages: DataFrame) -> DataFrame:
-    """device_id, arrival (time and broker position) and air quality index of each message with a pollutant value."""
+    """device_id, arrival (time and broker position) and air quality index of each message with a pollutant value.
+
+    Messages without a value go after copies are merged: an earlier filter on the
+    index would move below the decoding and parse a body for each mention of a field.
+    """
     payload = F.col("payload")
     parsed = messages.select("device_id", F.struct("enqueued_time", *POSITION_COLUMNS).alias("arrival"),
                              decode_body(F.col("body"), SENSOR_PAYLOAD_SCHEMA).alias("payload"))
     scores = [subindex(json_number_or_null(payload[name]).cast("float"), scale)
               for name, scale in CORRECTED_SCALES.items()]
     return (parsed.select("device_id", "arrival", F.greatest(*scores).alias("level"))
-            .filter("level is not null").dropDuplicates(["device_id", "arrival"]))
+            .groupBy("device_id", "arrival").agg(F.max("level").alias("level")).filter("level is not null"))
 
 
 def _join_until_closed(spans: DataFrame, *within: str) -> DataFrame:

@@ -3,7 +3,7 @@
 import pytest
 
 from aqiflow.plans import streams
-from aqiflow.streaming.alarms import ALARM_COLUMNS
+from aqiflow.streaming.alarms import ALARM_COLUMNS, message_levels
 from tests import brute
 from tests.compare import assert_same_rows, spark_pandas
 from tests.test_brute_force import frame, load
@@ -46,3 +46,9 @@ def test_alarms_survive_a_restart(spark, data_root):
     got = run_with_restart(streams.stream_pollution_alarms, spark, data_dir, "sensor_messages",
                            **a_quarter(spark, data_dir))
     assert_same_rows(spark_pandas(got), expected_alarms(load(data_dir, "sensor_messages")))
+
+
+def test_bodies_are_decoded_once(spark, data_root):
+    levels = message_levels(spark.read.parquet(f"{data_root}/sf0.001/sensor_messages.parquet"))
+    # One parse for the fields and one for the closing mark, not one for each band of each scale.
+    assert levels._jdf.queryExecution().optimizedPlan().toString().count("from_json") <= 2
