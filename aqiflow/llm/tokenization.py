@@ -3,11 +3,13 @@
 Most words of a corpus repeat, so a worker looks up each run of characters
 between white space and only hands unseen ones to the tokenizer.  This gives
 the same ids as encoding the whole text for tokenizers that never join
-characters across white space and drop the white space itself.
+characters across white space, drop the white space itself and read letters
+in lower case.
 """
 
 from __future__ import annotations
 
+import os
 import re
 import struct
 
@@ -22,7 +24,9 @@ _END_OF_WORD = "</w>"
 class WordEncoder:
     """Ids as little-endian 32-bit integers in bytes; ``max_words`` bounds the memory, not the texts."""
 
-    def __init__(self, tokenizer_file: str, max_words: int = 500_000):
+    def __init__(self, tokenizer_file: str, max_words: int = 250_000):
+        # Spark runs a worker on every core, so more threads would only take memory.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
 
         self._tokenizer = Tokenizer.from_file(tokenizer_file)
@@ -33,18 +37,18 @@ class WordEncoder:
             raise ValueError("the tokenizer must drop white space and mark word ends")
         self._max_words = max_words
         self._words: dict[str, bytes] = {}
-        self._parts: dict[str, bytes] = {}
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """Ids of each whole text; a null text has none."""
-        if len(self._words) > self._max_words:
-            self._words.clear()
-        if len(self._parts) > self._max_words:
-            self._parts.clear()
-        split = [None if _UNSPLIT.search(t or "") else (t or "").split() for t in texts]
-        known = self._words
-        self._learn({w for words in split if words for w in words if w not in known})
-        return [self._direct([text])[0] if words is None else b"".join(map(known.__getitem__, words))
+        split = [None if _UNSPLIT.search(t or "") else _lower(t or "").split() for t in texts]
+        present = set().union(*filter(None, split))
+        unseen = present - self._words.keys()
+        if len(self._words) + len(unseen) > self._max_words:
+            # Words of the latest texts are the likeliest to come again.
+            self._words = {w: self._words[w] for w in present - unseen}
+        self._learn(unseen)
+        known = self._words.__getitem__
+        return [self._direct([text])[0] if words is None else b"".join(map(known, words))
                 for text, words in zip(texts, split)]
 
     def _direct(self, texts: list[str]) -> list[bytes]:
@@ -52,32 +56,37 @@ class WordEncoder:
                 for e in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
     def _learn(self, words: set[str]) -> None:
-        parts = {w: _parts(w) for w in words}
-        unseen = {p for ps in parts.values() for p in ps} - self._parts.keys()
-        letters = [p for p in unseen if p.isalpha()]
-        rest = [p for p in unseen if not p.isalpha()]
-        self._parts.update(zip(letters, self._encode_letters(letters)))
-        self._parts.update(zip(rest, self._direct(rest)))
-        for word, ps in parts.items():
-            self._words[word] = b"".join(self._parts[p] for p in ps)
+        """Remember the ids of unseen words; closing punctuation is encoded apart from the letters before it."""
+        known = self._words
+        letters = {w for w in words if w.isalpha()}
+        closed = {w: bare for w in words - letters if (bare := w.rstrip(_CLOSING)) != w and bare.lower().isalpha()}
+        letters.update(bare for bare in closed.values() if bare not in known)
+        self._encode_letters(list(letters))
+        rest = [w for w in words if w not in closed and w not in letters]
+        rest += {w[len(bare):] for w, bare in closed.items()} - known.keys() - words
+        known.update(zip(rest, self._direct(rest)))
+        for word, bare in closed.items():
+            known[word] = known[bare] + known[word[len(bare):]]
 
-    def _encode_letters(self, words: list[str]) -> list[bytes]:
+    def _encode_letters(self, words: list[str]) -> None:
         """Encode words of letters as one text, then cut its ids where words end."""
-        out = []
         for i in range(0, len(words), 1000):
             block = words[i:i + 1000]
-            ids = np.array(self._tokenizer.encode(" ".join(block), add_special_tokens=False).ids, dtype="<u4")
+            ids = np.array(self._tokenizer.encode_batch_fast([" ".join(block)], add_special_tokens=False)[0].ids, dtype="<u4")
             cuts = np.flatnonzero(self._ends_word[ids]) + 1
             if len(cuts) == len(block):
                 data, at = ids.tobytes(), [0, *(cuts * 4).tolist()]
-                out += [data[a:b] for a, b in zip(at, at[1:])]
+                self._words.update(zip(block, [data[a:b] for a, b in zip(at, at[1:])]))
             else:  # a letter that turns into several characters in lower case
-                out += self._direct(block)
-        return out
+                self._words.update(zip(block, self._direct(block)))
 
 
-def _parts(word: str) -> tuple[str, ...]:
-    """A word without its closing punctuation, and that punctuation."""
-    bare = word.rstrip(_CLOSING)
-    parts = (bare, word[len(bare):]) if bare != word and bare and bare[-1].isalpha() else (word,)
-    return tuple(p.lower() if p.isascii() and "<|" not in p else p for p in parts)
+def _lower(text: str) -> str:
+    """Lower case where that can't change how characters combine, which holds for Latin-1."""
+    if "<|" in text:  # special tokens are told by their case
+        return text
+    try:
+        text.encode("latin-1")
+    except UnicodeEncodeError:
+        return text
+    return text.lower()
