@@ -8,6 +8,7 @@ from functools import lru_cache
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 import aqiflow
 from aqiflow.session import run_dir
@@ -37,6 +38,24 @@ def free_name(df: DataFrame, name: str) -> str:
     return name
 
 
+def mark_likely(df: DataFrame, column: str, keys: DataFrame, mark: str, bits: int = 24) -> DataFrame:
+    """Add the boolean ``mark``: true where ``column`` is among the ``keys``, a table of one column, and for few other rows.
+
+    All keys share a bitmap of 2**bits bits, so its size is bounded however many
+    there are, and long rows needn't move to find out that they have no partner.
+    """
+    def place(value):
+        return F.pmod(F.xxhash64(value), F.lit(1 << bits))
+
+    block, bitmap = free_name(df, "_block"), free_name(df, "_bitmap")
+    own, other = place(F.col(keys.columns[0])), place(F.col(column).cast(keys.schema[0].dataType))
+    bitmaps = keys.groupBy(F.floor(own / 64).alias(block)).agg(
+        F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), (own % 64).cast("int"))).alias(bitmap))
+    return (df.withColumn(block, F.floor(other / 64)).join(F.broadcast(bitmaps), block, "left")
+            .withColumn(mark, F.coalesce(F.bit_get(bitmap, (other % 64).cast("int")) == 1, F.lit(False)))
+            .drop(block, bitmap))
+
+
 @lru_cache
 def _package_archive() -> str:
     root = Path(aqiflow.__file__).parent

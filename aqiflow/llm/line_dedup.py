@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from aqiflow.llm.common import free_name, stored
+from aqiflow.llm.common import free_name, mark_likely, stored
 
 
 def _let(value: Column, use) -> Column:
@@ -143,17 +143,21 @@ def remove_repeated_passages(docs: DataFrame, *, min_words: int = 50, min_lines:
     pairs = stored(hits.join(first, "key").filter("doc_id <> first_id or at <> first_at").groupBy("doc_id", "first_id")
                    .agg(F.array_sort(F.collect_list(F.struct("at", "first_at"))).alias("places")), "passage-pairs")
     # Only texts of pairs move. Both are cut again after the joins, which then move plain texts.
-    later = texts.join(pairs.select("doc_id").distinct(), "doc_id", "left_semi")
-    earlier = (texts.withColumnsRenamed({"doc_id": "first_id", "text": "first_text"})
-               .join(pairs.select("first_id").distinct(), "first_id", "left_semi"))
+    later = mark_likely(texts, "doc_id", pairs.select("doc_id"), "paired").filter("paired").drop("paired")
+    earlier = (mark_likely(texts, "doc_id", pairs.select("first_id"), "paired").filter("paired").drop("paired")
+               .withColumnsRenamed({"doc_id": "first_id", "text": "first_text"}))
     cut = F.struct(spaced_words(F.col("text")).alias("a"), spaced_words(F.col("first_text")).alias("b"))
     compared = (pairs.join(earlier, "first_id").join(later, "doc_id")
                 .select("doc_id", _let(cut, lambda c: _passages(
                     c["a"], c["b"], F.col("places"), min_words, min_lines, min_chars)).alias("found")))
     gone = (compared.groupBy("doc_id").agg(_merged(F.flatten(F.collect_list("found"))).alias("gone")).filter(F.size("gone") > 0))
-    found = free_name(docs, "gone")
-    cleaned = docs.join(stored(gone.withColumnRenamed("gone", found), "repeated-passages"), "doc_id", "left")
-    return cleaned.select(*[
+    found, touched = free_name(docs, "gone"), free_name(docs, "touched")
+    gone = stored(gone.withColumnRenamed("gone", found), "repeated-passages")
+    marked = mark_likely(docs, "doc_id", gone.select("doc_id"), touched)
+    cleaned = marked.filter(F.col(touched)).join(gone, "doc_id", "left").select(*[
         F.when(F.col(found).isNull(), F.col("text")).otherwise(_without(F.col("text"), F.col(found))).alias("text")
         if c == "text" else F.col(c) for c in docs.columns if c != "removed_chunks"],
         F.coalesce(F.size(found), F.lit(0)).alias("removed_chunks"))
+    whole = marked.filter(~F.col(touched)).select(
+        *[c for c in docs.columns if c != "removed_chunks"], F.lit(0).alias("removed_chunks"))
+    return cleaned.union(whole)

@@ -1,11 +1,14 @@
 """Operators over whole corpora, compared with plain Python or known parts of the input."""
 
+import io
 import re
 from collections import Counter, defaultdict
+from contextlib import redirect_stdout
 
 import pytest
 
 from aqiflow.llm import decontamination, jaccard_join, line_dedup, mixing, toxicity
+from aqiflow.llm.common import mark_likely
 from aqiflow.llm.native_words import words
 from tests.llm.test_texts import ascii_lower, label_words
 
@@ -54,6 +57,40 @@ def test_repeated_passages_go(texts):
         assert (got[doc_id].text, got[doc_id].removed_chunks) == ((text, 0) if left is None else (left, 1))
 
 
+def moved_unfiltered(df):
+    """Whether the plan moves rows with a text that no bitmap has picked."""
+    with redirect_stdout(io.StringIO()) as out:
+        df.explain()
+    lines = out.getvalue().splitlines()
+    depth = [re.search(r"[A-Za-z(*]", line).start() if re.search(r"[A-Za-z(*]", line) else 0 for line in lines]
+    for i, line in enumerate(lines):
+        if "Exchange hashpartitioning" in line:
+            below = next((k for k in range(i + 1, len(lines)) if depth[k] <= depth[i]), len(lines))
+            part = "\n".join(lines[i:below])
+            if re.search(r"(Scan|FileScan)[^\n]*\btext#", part) and "bit_get" not in part:
+                return True
+    return False
+
+
+@pytest.fixture
+def no_small_tables(spark):
+    """Join as if all tables were large."""
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    yield
+    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_only_texts_with_repeats_move(documents, no_small_tables):
+    assert not moved_unfiltered(line_dedup.remove_repeated_passages(documents["sf0.001"]))
+
+
+def test_marks_miss_no_key(spark):
+    rows = spark.range(20_000).selectExpr("cast(id as int) as id")
+    marked = mark_likely(rows, "id", spark.range(0, 20_000, 7).withColumnRenamed("id", "key"), "mark").filter("mark")
+    found = {r.id for r in marked.collect()}
+    assert found >= set(range(0, 20_000, 7)) and len(found) < 2_900
+
+
 def test_no_long_passage_stands_in_two_documents(documents):
     for docs in documents.values():
         before = {r.doc_id: r.text for r in docs.select("doc_id", "text").collect()}
