@@ -26,7 +26,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from aqiflow.llm.common import ship_package, stored
+from aqiflow.llm.common import mark_likely, ship_package, stored
 from aqiflow.llm.components import components
 from aqiflow.llm.hashing import shingles
 
@@ -90,25 +90,28 @@ def shingle_sets(docs: DataFrame, size: int, percent: int) -> DataFrame:
         describe, "doc_id long, n_shingles long, set_key binary, tokens array<long>"), "shingle-sets")
 
 
-def _open_groups(sets: DataFrame, groups: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
+def _open_groups(docs: DataFrame, groups: DataFrame, pairs: DataFrame, size: int, percent: int) -> DataFrame:
     """Edges (a, b) between similar documents: group members and the documents paired with their group.
 
-    ``sets``: doc, shingles.  ``groups``: doc, gid.  ``pairs``: doc, gid of documents from elsewhere.
+    ``groups``: doc, gid.  ``pairs``: doc, gid of documents from elsewhere.
     Only edges that connect what isn't yet connected within a group are returned.
+    Texts move, as they take less room than their shingles.
     """
     rows = groups.select("doc", "gid", F.lit(0).alias("guest")).union(pairs.select("doc", "gid", F.lit(1).alias("guest")))
     meeting = rows.groupBy("gid").count().filter("count > 1").select("gid")
-    rows = (rows.join(meeting, "gid", "left_semi").join(sets, "doc").select("gid", "guest", "doc", "shingles")
+    rows = stored(rows.join(meeting, "gid", "left_semi").select("gid", "guest", "doc"), "meetings")
+    texts = mark_likely(docs.select(F.col("doc_id").alias("doc"), "text"), "doc", rows.select("doc"), "meets").filter("meets")
+    rows = (rows.join(texts, "doc").select("gid", "guest", "doc", "text")
             .repartition("gid").sortWithinPartitions("gid", "guest", "doc"))
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         gid, group = None, None
         for b in batches:
             edges: list[tuple[int, int]] = []
-            for g, guest, doc, data in zip(*(c.to_pylist() for c in b.columns)):
+            for g, guest, doc, text in zip(*(c.to_pylist() for c in b.columns)):
                 if g != gid:
                     gid, group = g, _Group(percent)
-                edges += group.links(doc, np.frombuffer(data, np.uint64), bool(guest))
+                edges += group.links(doc, shingles(text, size), bool(guest))
             yield pa.RecordBatch.from_arrays([pa.array([e[i] for e in edges], pa.int64()) for i in (0, 1)],
                                              names=["a", "b"])
 
@@ -151,17 +154,6 @@ class _Group:
         return edges
 
 
-def _sets_of(docs: DataFrame, wanted: DataFrame, size: int) -> DataFrame:
-    """doc and all its shingles, for the wanted documents."""
-    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for b in batches:
-            sets = [shingles(t, size).tobytes() for t in b.column(1).to_pylist()]
-            yield pa.RecordBatch.from_arrays([b.column(0), pa.array(sets, pa.binary())], names=["doc", "shingles"])
-
-    texts = docs.select(F.col("doc_id").alias("doc"), "text").join(wanted, "doc", "left_semi")
-    return stored(texts.mapInArrow(describe, "doc long, shingles binary"), "whole-sets")
-
-
 def similar_components(docs: DataFrame, *, size: int = 4, percent: int = 85) -> DataFrame:
     """doc_id, n_shingles and component_id, the smallest doc_id reachable over links.
 
@@ -177,8 +169,11 @@ def similar_components(docs: DataFrame, *, size: int = 4, percent: int = 85) ->
     members = stored(full.select("doc_id", "set_key").join(classes, "set_key").select("doc_id", "doc"), "copies")
 
     token = Window.partitionBy("token")
-    postings = (full.join(members.filter("doc_id = doc").select("doc_id"), "doc_id", "left_semi")
-                .select(F.col("doc_id").alias("doc"), F.col("n_shingles").alias("n"), F.explode("tokens").alias("token"))
+    # Only documents that may be copies are looked up; the others' tokens stay where they are.
+    marked = mark_likely(full, "doc_id", members.filter("doc_id <> doc").select("doc_id"), "copy")
+    firsts = marked.filter("not copy").union(
+        marked.filter("copy").join(members.filter("doc_id = doc").select("doc_id"), "doc_id", "left_semi"))
+    postings = (firsts.select(F.col("doc_id").alias("doc"), F.col("n_shingles").alias("n"), F.explode("tokens").alias("token"))
                 .withColumn("times", F.count(F.lit(1)).over(token)).filter("times > 1"))
     postings = stored(postings, "shared-tokens")
     # The smallest similar set has percent hundredths of the size; fewer shared tokens than with it rule out any link.
@@ -192,14 +187,13 @@ def similar_components(docs: DataFrame, *, size: int = 4, percent: int = 85) ->
     parts = widest.groupBy("widest").agg(F.ceil(F.count(F.lit(1)) / GROUP_SIZE).alias("parts"))
     groups = stored(widest.join(parts, "widest").select(
         "doc", F.xxhash64("widest", F.pmod(F.xxhash64("doc"), "parts")).alias("gid")), "groups")
-    sets = _sets_of(docs, groups.select("doc"), size)
     matrix = stored(postings.drop("times").join(groups, "doc"), "token-groups")
 
-    # Of these meetings, only those that many tokens call for are worth moving whole sets; the second round sees to the rest.
+    # Of these meetings, only those that many tokens call for are worth moving whole texts; the second round sees to the rest.
     first = matrix.select("doc", "n", "gid", F.min("gid").over(token).alias("other")).filter("gid <> other")
     pairs = stored(first.groupBy("doc", "n", F.col("other").alias("gid")).count()
                    .filter(F.col("count") >= 1 + F.floor(smallest / 20)).select("doc", "gid"), "first-pairs")
-    links = stored(_open_groups(sets, groups, pairs, percent), "links")
+    links = stored(_open_groups(docs, groups, pairs, size, percent), "links")
     found = components(links)
 
     # Tokens whose documents are all connected have nothing more to tell.
@@ -233,7 +227,7 @@ def similar_components(docs: DataFrame, *, size: int = 4, percent: int = 85) ->
     more = stored(more, "more-pairs")
     if not more.isEmpty():
         hosts = groups.join(more.select("gid").distinct(), "gid", "left_semi")
-        late = stored(_open_groups(sets, hosts, more, percent), "late-links")
+        late = stored(_open_groups(docs, hosts, more, size, percent), "late-links")
         found = components(late.union(found.select(F.col("component").alias("a"), F.col("node").alias("b"))))
 
     linked = (members.join(found.withColumnRenamed("node", "doc"), "doc", "left")

@@ -8,7 +8,7 @@ from contextlib import redirect_stdout
 import pytest
 
 from aqiflow.llm import decontamination, jaccard_join, line_dedup, mixing, toxicity
-from aqiflow.llm.common import mark_likely
+from aqiflow.llm.common import mark_likely, stored
 from aqiflow.llm.native_words import words
 from tests.llm.test_texts import ascii_lower, label_words
 
@@ -84,6 +84,19 @@ def test_only_texts_with_repeats_move(documents, no_small_tables):
     assert not moved_unfiltered(line_dedup.remove_repeated_passages(documents["sf0.001"]))
 
 
+def test_only_candidates_texts_move(documents, no_small_tables, monkeypatch):
+    moved = {}
+
+    def watched(df, name):
+        moved[name] = moved_unfiltered(df)
+        assert "shingles" not in df.columns
+        return stored(df, name)
+
+    monkeypatch.setattr(jaccard_join, "stored", watched)
+    jaccard_join.similar_components(documents["sf0.001"])
+    assert moved["links"] is False
+
+
 def test_marks_miss_no_key(spark):
     rows = spark.range(20_000).selectExpr("cast(id as int) as id")
     marked = mark_likely(rows, "id", spark.range(0, 20_000, 7).withColumnRenamed("id", "key"), "mark").filter("mark")
