@@ -68,6 +68,12 @@ def _shared(a: Column, i: Column, b: Column, j: Column, step: int) -> Column:
     return F.aggregate(F.array(*[F.lit(1 << k) for k in [*range(30), *range(29, -1, -1)]]), F.lit(0), add)
 
 
+def _worth_removing(text: Column, min_words: int, min_lines: int, min_chars: int) -> Column:
+    """Whether a passage, with the line end after it, has enough words, or enough lines and characters."""
+    return _let(text, lambda t: (F.size(F.split(F.trim(F.translate(t, "\n", " ")), " +")) >= min_words)
+                | ((F.length(t) - F.length(F.replace(t, F.lit("\n"), F.lit(""))) >= min_lines) & (F.length(t) > min_chars)))
+
+
 def _passages(a: Column, b: Column, places: Column, min_words: int, min_lines: int, min_chars: int) -> Column:
     """Passages of ``a``, in characters, that ``b`` shares around the given words."""
     def bare(word: Column) -> Column:
@@ -77,8 +83,7 @@ def _passages(a: Column, b: Column, places: Column, min_words: int, min_lines: i
         # A line may end right after the passage, also by the end of the text.
         words = F.slice(a, r["from"] + 1, r["upto"] - r["from"] + F.when(r["rest"] > 0, 1).otherwise(0))
         text = F.concat(F.array_join(words, ""), F.when(r["upto"] + 1 >= F.size(a), "\n").otherwise(""))
-        return _let(text, lambda t: (F.size(F.split(F.trim(F.translate(t, "\n", " ")), " +")) >= min_words)
-                    | ((F.length(t) - F.length(F.replace(t, F.lit("\n"), F.lit(""))) >= min_lines) & (F.length(t) > min_chars)))
+        return _worth_removing(text, min_words, min_lines, min_chars)
 
     def add(found: Column, p: Column) -> Column:
         last = F.get(found, F.size(found) - 1)
@@ -103,6 +108,16 @@ def _passages(a: Column, b: Column, places: Column, min_words: int, min_lines: i
     return F.transform(found, lambda r: F.struct(length(r["from"]).alias("start"), (length(r["upto"]) + r["rest"]).alias("end")))
 
 
+def _found(text: Column, first_text: Column, places: Column, same: Column, min_words: int, min_lines: int, min_chars: int) -> Column:
+    """Passages of ``text``, in characters, that an earlier text or, if ``same``, an earlier part of it holds."""
+    limits = min_words, min_lines, min_chars
+    # An exact copy shares all its words, so it needn't be cut into them.
+    whole = F.array(F.struct(F.lit(0).alias("start"), F.length(text).alias("end")))
+    cut = F.struct(spaced_words(text).alias("a"), spaced_words(first_text).alias("b"))
+    return (F.when(~same & (text == first_text), F.filter(whole, lambda _: _worth_removing(F.concat(text, F.lit("\n")), *limits)))
+            .otherwise(_let(cut, lambda c: _passages(c["a"], c["b"], places, *limits))))
+
+
 def _merged(stretches: Column) -> Column:
     """Overlapping and touching stretches as one, in order."""
     def add(done: Column, s: Column) -> Column:
@@ -146,10 +161,9 @@ def remove_repeated_passages(docs: DataFrame, *, min_words: int = 50, min_lines:
     later = mark_likely(texts, "doc_id", pairs.select("doc_id"), "paired").filter("paired").drop("paired")
     earlier = (mark_likely(texts, "doc_id", pairs.select("first_id"), "paired").filter("paired").drop("paired")
                .withColumnsRenamed({"doc_id": "first_id", "text": "first_text"}))
-    cut = F.struct(spaced_words(F.col("text")).alias("a"), spaced_words(F.col("first_text")).alias("b"))
     compared = (pairs.join(earlier, "first_id").join(later, "doc_id")
-                .select("doc_id", _let(cut, lambda c: _passages(
-                    c["a"], c["b"], F.col("places"), min_words, min_lines, min_chars)).alias("found")))
+                .select("doc_id", _found(F.col("text"), F.col("first_text"), F.col("places"), F.col("doc_id") == F.col("first_id"),
+                                         min_words, min_lines, min_chars).alias("found")))
     gone = (compared.groupBy("doc_id").agg(_merged(F.flatten(F.collect_list("found"))).alias("gone")).filter(F.size("gone") > 0))
     found, touched = free_name(docs, "gone"), free_name(docs, "touched")
     gone = stored(gone.withColumnRenamed("gone", found), "repeated-passages")

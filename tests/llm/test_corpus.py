@@ -123,6 +123,15 @@ def test_no_long_passage_stands_in_two_documents(documents):
             assert own <= Counter((after[doc_id] or "").split())
 
 
+def test_exact_copies_are_found_without_comparing_words(texts):
+    from pyspark.sql import functions as F
+    lines = "One line of some length\nand another line of text\n"
+    docs = texts([(1, "w " * 60), (2, "too short"), (3, lines)])
+    nowhere = F.array().cast("array<struct<at:int,first_at:int>>")
+    found = docs.select("doc_id", line_dedup._found(F.col("text"), F.col("text"), nowhere, F.lit(False), 50, 2, 40).alias("found"))
+    assert {r.doc_id: [tuple(f) for f in r.found] for r in found.collect()} == {1: [(0, 120)], 2: [], 3: [(0, len(lines))]}
+
+
 def similar_by_brute_force(rows, size, percent):
     sets = {}
     for doc_id, text in rows:
